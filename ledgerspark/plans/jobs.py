@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerspark.plans import reports
+from ledgerspark.plans import insights, quality, reports
 from ledgerspark.sources.tables import load_ledger
 
 
@@ -92,3 +92,106 @@ def account_overview(spark: SparkSession, source: str) -> DataFrame:
 
 def transaction_type_counts(spark: SparkSession, source: str) -> DataFrame:
     return reports.transaction_type_counts(load_ledger(spark, source).transactions)
+
+
+# --- Data-quality checks -----------------------------------------------------
+
+
+def transaction_quality_report(spark: SparkSession, source: str) -> DataFrame:
+    ledger = load_ledger(spark, source)
+    return quality.transaction_quality_report(ledger.raw_transactions, ledger.accounts)
+
+
+def orphan_transactions(spark: SparkSession, source: str) -> DataFrame:
+    ledger = load_ledger(spark, source)
+    return quality.orphan_transactions(ledger.transactions, ledger.accounts)
+
+
+def unknown_country_accounts(spark: SparkSession, source: str) -> DataFrame:
+    ledger = load_ledger(spark, source)
+    return quality.unknown_country_accounts(ledger.accounts, ledger.country_lookup)
+
+
+def duplicate_transaction_rows(spark: SparkSession, source: str) -> DataFrame:
+    return quality.duplicate_transaction_rows(load_ledger(spark, source).raw_transactions)
+
+
+def account_key_check(spark: SparkSession, source: str) -> DataFrame:
+    return quality.account_key_check(load_ledger(spark, source).accounts)
+
+
+def dormant_accounts(spark: SparkSession, source: str) -> DataFrame:
+    ledger = load_ledger(spark, source)
+    return quality.dormant_accounts(ledger.accounts, ledger.transactions)
+
+
+# --- Further reports -----------------------------------------------------------
+
+
+def yearly_expenses_and_earnings(spark: SparkSession, source: str) -> DataFrame:
+    ledger = load_ledger(spark, source)
+    return insights.yearly_expenses_and_earnings(ledger.transactions, ledger.accounts)
+
+
+def expenses_pivot_fixed(spark: SparkSession, source: str) -> DataFrame:
+    return insights.expenses_pivot_fixed(load_ledger(spark, source).transactions)
+
+
+def balance_per_country(spark: SparkSession, source: str) -> DataFrame:
+    ledger = load_ledger(spark, source)
+    return insights.balance_per_country(ledger.transactions, ledger.accounts, ledger.country_lookup)
+
+
+def account_type_mix_per_country(spark: SparkSession, source: str) -> DataFrame:
+    ledger = load_ledger(spark, source)
+    return insights.account_type_mix_per_country(ledger.transactions, ledger.accounts)
+
+
+def top_balances_per_country(spark: SparkSession, source: str) -> DataFrame:
+    ledger = load_ledger(spark, source)
+    return insights.top_balances_per_country(ledger.transactions, ledger.accounts, ledger.country_lookup)
+
+
+def top_first_names_per_country(spark: SparkSession, source: str) -> DataFrame:
+    ledger = load_ledger(spark, source)
+    return insights.top_first_names_per_country(ledger.accounts, ledger.country_lookup)
+
+
+def avg_amount_per_year(spark: SparkSession, source: str) -> DataFrame:
+    return insights.avg_amount_per_year(load_ledger(spark, source).transactions)
+
+
+def latest_transaction_per_account(spark: SparkSession, source: str) -> DataFrame:
+    ledger = load_ledger(spark, source)
+    return insights.latest_transaction_per_account(ledger.transactions, ledger.accounts)
+
+
+def transactions_by_year_and_type(spark: SparkSession, source: str) -> DataFrame:
+    return insights.transactions_by_year_and_type(load_ledger(spark, source).transactions)
+
+
+def top_spenders(spark: SparkSession, source: str) -> DataFrame:
+    return insights.top_spenders(load_ledger(spark, source).transactions)
+
+
+def cross_border_transactions(spark: SparkSession, source: str) -> DataFrame:
+    ledger = load_ledger(spark, source)
+    return insights.cross_border_transactions(ledger.transactions, ledger.accounts)
+
+
+def account_balances_as_of(spark: SparkSession, source: str) -> DataFrame:
+    return insights.account_balances_as_of(load_ledger(spark, source).transactions)
+
+
+def balance_by_type_pivot(spark: SparkSession, source: str) -> DataFrame:
+    ledger = load_ledger(spark, source)
+    return insights.balance_by_type_pivot(ledger.transactions, ledger.accounts)
+
+
+def most_active_accounts(spark: SparkSession, source: str) -> DataFrame:
+    return insights.most_active_accounts(load_ledger(spark, source).transactions)
+
+
+def invalid_accounts_summary(spark: SparkSession, source: str) -> DataFrame:
+    ledger = load_ledger(spark, source)
+    return insights.invalid_accounts_summary(ledger.transactions, ledger.accounts)
