@@ -9,8 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerspark.plans import insights, quality, reports
-from ledgerspark.sources.tables import load_ledger
+from ledgerspark.plans import insights, landing, quality, reports
+from ledgerspark.sources import landed
+from ledgerspark.sources.tables import load_ledger, read_table
+from ledgerspark.sources.workdir import run_dir
 
 
 # --- The typed ledger -------------------------------------------------------
@@ -195,3 +197,31 @@ def most_active_accounts(spark: SparkSession, source: str) -> DataFrame:
 def invalid_accounts_summary(spark: SparkSession, source: str) -> DataFrame:
     ledger = load_ledger(spark, source)
     return insights.invalid_accounts_summary(ledger.transactions, ledger.accounts)
+
+
+# --- Landed transaction files ------------------------------------------------
+
+
+def _landed_lines(spark: SparkSession, source: str) -> DataFrame:
+    return read_table(spark, source, "txn_csv_lines")
+
+
+def csv_import_transactions(spark: SparkSession, source: str) -> DataFrame:
+    """Parse the landed lines, write the accepted rows and the quarantine as
+    Parquet tables under a fresh run folder, and return the accepted table."""
+    target = run_dir(spark, "csv-import")
+    accepted, _ = landed.import_landed_lines(_landed_lines(spark, source), f"{target}/transactions", f"{target}/quarantine")
+    return accepted
+
+
+def csv_quarantine(spark: SparkSession, source: str) -> DataFrame:
+    return landed.rejected_lines(landed.parse_landed_lines(_landed_lines(spark, source)))
+
+
+def relanded_files(spark: SparkSession, source: str) -> DataFrame:
+    return landing.relanded_files(_landed_lines(spark, source))
+
+
+def late_landed_transactions(spark: SparkSession, source: str) -> DataFrame:
+    accepted = landed.accepted_transactions(landed.parse_landed_lines(_landed_lines(spark, source)))
+    return landing.late_landed_transactions(accepted)
