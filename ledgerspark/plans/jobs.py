@@ -8,10 +8,11 @@ they wrap take DataFrames and can be composed freely.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerspark.plans import insights, landing, quality, reports
-from ledgerspark.sources import landed
-from ledgerspark.sources.tables import load_ledger, read_table
+from ledgerspark.plans import export, insights, landing, quality, reconciliation, reports
+from ledgerspark.sources import landed, schemas
+from ledgerspark.sources.tables import conform, load_ledger, read_table
 from ledgerspark.sources.workdir import run_dir
 
 
@@ -225,3 +226,68 @@ def relanded_files(spark: SparkSession, source: str) -> DataFrame:
 def late_landed_transactions(spark: SparkSession, source: str) -> DataFrame:
     accepted = landed.accepted_transactions(landed.parse_landed_lines(_landed_lines(spark, source)))
     return landing.late_landed_transactions(accepted)
+
+
+# --- Reconciliation ----------------------------------------------------------
+
+
+def _feed_and_extract(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame]:
+    feed = conform(read_table(spark, source, "account_txns"), schemas.RAW_TRANSACTIONS)
+    extract = conform(read_table(spark, source, "txn_redelivery"), schemas.RAW_TRANSACTIONS)
+    return feed, extract
+
+
+def extract_reconciliation(spark: SparkSession, source: str) -> DataFrame:
+    return reconciliation.extract_reconciliation(*_feed_and_extract(spark, source))
+
+
+def balance_reconciliation(spark: SparkSession, source: str) -> DataFrame:
+    return reconciliation.balance_reconciliation(*_feed_and_extract(spark, source))
+
+
+def written_report_check(spark: SparkSession, source: str) -> DataFrame:
+    """Write the 2021 balance table of the feed (actual) and of the extract
+    (expected) as CSV folders, read both back with inferred types and return
+    their multiset difference; ``reconciliation.check_written_report`` is the
+    form that fails on a difference."""
+    feed, extract = _feed_and_extract(spark, source)
+    target = run_dir(spark, "report-check")
+    reconciliation.write_slice_balances(feed, f"{target}/actual")
+    reconciliation.write_slice_balances(extract, f"{target}/expected")
+    diff = reconciliation.written_report_diff(spark, f"{target}/actual", f"{target}/expected")
+    return diff.select(
+        F.col("id").cast("bigint").alias("id"),
+        F.col("balance").cast("double").alias("balance"),
+        "total_actual",
+        "total_expected",
+    )
+
+
+# --- Exports -------------------------------------------------------------------
+
+
+def report_export_csv(spark: SparkSession, source: str) -> DataFrame:
+    """Write all sixteen reports (DataFrame form) as CSV folders under a fresh run folder."""
+    return export.report_export(load_ledger(spark, source), run_dir(spark, "reports"), form="df", fmt="csv")
+
+
+def report_export_parquet(spark: SparkSession, source: str) -> DataFrame:
+    """Write all sixteen reports (DataFrame form) as Parquet folders under a fresh run folder."""
+    return export.report_export(load_ledger(spark, source), run_dir(spark, "reports"), form="df", fmt="parquet")
+
+
+def sql_folder_export(spark: SparkSession, source: str) -> DataFrame:
+    """Run the SQL report texts of groups 1 to 4 and write each result as CSV."""
+    return export.sql_folder_export(load_ledger(spark, source), run_dir(spark, "sql-reports"))
+
+
+def export_tables_parquet(spark: SparkSession, source: str) -> DataFrame:
+    return export.export_tables_parquet(spark, source, run_dir(spark, "tables"))
+
+
+def csv_roundtrip(spark: SparkSession, source: str) -> DataFrame:
+    return export.csv_roundtrip(load_ledger(spark, source).accounts, run_dir(spark, "accounts-csv"))
+
+
+def sorted_clients_file_export(spark: SparkSession, source: str) -> DataFrame:
+    return export.sorted_clients_file_export(load_ledger(spark, source).accounts, run_dir(spark, "clients-csv"))
