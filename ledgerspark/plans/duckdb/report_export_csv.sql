@@ -1,0 +1,167 @@
+-- Rows written per report: the row count of each of the sixteen reports (DataFrame form).
+SELECT '1.1' AS task, (SELECT count(*) FROM (
+-- Distinct non-NULL ids per exact account type.
+SELECT account_type, count(DISTINCT id) AS cnt FROM account_txns GROUP BY account_type
+
+)) AS rows
+UNION ALL
+SELECT '1.2' AS task, (SELECT count(*) FROM (
+-- Balance and latest valid booking date per id.
+WITH tx AS (
+    SELECT id, account_type, CAST(amount AS DECIMAL(18,2)) AS amount, country,
+           CASE WHEN regexp_full_match(trim(transaction_date), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                THEN TRY_CAST(trim(transaction_date) AS DATE) END AS transaction_date
+    FROM account_txns
+)
+SELECT id, max(transaction_date) AS latest_date, CAST(sum(amount) AS DOUBLE) AS balance FROM tx GROUP BY id
+
+)) AS rows
+UNION ALL
+SELECT '2.1' AS task, (SELECT count(*) FROM (
+-- Holders aged 18 to 30.
+SELECT id, first_name, last_name, age, country FROM accounts WHERE age BETWEEN 18 AND 30
+
+)) AS rows
+UNION ALL
+SELECT '2.2' AS task, (SELECT count(*) FROM (
+-- Non-Professional transactions per holder.
+SELECT t.id, a.first_name, a.last_name, count(*) AS cnt FROM account_txns t JOIN accounts a ON a.id = t.id WHERE t.account_type IS NOT NULL AND t.account_type <> 'Professional' GROUP BY t.id, a.first_name, a.last_name
+
+)) AS rows
+UNION ALL
+SELECT '2.3' AS task, (SELECT count(*) FROM (
+-- Five most frequent first names, ties by name.
+SELECT first_name, count(first_name) AS cnt FROM accounts GROUP BY first_name ORDER BY cnt DESC, first_name ASC NULLS LAST LIMIT 5
+
+)) AS rows
+UNION ALL
+SELECT '2.4' AS task, (SELECT count(*) FROM (
+-- Lifetime expenses and earnings per holder.
+WITH tx AS (
+    SELECT id, account_type, CAST(amount AS DECIMAL(18,2)) AS amount, country,
+           CASE WHEN regexp_full_match(trim(transaction_date), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                THEN TRY_CAST(trim(transaction_date) AS DATE) END AS transaction_date
+    FROM account_txns
+)
+SELECT t.id, a.first_name, a.last_name,
+       CAST(abs(coalesce(sum(amount) FILTER (WHERE amount < 0), 0)) AS DOUBLE) AS expenses,
+       CAST(coalesce(sum(amount) FILTER (WHERE amount > 0), 0) AS DOUBLE) AS earnings
+FROM tx t JOIN accounts a ON a.id = t.id GROUP BY t.id, a.first_name, a.last_name
+
+)) AS rows
+UNION ALL
+SELECT '2.5' AS task, (SELECT count(*) FROM (
+-- Earnings per id and booking year (the data's years are 2011 to 2021).
+WITH tx AS (
+    SELECT id, account_type, CAST(amount AS DECIMAL(18,2)) AS amount, country,
+           CASE WHEN regexp_full_match(trim(transaction_date), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                THEN TRY_CAST(trim(transaction_date) AS DATE) END AS transaction_date
+    FROM account_txns
+)
+SELECT id,
+       CAST(coalesce(sum(amount) FILTER (WHERE amount > 0 AND year(transaction_date) = 2011), 0) AS DOUBLE) AS "2011",
+       CAST(coalesce(sum(amount) FILTER (WHERE amount > 0 AND year(transaction_date) = 2012), 0) AS DOUBLE) AS "2012",
+       CAST(coalesce(sum(amount) FILTER (WHERE amount > 0 AND year(transaction_date) = 2013), 0) AS DOUBLE) AS "2013",
+       CAST(coalesce(sum(amount) FILTER (WHERE amount > 0 AND year(transaction_date) = 2014), 0) AS DOUBLE) AS "2014",
+       CAST(coalesce(sum(amount) FILTER (WHERE amount > 0 AND year(transaction_date) = 2015), 0) AS DOUBLE) AS "2015",
+       CAST(coalesce(sum(amount) FILTER (WHERE amount > 0 AND year(transaction_date) = 2016), 0) AS DOUBLE) AS "2016",
+       CAST(coalesce(sum(amount) FILTER (WHERE amount > 0 AND year(transaction_date) = 2017), 0) AS DOUBLE) AS "2017",
+       CAST(coalesce(sum(amount) FILTER (WHERE amount > 0 AND year(transaction_date) = 2018), 0) AS DOUBLE) AS "2018",
+       CAST(coalesce(sum(amount) FILTER (WHERE amount > 0 AND year(transaction_date) = 2019), 0) AS DOUBLE) AS "2019",
+       CAST(coalesce(sum(amount) FILTER (WHERE amount > 0 AND year(transaction_date) = 2020), 0) AS DOUBLE) AS "2020",
+       CAST(coalesce(sum(amount) FILTER (WHERE amount > 0 AND year(transaction_date) = 2021), 0) AS DOUBLE) AS "2021"
+FROM tx GROUP BY id
+
+)) AS rows
+UNION ALL
+SELECT '3.1' AS task, (SELECT count(*) FROM (
+-- Distinct 'first last' strings of holders aged 18 to 30.
+SELECT DISTINCT first_name || ' ' || last_name AS first_last_concat FROM accounts WHERE age BETWEEN 18 AND 30
+
+)) AS rows
+UNION ALL
+SELECT '3.2' AS task, (SELECT count(*) FROM (
+-- Exact mean per id in 2021, rounded half away from zero.
+WITH tx AS (
+    SELECT id, account_type, CAST(amount AS DECIMAL(18,2)) AS amount, country,
+           CASE WHEN regexp_full_match(trim(transaction_date), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                THEN TRY_CAST(trim(transaction_date) AS DATE) END AS transaction_date
+    FROM account_txns
+)
+SELECT id, CAST(sign(sum(amount)) * ((2 * abs(CAST(sum(amount) * 100 AS BIGINT)) + count(amount)) // (2 * count(amount))) AS DOUBLE) / 100 AS avg_amount
+FROM tx WHERE transaction_date >= DATE '2021-01-01' AND transaction_date < DATE '2022-01-01' GROUP BY id
+
+)) AS rows
+UNION ALL
+SELECT '3.3' AS task, (SELECT count(*) FROM (
+-- Distinct non-NULL ids per exact account type.
+SELECT account_type, count(DISTINCT id) AS cnt FROM account_txns GROUP BY account_type
+
+)) AS rows
+UNION ALL
+SELECT '3.4' AS task, (SELECT count(*) FROM (
+-- Ten ids with the largest positive sums.
+WITH tx AS (
+    SELECT id, account_type, CAST(amount AS DECIMAL(18,2)) AS amount, country,
+           CASE WHEN regexp_full_match(trim(transaction_date), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                THEN TRY_CAST(trim(transaction_date) AS DATE) END AS transaction_date
+    FROM account_txns
+)
+SELECT id, CAST(sum(amount) AS DOUBLE) AS total_amount FROM tx WHERE amount > 0 GROUP BY id ORDER BY total_amount DESC, id ASC NULLS FIRST LIMIT 10
+
+)) AS rows
+UNION ALL
+SELECT '3.5' AS task, (SELECT count(*) FROM (
+-- Distinct name pairs, first name descending.
+SELECT DISTINCT first_name, last_name FROM accounts ORDER BY first_name DESC NULLS LAST, last_name ASC NULLS FIRST
+
+)) AS rows
+UNION ALL
+SELECT '4.1' AS task, (SELECT count(*) FROM (
+-- Richest holder per matching holder country.
+WITH tx AS (
+    SELECT id, account_type, CAST(amount AS DECIMAL(18,2)) AS amount, country,
+           CASE WHEN regexp_full_match(trim(transaction_date), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                THEN TRY_CAST(trim(transaction_date) AS DATE) END AS transaction_date
+    FROM account_txns
+)
+, b AS (SELECT id, CAST(sum(amount) AS DOUBLE) AS total_amount FROM tx GROUP BY id),
+r AS (SELECT a.first_name, a.last_name, b.total_amount, c.country_full_name,
+             row_number() OVER (PARTITION BY a.country ORDER BY b.total_amount DESC NULLS LAST, a.id) AS rn
+      FROM b JOIN accounts a ON a.id = b.id JOIN country_abbreviation c ON c.abbreviation = a.country)
+SELECT first_name, last_name, total_amount, country_full_name FROM r WHERE rn = 1
+
+)) AS rows
+UNION ALL
+SELECT '4.2' AS task, (SELECT count(*) FROM (
+-- Professional transactions of holders under 26.
+WITH tx AS (
+    SELECT id, account_type, CAST(amount AS DECIMAL(18,2)) AS amount, country,
+           CASE WHEN regexp_full_match(trim(transaction_date), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                THEN TRY_CAST(trim(transaction_date) AS DATE) END AS transaction_date
+    FROM account_txns
+)
+SELECT a.id AS account_id, a.first_name, a.last_name, a.age, a.country, t.id, CAST(t.amount AS DOUBLE) AS amount, t.account_type, t.transaction_date
+FROM tx t JOIN accounts a ON a.id = t.id WHERE t.account_type = 'Professional' AND a.age < 26
+
+)) AS rows
+UNION ALL
+SELECT '4.3' AS task, (SELECT count(*) FROM (
+-- Balance per (account, type) with holder details.
+WITH tx AS (
+    SELECT id, account_type, CAST(amount AS DECIMAL(18,2)) AS amount, country,
+           CASE WHEN regexp_full_match(trim(transaction_date), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                THEN TRY_CAST(trim(transaction_date) AS DATE) END AS transaction_date
+    FROM account_txns
+)
+SELECT t.id, a.first_name, a.last_name, a.age, c.country_full_name, t.account_type, CAST(sum(t.amount) AS DOUBLE) AS total_amount
+FROM tx t JOIN accounts a ON a.id = t.id JOIN country_abbreviation c ON c.abbreviation = a.country
+GROUP BY t.id, a.first_name, a.last_name, a.age, c.country_full_name, t.account_type
+
+)) AS rows
+UNION ALL
+SELECT '5.1' AS task, (SELECT count(*) FROM (
+-- Rows with an id per exact account type.
+SELECT account_type, count(id) AS cnt FROM account_txns GROUP BY account_type
+
+)) AS rows

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.plans import export, insights, landing, quality, reconciliation, reports
+from ledgerspark.plans import estimates, export, insights, landing, quality, reconciliation, reports
 from ledgerspark.sources import landed, schemas
 from ledgerspark.sources.tables import conform, load_ledger, read_table
 from ledgerspark.sources.workdir import run_dir
@@ -291,3 +291,19 @@ def csv_roundtrip(spark: SparkSession, source: str) -> DataFrame:
 
 def sorted_clients_file_export(spark: SparkSession, source: str) -> DataFrame:
     return export.sorted_clients_file_export(load_ledger(spark, source).accounts, run_dir(spark, "clients-csv"))
+
+
+# --- Estimates -------------------------------------------------------------------
+
+
+def account_type_counts_approx(spark: SparkSession, source: str) -> DataFrame:
+    return estimates.account_type_counts_approx(load_ledger(spark, source).transactions)
+
+
+def distinct_accounts_per_year_approx(spark: SparkSession, source: str) -> DataFrame:
+    return estimates.distinct_accounts_per_year_approx(load_ledger(spark, source).transactions)
+
+
+def balance_percentiles_per_country(spark: SparkSession, source: str) -> DataFrame:
+    ledger = load_ledger(spark, source)
+    return estimates.balance_percentiles_per_country(ledger.transactions, ledger.accounts, ledger.country_lookup)
