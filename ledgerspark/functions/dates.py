@@ -17,10 +17,18 @@ from pyspark.sql.types import DataType, DateType, StringType, TimestampNTZType,
 BOOKING_DATE_FORMAT = "yyyy-MM-dd"
 
 
+# Exactly four, two and two digits; the cast then rejects impossible dates.
+BOOKING_DATE_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+
+
 def booking_date(text: Column | str) -> Column:
-    """Parse booking-date text strictly; NULL for anything that is not a real date."""
-    col = F.col(text) if isinstance(text, str) else text
-    return F.try_to_date(F.trim(col), BOOKING_DATE_FORMAT)
+    """Parse booking-date text strictly; NULL for anything that is not a real date.
+
+    The layout is checked with a pattern and the calendar with a cast (both
+    built in and cheaper than a formatter-based parse).
+    """
+    col = F.trim(F.col(text) if isinstance(text, str) else text)
+    return F.when(col.rlike(BOOKING_DATE_PATTERN), col.try_cast("date"))
 
 
 def as_booking_date(col: Column, source_type: DataType) -> Column:
