@@ -44,13 +44,17 @@ def report_export(
     group: int | None = None,
     task: int | None = None,
     fmt: str = "csv",
+    files: int | None = None,
 ) -> DataFrame:
     """Run the selected reports and write each to its own folder.
 
     Folders are ``<target>/<form>/task<group>/<group>.<task>_<name>``.
-    Returns ``task, rows``: one row per report written with the number of
-    data rows in its folder. An unknown form, format, group or task, or a
-    task without a group, raises ``ValueError`` before anything is written.
+    ``files`` limits the number of files per folder (``coalesce``, which
+    keeps a sorted report's order); by default every final task writes its
+    own file. Returns ``task, rows``: one row per report written with the
+    number of data rows in its folder. An unknown form, format, group or
+    task, or a task without a group, raises ``ValueError`` before anything is
+    written.
     """
     if form not in FORMS:
         raise ValueError(f"unknown form {form!r}; forms are {FORMS}")
@@ -61,11 +65,18 @@ def report_export(
     written = []
     for report in chosen:
         path = report_folder(target, form, report.group, report.folder_name(form))
-        write_table(build_report(ledger, report, form), path, fmt=fmt)
+        result = build_report(ledger, report, form)
+        write_table(result.coalesce(files) if files else result, path, fmt=fmt)
         written.append((report.task_id, written_rows(spark, path, fmt)))
     return _summary(spark, "task", written)
 
 
+def export_sql(ledger: Ledger, text: str, path: str, fmt: str = "csv", args: dict | None = None) -> int:
+    """Run one SQL statement over the ledger tables, write its result and return its row count."""
+    write_table(run_sql(ledger, text, args), path, fmt=fmt)
+    return written_rows(ledger.spark, path, fmt)
+
+
 def sql_files(folder: str) -> list[str]:
     """The ``.sql`` files of a folder, sorted by name."""
     return sorted(os.path.join(folder, f) for f in os.listdir(folder) if f.endswith(".sql"))
@@ -101,8 +112,7 @@ def sql_folder_export(
                 text = handle.read()
             name = os.path.basename(path)
             out = f"{target.rstrip('/')}/sql/task{g}/{name[: -len('.sql')]}"
-            write_csv(run_sql(ledger, text, args), out)
-            written.append((name, written_rows(spark, out, "csv")))
+            written.append((name, export_sql(ledger, text, out, "csv", args)))
     return _summary(spark, "file", written)
 
 
@@ -128,7 +138,7 @@ def csv_roundtrip(accounts: DataFrame, path: str) -> DataFrame:
     values holding ``;`` or ``"`` survive. Reading fails on a value that does
     not fit the schema.
     """
-    write_csv(accounts.select(*schemas.ACCOUNTS.fieldNames()), path)
+    write_csv(accounts.select(*schemas.ACCOUNTS.fieldNames()), path, keep_spaces=False)
     return read_csv(accounts.sparkSession, path, schema=schemas.ACCOUNTS)
 
 
@@ -140,9 +150,9 @@ def sorted_clients_file_export(accounts: DataFrame, path: str) -> DataFrame:
     Values are written exactly (no trimming). Returns the file read back in
     file order.
     """
-    write_csv(distinct_clients_sorted(accounts).coalesce(1), path, keep_spaces=True)
+    write_csv(distinct_clients_sorted(accounts).coalesce(1), path)
     schema = StructType([StructField("first_name", StringType()), StructField("last_name", StringType())])
-    return read_csv(accounts.sparkSession, path, schema=schema, keep_spaces=True)
+    return read_csv(accounts.sparkSession, path, schema=schema)
 
 
 def data_files(path: str) -> list[str]:

@@ -1,8 +1,8 @@
 """CSV and Parquet import and export.
 
-CSV is ``;``-separated with a header line. On write, Spark's defaults trim
-surrounding white space of text values and quote values holding the separator
-or a quote; ``keep_spaces=True`` keeps values byte for byte instead. On read,
+CSV is ``;``-separated with a header line. Values are written byte for byte
+(values holding the separator or a quote are quoted); ``keep_spaces=False``
+applies Spark's trimming of surrounding white space instead. On read,
 an explicit schema is enforced with ``FAILFAST`` (a value that does not fit is
 an error, never a silent NULL); without a schema types are inferred.
 
@@ -32,7 +32,7 @@ def no_blank_rows(df: DataFrame) -> DataFrame:
     return df.select(F.coalesce(F.col(f"`{name}`").cast("string"), F.lit("")).alias(name))
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite", keep_spaces: bool = False) -> None:
+def write_csv(df: DataFrame, path: str, mode: str = "overwrite", keep_spaces: bool = True) -> None:
     """Write ``df`` as ``;``-separated CSV with a header line."""
     writer = no_blank_rows(df).write.mode(mode).option("sep", CSV_SEPARATOR).option("header", True)
     if keep_spaces:
@@ -40,15 +40,16 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite", keep_spaces: bo
     writer.csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, keep_spaces: bool = False) -> DataFrame:
-    """Read ``;``-separated CSV with a header, under ``schema`` (FAILFAST) or inferring types."""
+def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Read ``;``-separated CSV with a header, under ``schema`` (FAILFAST) or inferring types.
+
+    Values are read as written (Spark's reader does not trim by default).
+    """
     reader = spark.read.option("sep", CSV_SEPARATOR).option("header", True)
     if schema is not None:
         reader = reader.schema(schema).option("mode", "FAILFAST")
     else:
         reader = reader.option("inferSchema", True)
-    if keep_spaces:
-        reader = reader.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
     return reader.csv(path)
 
 

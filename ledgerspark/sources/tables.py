@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -29,9 +30,17 @@ def table_path(root: str, name: str, suffix: str = TABLE_FILE_SUFFIX) -> str:
     return f"{root.rstrip('/')}/{name}{suffix}"
 
 
-def read_table(spark: SparkSession, root: str, name: str, suffix: str = TABLE_FILE_SUFFIX) -> DataFrame:
-    """Read one stored table (a Parquet file or folder) from ``root``."""
-    return spark.read.parquet(table_path(root, name, suffix))
+def read_table(
+    spark: SparkSession, root: str, name: str, suffix: str = TABLE_FILE_SUFFIX, partitions: int | None = None
+) -> DataFrame:
+    """Read one stored table (a Parquet file or folder) from ``root``.
+
+    ``partitions`` spreads the rows over that many partitions after the scan
+    (a round-robin shuffle); leave it unset for large tables, whose scan is
+    already split by file and row group.
+    """
+    df = spark.read.parquet(table_path(root, name, suffix))
+    return df.repartition(partitions) if partitions else df
 
 
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
@@ -112,17 +121,31 @@ def load_ledger(
     root: str,
     transactions_table: str = "account_txns",
     register_views: bool = True,
+    partitions: int | None = None,
+    cache: bool = False,
+    broadcast_accounts_max_rows: int | None = None,
 ) -> Ledger:
     """Load accounts, transactions and the country lookup from ``root``.
 
     ``transactions_table`` names the stored transactions feed. The typed
     tables are registered as temporary views for SQL unless told otherwise.
+
+    Options for running many reports over one load: ``partitions`` spreads
+    each table after the scan; ``cache`` keeps the typed accounts and
+    transactions (memory, spilling to executor disk) so each is read once;
+    ``broadcast_accounts_max_rows`` broadcasts the accounts table to joins
+    when it holds at most that many rows.
     """
     ledger = ledger_from_frames(
-        read_table(spark, root, "accounts"),
-        read_table(spark, root, transactions_table),
+        read_table(spark, root, "accounts", partitions=partitions),
+        read_table(spark, root, transactions_table, partitions=partitions),
         read_table(spark, root, "country_abbreviation"),
     )
+    if cache:
+        ledger.accounts = ledger.accounts.persist(StorageLevel.MEMORY_AND_DISK)
+        ledger.transactions = ledger.transactions.persist(StorageLevel.MEMORY_AND_DISK)
+    if broadcast_accounts_max_rows is not None:
+        ledger.accounts = bounded_broadcast(ledger.accounts, broadcast_accounts_max_rows)
     if register_views:
         ledger.register_views()
     return ledger

@@ -181,3 +181,29 @@ def test_written_report_check_passes_and_fails(spark):
     diff = reconciliation.written_report_diff(spark, f"{base}/twice", f"{base}/expected")
     same_rows(diff.select(F.col("id").cast("long"), "balance", "total_actual", "total_expected"),
               [(7253, 1.5, 2, 1), (None, 2.0, 0, 1)])
+
+
+def test_single_file_export_keeps_order(spark, ledger):
+    target = fresh()
+    export.report_export(ledger, target, group=3, task=5, files=1)
+    report = report_by_name("distinct_clients_sorted")
+    path = export.report_folder(target, "df", 3, report.folder_name("df"))
+    assert len(export.data_files(path)) == 1
+    back = read_csv(spark, path, schema=build_report(ledger, report).schema)
+    assert [tuple(r) for r in back.collect()] == [tuple(r) for r in build_report(ledger, report).collect()]
+
+
+def test_export_single_statement(spark, ledger):
+    path = os.path.join(fresh(), "young")
+    rows = export.export_sql(ledger, "SELECT id FROM accounts WHERE age < :min_age", path, fmt="parquet")
+    assert rows == ledger.accounts.where("age < 26").count()
+
+
+def test_load_options_give_same_reports(spark, sf0001):
+    plain = load_ledger(spark, sf0001)
+    tuned = load_ledger(spark, sf0001, partitions=4, cache=True, broadcast_accounts_max_rows=1_000_000)
+    for name in ("account_overview", "richest_per_country", "expenses_and_earnings"):
+        report = report_by_name(name)
+        same_rows(build_report(tuned, report), spark_rows(build_report(plain, report)))
+    tuned.transactions.unpersist()
+    tuned.accounts.unpersist()
