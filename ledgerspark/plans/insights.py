@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.functions.dates import booking_year
 from ledgerspark.functions.money import money_total, rounded_mean
+from ledgerspark.operators.keys import with_key
 from ledgerspark.operators.topk import top_k, top_k_per_group
 from ledgerspark.plans.quality import KNOWN_ACCOUNT_TYPES
 from ledgerspark.plans.reports import DEFAULT_YEARS, account_balances, holder_balances
@@ -209,7 +210,7 @@ def balance_by_type_pivot(tx: DataFrame, accounts: DataFrame) -> DataFrame:
             for name in KNOWN_ACCOUNT_TYPES
         ]
     )
-    return per_id.join(accounts.select("id"), "id", "left_semi")
+    return with_key(per_id, accounts, "id")
 
 
 def most_active_accounts(tx: DataFrame, k: int = 10) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.functions.dates import booking_date
 from ledgerspark.functions.money import money_total
+from ledgerspark.operators.keys import without_key
 from ledgerspark.sources.schemas import TRANSACTION_COLUMNS
 
 # The account types the feed is documented to hold, exactly as written.
@@ -46,32 +47,40 @@ def transaction_quality_report(raw_tx: DataFrame, accounts: DataFrame) -> DataFr
 
     ``raw_tx`` is the feed as delivered (dates as text). A row can count
     under several issues; an issue no row has counts 0.
+
+    The feed is read once and grouped by all five columns (the grouping that
+    finds repeated rows); every other count is a weighted sum over those
+    distinct rows, and the orphan check anti-joins their distinct ids. The
+    grouped result feeds both branches through one shared exchange.
     """
+    grouped = raw_tx.groupBy(*TRANSACTION_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    n = F.col("n")
     t = F.col("account_type")
     d = F.col("transaction_date")
-    per_row = raw_tx.agg(
-        F.count_if(F.col("id").isNull()).alias("null_id"),
-        F.count_if(t.isNull()).alias("null_account_type"),
-        F.count_if(t.isNotNull() & ~t.isin(*KNOWN_ACCOUNT_TYPES)).alias("unknown_account_type"),
-        F.count_if(F.col("amount").isNull()).alias("null_amount"),
-        F.count_if(d.isNull()).alias("null_date"),
-        F.count_if(d.isNotNull() & booking_date(d).isNull()).alias("bad_date"),
-    ).unpivot([], ["null_id", "null_account_type", "unknown_account_type", "null_amount", "null_date", "bad_date"], "issue", "rows")
+
+    def rows_where(condition):
+        return F.coalesce(F.sum(F.when(condition, n)), F.lit(0))
+
+    per_row = grouped.agg(
+        rows_where(F.col("id").isNull()).alias("null_id"),
+        rows_where(t.isNull()).alias("null_account_type"),
+        rows_where(t.isNotNull() & ~t.isin(*KNOWN_ACCOUNT_TYPES)).alias("unknown_account_type"),
+        rows_where(F.col("amount").isNull()).alias("null_amount"),
+        rows_where(d.isNull()).alias("null_date"),
+        rows_where(d.isNotNull() & booking_date(d).isNull()).alias("bad_date"),
+        F.coalesce(F.sum(n - 1), F.lit(0)).alias("repeated_row"),
+    )
+    issues = [i for i in QUALITY_ISSUES if i != "orphan_id"]
+    counted = per_row.unpivot([], issues, "issue", "rows")
+    # NULL ids are excluded by the sum, not by a filter: a filter would be
+    # pushed into this branch's scan and stop it sharing the grouped exchange.
+    per_id = grouped.groupBy("id").agg(F.sum("n").alias("n"))
     orphans = (
-        raw_tx.where(F.col("id").isNotNull())
-        .groupBy("id")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .join(accounts.select("id"), "id", "left_anti")
-        .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("rows"))
+        without_key(per_id, accounts, "id")
+        .agg(rows_where(F.col("id").isNotNull()).alias("rows"))
         .select(F.lit("orphan_id").alias("issue"), "rows")
     )
-    repeated = (
-        raw_tx.groupBy(*TRANSACTION_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("n"))
-        .agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("rows"))
-        .select(F.lit("repeated_row").alias("issue"), "rows")
-    )
-    return per_row.unionByName(orphans).unionByName(repeated).select("issue", F.col("rows").cast("bigint"))
+    return counted.unionByName(orphans).select("issue", F.col("rows").cast("bigint"))
 
 
 def orphan_transactions(tx: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -81,7 +90,7 @@ def orphan_transactions(tx: DataFrame, accounts: DataFrame) -> DataFrame:
         .groupBy("id")
         .agg(F.count(F.lit(1)).alias("rows"), money_total("amount").alias("total_amount"))
     )
-    return per_id.join(accounts.select("id"), "id", "left_anti").select("id", "rows", "total_amount")
+    return without_key(per_id, accounts, "id").select("id", "rows", "total_amount")
 
 
 def unknown_country_accounts(accounts: DataFrame, countries: DataFrame) -> DataFrame:
