@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.dates import utc_day
+from ledgerspark.operators.keys import without_key
 
 
 def relanded_files(lines: DataFrame) -> DataFrame:
@@ -44,7 +45,7 @@ def relanded_files(lines: DataFrame) -> DataFrame:
         .select("file_name")
         .distinct()
     )
-    return candidates.join(mismatched, "file_name", "left_anti").select(
+    return without_key(candidates, mismatched, "file_name").select(
         "file_name", "original_file_name", F.col("lines").cast("bigint")
     )
 
