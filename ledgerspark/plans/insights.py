@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.dates import booking_year
@@ -238,3 +238,70 @@ def invalid_accounts_summary(
     return per_id.join(young, "id").select(
         F.col("id").alias("account_id"), "first_name", "last_name", "age", "country", "violations", "total_amount"
     )
+
+
+def monthly_balance_snapshots(tx: DataFrame) -> DataFrame:
+    """Each account's running balance at the end of every month of its active span.
+
+    Per id (NULL id included), from the month of its first dated transaction
+    to the month of its last, one row per calendar month: ``month`` (first
+    day), ``month_total`` (that month's amounts, 0 when none) and
+    ``balance`` (all amounts booked up to the month's end). Undated rows are
+    left out; NULL amounts add nothing.
+
+    The feed is reduced to one row per (id, month) first, so the running sum
+    works on at most one row per month per account.
+    """
+    monthly = (
+        tx.where(F.col("transaction_date").isNotNull())
+        .groupBy("id", F.trunc("transaction_date", "month").alias("month"))
+        .agg(F.sum("amount").alias("total"))
+    )
+    spans = monthly.groupBy("id").agg(F.min("month").alias("first"), F.max("month").alias("last"))
+    zero = F.lit(0).cast(monthly.schema["total"].dataType)
+    months = spans.select(
+        "id", F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 MONTH"))).alias("month"), zero.alias("total")
+    )
+    # Every month of the span, with its total where there is one (NULL id is one account).
+    filled = months.unionByName(monthly).groupBy("id", "month").agg(F.coalesce(F.sum("total"), zero).alias("total"))
+    running = Window.partitionBy("id").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return filled.select(
+        "id",
+        "month",
+        F.col("total").cast("double").alias("month_total"),
+        F.sum("total").over(running).cast("double").alias("balance"),
+    )
+
+
+def account_activity_gaps(tx: DataFrame) -> DataFrame:
+    """Per account, its active days and the longest stretch between two active days.
+
+    An active day is a booking date with at least one transaction. For every
+    non-NULL id: ``active_days``, ``longest_gap_days`` (days between two
+    consecutive active days, 0 with a single active day) and the two active
+    days bounding the longest gap (the earliest such gap on ties; NULL with a
+    single active day).
+
+    Transactions are reduced to distinct (id, day) first; the gaps come from
+    ``lag`` over each account's days, at most one row per calendar day.
+    """
+    days = tx.where(F.col("id").isNotNull() & F.col("transaction_date").isNotNull()).select(
+        "id", F.col("transaction_date").alias("day")
+    ).distinct()
+    by_day = Window.partitionBy("id").orderBy("day")
+    gaps = days.withColumn("previous", F.lag("day").over(by_day)).withColumn(
+        "gap", F.datediff(F.col("day"), F.col("previous"))
+    )
+    widest = F.max_by(F.struct("previous", "day"), F.struct(F.col("gap"), F.unix_date(F.col("day")) * -1))
+    per_id = gaps.groupBy("id").agg(
+        F.count(F.lit(1)).alias("active_days"),
+        F.coalesce(F.max("gap"), F.lit(0)).alias("longest_gap_days"),
+        widest.alias("w"),
+    )
+    return per_id.select(
+        "id",
+        "active_days",
+        F.col("longest_gap_days").cast("int").alias("longest_gap_days"),
+        F.col("w.previous").alias("gap_start"),
+        F.when(F.col("w.previous").isNotNull(), F.col("w.day")).alias("gap_end"),
+    )

@@ -307,3 +307,11 @@ def distinct_accounts_per_year_approx(spark: SparkSession, source: str) -> DataF
 def balance_percentiles_per_country(spark: SparkSession, source: str) -> DataFrame:
     ledger = load_ledger(spark, source)
     return estimates.balance_percentiles_per_country(ledger.transactions, ledger.accounts, ledger.country_lookup)
+
+
+def monthly_balance_snapshots(spark: SparkSession, source: str) -> DataFrame:
+    return insights.monthly_balance_snapshots(load_ledger(spark, source).transactions)
+
+
+def account_activity_gaps(spark: SparkSession, source: str) -> DataFrame:
+    return insights.account_activity_gaps(load_ledger(spark, source).transactions)
