@@ -55,3 +55,23 @@ def rounded_mean_sql(amount: str) -> str:
     return (
         f"CAST(CASE WHEN {n} > 0 THEN signum({cents}) * ((2 * abs({cents}) + {n}) div (2 * {n})) / 100 END AS DOUBLE)"
     )
+
+
+def cents(amount: Column | str) -> Column:
+    """A ``DECIMAL(18,2)`` amount as a BIGINT number of cents (exact).
+
+    Sums of cents keep fixed-width aggregation buffers, which is markedly
+    faster than wide decimal buffers when one aggregation carries many
+    conditional sums (pivots).
+    """
+    return (_col(amount) * 100).cast("long")
+
+
+def cents_to_money(total_cents: Column | str) -> Column:
+    """A sum of cents as DOUBLE money; the same value as the exact decimal sum cast to DOUBLE."""
+    return (_col(total_cents) / 100).cast("double")
+
+
+def sum_cents_where(condition: Column, amount: Column | str = "amount") -> Column:
+    """Exact sum of the amounts of rows meeting ``condition``, as DOUBLE; 0 when none."""
+    return cents_to_money(F.coalesce(F.sum(F.when(condition, cents(amount))), F.lit(0)))

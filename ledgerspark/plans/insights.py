@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.dates import booking_year
-from ledgerspark.functions.money import money_total, rounded_mean
+from ledgerspark.functions.money import money_total, rounded_mean, sum_cents_where
 from ledgerspark.operators.keys import with_key
 from ledgerspark.operators.topk import top_k, top_k_per_group
 from ledgerspark.plans.quality import KNOWN_ACCOUNT_TYPES
-from ledgerspark.plans.reports import DEFAULT_YEARS, account_balances, holder_balances
+from ledgerspark.plans.reports import DEFAULT_YEARS, account_balances, expenses_earnings_aggs, holder_balances
 
 
 def _names(accounts: DataFrame) -> DataFrame:
@@ -31,15 +31,7 @@ def _dated(tx: DataFrame) -> DataFrame:
 
 def yearly_expenses_and_earnings(tx: DataFrame, accounts: DataFrame) -> DataFrame:
     """Expenses (positive) and earnings per holder and booking year."""
-    amount = F.col("amount")
-    totals = (
-        _dated(tx)
-        .groupBy("id", "year")
-        .agg(
-            F.abs(F.coalesce(F.sum(F.when(amount < 0, amount)), F.lit(0))).cast("double").alias("expenses"),
-            F.coalesce(F.sum(F.when(amount > 0, amount)), F.lit(0)).cast("double").alias("earnings"),
-        )
-    )
+    totals = _dated(tx).groupBy("id", "year").agg(*expenses_earnings_aggs())
     return totals.join(_names(accounts), "id").select("id", "year", "first_name", "last_name", "expenses", "earnings")
 
 
@@ -49,11 +41,8 @@ def expenses_pivot_fixed(tx: DataFrame, years: Iterable[int] = DEFAULT_YEARS) ->
     Only accounts with some negative amount appear.
     """
     year = booking_year("transaction_date")
-    amount = F.col("amount")
-    aggs = [
-        F.abs(F.coalesce(F.sum(F.when(year == y, amount)), F.lit(0))).cast("double").alias(str(y)) for y in years
-    ]
-    spent = tx.where(amount < 0)
+    aggs = [F.abs(sum_cents_where(year == y)).alias(str(y)) for y in years]
+    spent = tx.where(F.col("amount") < 0)
     if not aggs:
         return spent.select("id").distinct()
     return spent.groupBy("id").agg(*aggs)
@@ -204,12 +193,7 @@ def account_balances_as_of(tx: DataFrame, as_of: dt.date = dt.date(2020, 12, 31)
 def balance_by_type_pivot(tx: DataFrame, accounts: DataFrame) -> DataFrame:
     """Each holder's balance per documented account type, side by side (0 when none)."""
     t = F.col("account_type")
-    per_id = tx.groupBy("id").agg(
-        *[
-            F.coalesce(F.sum(F.when(t == name, F.col("amount"))), F.lit(0)).cast("double").alias(name)
-            for name in KNOWN_ACCOUNT_TYPES
-        ]
-    )
+    per_id = tx.groupBy("id").agg(*[sum_cents_where(t == name).alias(name) for name in KNOWN_ACCOUNT_TYPES])
     return with_key(per_id, accounts, "id")
 
 

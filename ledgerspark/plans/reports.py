@@ -7,7 +7,8 @@ exist as Spark SQL texts in ``plans/sql``; both forms give the same rows.
 Shared rules:
 
 * values are compared exactly: ``'professional'`` is not ``'Professional'``;
-* money is summed exactly in ``DECIMAL(18,2)`` and returned as DOUBLE;
+* money is summed exactly (``DECIMAL(18,2)``, or BIGINT cents where one
+  aggregation carries many conditional sums) and returned as DOUBLE;
 * aggregation happens before any join, so a join sees one row per account,
   and the hot clearing account is collapsed by partial aggregation before
   the shuffle;
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.dates import booking_year, year_bounds
-from ledgerspark.functions.money import money_total, rounded_mean
+from ledgerspark.functions.money import money_total, rounded_mean, sum_cents_where
 from ledgerspark.operators.topk import top_k
 
 DEFAULT_YEARS = tuple(range(2011, 2022))
@@ -79,27 +80,24 @@ def top_first_names(accounts: DataFrame, k: int = 5) -> DataFrame:
     return top_k(counts, [F.col("cnt").desc(), F.col("first_name").asc_nulls_last()], k)
 
 
-def _expenses_earnings_aggs() -> list:
+def expenses_earnings_aggs() -> list:
+    """Aggregations: expenses (sum of negative amounts, as a positive number) and earnings."""
     amount = F.col("amount")
     return [
-        F.abs(F.coalesce(F.sum(F.when(amount < 0, amount)), F.lit(0))).cast("double").alias("expenses"),
-        F.coalesce(F.sum(F.when(amount > 0, amount)), F.lit(0)).cast("double").alias("earnings"),
+        F.abs(sum_cents_where(amount < 0)).alias("expenses"),
+        sum_cents_where(amount > 0).alias("earnings"),
     ]
 
 
 def expenses_and_earnings(tx: DataFrame, accounts: DataFrame) -> DataFrame:
     """Lifetime expenses (as a positive number) and earnings per holder (2.4)."""
-    totals = tx.groupBy("id").agg(*_expenses_earnings_aggs())
+    totals = tx.groupBy("id").agg(*expenses_earnings_aggs())
     return totals.join(_holder_names(accounts), "id").select("id", "first_name", "last_name", "expenses", "earnings")
 
 
 def _yearly_sums(years: Iterable[int], amount_filter) -> list:
     year = booking_year("transaction_date")
-    amount = F.col("amount")
-    return [
-        F.coalesce(F.sum(F.when((year == y) & amount_filter, amount)), F.lit(0)).cast("double").alias(str(y))
-        for y in years
-    ]
+    return [sum_cents_where((year == y) & amount_filter).alias(str(y)) for y in years]
 
 
 def booking_years(tx: DataFrame) -> list[int]:
