@@ -6,7 +6,7 @@ replaces any folder the stopped run left half written. Selections are
 validated before anything is written.
 
 The results are small summary tables (one row per folder written) built on
-the driver from the counts of the written folders.
+Spark's driver from the counts of the written folders.
 """
 
 from __future__ import annotations
