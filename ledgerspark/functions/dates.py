@@ -69,3 +69,9 @@ def utc_day(ts: Column | str, source_type: DataType) -> Column:
         return F.to_date(col)
     micros_per_day = 86_400_000_000
     return F.date_from_unix_date(F.floor(F.unix_micros(col) / micros_per_day).cast("int"))
+
+
+def utc_wall_clock(instant: Column | str) -> Column:
+    """A ``TIMESTAMP`` instant as ``TIMESTAMP_NTZ`` wall-clock time in UTC, whatever the session time zone."""
+    col = F.col(instant) if isinstance(instant, str) else instant
+    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), col.cast("timestamp_ntz"))
