@@ -10,8 +10,9 @@ import datetime as dt
 
 import pytest
 
-from ledgerspark.plans.catalog import build_report, report_by_name
-from ledgerspark.sources.tables import ledger_from_frames
+from ledgerspark.plans import reports
+from ledgerspark.plans.catalog import build_report, report_by_name, run_sql, sql_text
+from ledgerspark.sources.tables import ledger_from_frames, load_ledger
 from tests.compare import same_rows, spark_rows
 
 ACCOUNTS = "id long, age int, country string, first_name string, last_name string"
@@ -142,8 +143,25 @@ def test_half_cent_means_and_year_edges(spark):
 
 @pytest.mark.parametrize("name", ["account_type_counts", "account_balances", "top_first_names", "richest_per_country"])
 def test_forms_agree_on_odd_tables(spark, odd, name):
-    from ledgerspark.sources.tables import load_ledger
-
     ledger = load_ledger(spark, odd)
     report = report_by_name(name)
     same_rows(build_report(ledger, report, "sql"), spark_rows(build_report(ledger, report, "df")), ordered=name == "top_first_names")
+
+
+PARAMETERISED = [
+    ("accounts_in_age_range", {"low": 20, "high": 40}, lambda l: reports.accounts_in_age_range(l.accounts, 20, 40), False),
+    ("distinct_full_names", {"low": 40, "high": 60}, lambda l: reports.distinct_full_names(l.accounts, 40, 60), False),
+    ("transaction_counts_excluding_type", {"account_type": "Business"}, lambda l: reports.transaction_counts_excluding_type(l.transactions, l.accounts, "Business"), False),
+    ("top_first_names", {"top_names": 3}, lambda l: reports.top_first_names(l.accounts, 3), True),
+    ("avg_amount_in_year", {"year": 2019}, lambda l: reports.avg_amount_in_year(l.transactions, 2019), False),
+    ("top_earners", {"top_accounts": 4}, lambda l: reports.top_earners(l.transactions, 4), True),
+    ("invalid_account_transactions", {"account_type": "Business", "min_age": 30}, lambda l: reports.invalid_account_transactions(l.transactions, l.accounts, "Business", 30), False),
+]
+
+
+@pytest.mark.parametrize("name,args,build,ordered", PARAMETERISED, ids=[p[0] for p in PARAMETERISED])
+def test_sql_parameters_match_dataframe_arguments(spark, sf0001, name, args, build, ordered):
+    ledger = load_ledger(spark, sf0001)
+    report = report_by_name(name)
+    via_sql = run_sql(ledger, sql_text(report.sql_file), args)
+    same_rows(via_sql, spark_rows(build(ledger)), ordered=ordered)
