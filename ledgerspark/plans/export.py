@@ -6,7 +6,7 @@ replaces any folder the stopped run left half written. Selections are
 validated before anything is written.
 
 The results are small summary tables (one row per folder written) built on
-Spark's driver from the counts of the written folders.
+Spark's driver from the row counts observed while each folder was written.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from ledgerspark.plans.catalog import FORMS, build_report, run_sql, select_reports, sql_folder
 from ledgerspark.plans.reports import distinct_clients_sorted
 from ledgerspark.sources import schemas
-from ledgerspark.sources.files import FORMATS, read_csv, write_csv, write_table, written_rows
+from ledgerspark.sources.files import FORMATS, read_csv, write_csv, write_table
 from ledgerspark.sources.tables import Ledger, read_table
 
 # Groups whose SQL report texts are run by folder.
@@ -66,15 +66,13 @@ def report_export(
     for report in chosen:
         path = report_folder(target, form, report.group, report.folder_name(form))
         result = build_report(ledger, report, form)
-        write_table(result.coalesce(files) if files else result, path, fmt=fmt)
-        written.append((report.task_id, written_rows(spark, path, fmt)))
+        written.append((report.task_id, write_table(result.coalesce(files) if files else result, path, fmt=fmt)))
     return _summary(spark, "task", written)
 
 
 def export_sql(ledger: Ledger, text: str, path: str, fmt: str = "csv", args: dict | None = None) -> int:
     """Run one SQL statement over the ledger tables, write its result and return its row count."""
-    write_table(run_sql(ledger, text, args), path, fmt=fmt)
-    return written_rows(ledger.spark, path, fmt)
+    return write_table(run_sql(ledger, text, args), path, fmt=fmt)
 
 
 def sql_files(folder: str) -> list[str]:
@@ -126,8 +124,7 @@ def export_tables_parquet(
     written = []
     for name in tables:
         path = f"{target.rstrip('/')}/{name}"
-        read_table(spark, source, name).write.mode("overwrite").parquet(path)
-        written.append((name, spark.read.parquet(path).count()))
+        written.append((name, write_table(read_table(spark, source, name), path, fmt="parquet")))
     return _summary(spark, "table", written)
 
 

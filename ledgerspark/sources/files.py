@@ -12,7 +12,7 @@ folder, HDFS or an object store.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -57,14 +57,21 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
 
 
-def write_table(df: DataFrame, path: str, fmt: str = "csv", mode: str = "overwrite") -> None:
-    """Write ``df`` as CSV (``;``, header) or Parquet; any other format is an error."""
+def write_table(df: DataFrame, path: str, fmt: str = "csv", mode: str = "overwrite") -> int:
+    """Write ``df`` as CSV (``;``, header) or Parquet and return the number of rows written.
+
+    The count is observed while the rows are written (no second pass). Any
+    format other than csv or parquet is an error.
+    """
+    if fmt not in FORMATS:
+        raise ValueError(f"unknown output format {fmt!r}; formats are {FORMATS}")
+    written = Observation("written")
+    observed = df.observe(written, F.count(F.lit(1)).alias("rows"))
     if fmt == "csv":
-        write_csv(df, path, mode=mode)
-    elif fmt == "parquet":
-        write_parquet(df, path, mode=mode)
+        write_csv(observed, path, mode=mode)
     else:
-        raise ValueError(f"unknown output format {fmt!r}; formats are {FORMATS}")
+        write_parquet(observed, path, mode=mode)
+    return int(written.get["rows"])
 
 
 def read_written(spark: SparkSession, path: str, fmt: str) -> DataFrame:
@@ -74,10 +81,3 @@ def read_written(spark: SparkSession, path: str, fmt: str) -> DataFrame:
     if fmt == "csv":
         return read_csv(spark, path)
     raise ValueError(f"unknown output format {fmt!r}; formats are {FORMATS}")
-
-
-def written_rows(spark: SparkSession, path: str, fmt: str) -> int:
-    """Number of data rows in a written folder (Parquet counts come from file footers)."""
-    if fmt == "csv":
-        return spark.read.option("sep", CSV_SEPARATOR).option("header", True).option("multiLine", True).csv(path).count()
-    return read_written(spark, path, fmt).count()
