@@ -14,9 +14,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, StringType, TimestampNTZType, TimestampType
 
-BOOKING_DATE_FORMAT = "yyyy-MM-dd"
-
-
 # Exactly four, two and two digits; the cast then rejects impossible dates.
 BOOKING_DATE_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 

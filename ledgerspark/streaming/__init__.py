@@ -1,0 +1 @@
+"""Structured Streaming sources and jobs over landed transaction files."""
