@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.dates import booking_year
@@ -289,3 +289,52 @@ def account_activity_gaps(tx: DataFrame) -> DataFrame:
         F.col("w.previous").alias("gap_start"),
         F.when(F.col("w.previous").isNotNull(), F.col("w.day")).alias("gap_end"),
     )
+
+
+# Age bands of the holders' summary: label, lowest age, highest age (both included).
+AGE_BANDS = [
+    ("under 18", 0, 17),
+    ("18-25", 18, 25),
+    ("26-40", 26, 40),
+    ("41-65", 41, 65),
+    ("over 65", 66, None),
+]
+UNKNOWN_AGE_BAND = "unknown"
+
+
+def age_band(age: Column | str) -> Column:
+    """The band label of an age; ``unknown`` for a NULL or negative age."""
+    a = F.col(age) if isinstance(age, str) else age
+    label = F.lit(UNKNOWN_AGE_BAND)
+    for name, low, high in reversed(AGE_BANDS):
+        inside = a >= low if high is None else a.between(low, high)
+        label = F.when(inside, F.lit(name)).otherwise(label)
+    return label
+
+
+def age_band_summary(tx: DataFrame, accounts: DataFrame, account_type: str = "Professional") -> DataFrame:
+    """Holders, transactions and money per age band of the holder.
+
+    Per band (``AGE_BANDS`` plus ``unknown``): ``holders`` (accounts in the
+    band), ``active_holders`` (those with at least one transaction),
+    ``transactions``, ``typed_transactions`` (those of ``account_type``, the
+    type the under-26 rule is about) and ``total_amount``. Transactions whose
+    id has no account are left out.
+
+    The feed is reduced to one row per id before the join, so the join and
+    the final grouping see one row per account.
+    """
+    per_id = tx.where(F.col("id").isNotNull()).groupBy("id").agg(
+        F.count(F.lit(1)).alias("transactions"),
+        F.count_if(F.col("account_type") == F.lit(account_type)).alias("typed"),
+        F.sum("amount").alias("total"),
+    )
+    holders = accounts.select("id", age_band("age").alias("age_band"))
+    joined = holders.join(per_id, "id", "left")
+    return joined.groupBy("age_band").agg(
+        F.count(F.lit(1)).alias("holders"),
+        F.count("transactions").alias("active_holders"),
+        F.coalesce(F.sum("transactions"), F.lit(0)).alias("transactions"),
+        F.coalesce(F.sum("typed"), F.lit(0)).alias("typed_transactions"),
+        F.coalesce(money_total("total"), F.lit(0.0)).alias("total_amount"),
+    )

@@ -315,3 +315,12 @@ def monthly_balance_snapshots(spark: SparkSession, source: str) -> DataFrame:
 
 def account_activity_gaps(spark: SparkSession, source: str) -> DataFrame:
     return insights.account_activity_gaps(load_ledger(spark, source).transactions)
+
+
+def age_band_summary(spark: SparkSession, source: str) -> DataFrame:
+    ledger = load_ledger(spark, source)
+    return insights.age_band_summary(ledger.transactions, ledger.accounts)
+
+
+def redelivery_amount_changes(spark: SparkSession, source: str) -> DataFrame:
+    return reconciliation.redelivery_amount_changes(*_feed_and_extract(spark, source))

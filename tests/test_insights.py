@@ -65,3 +65,50 @@ def test_account_activity_gaps_brute_force(spark):
         else:
             expected.append((id_, 1, 0, None, None))
     same_rows(insights.account_activity_gaps(tx), expected)
+
+
+def _band(age):
+    if age is None or age < 0:
+        return "unknown"
+    for name, low, high in insights.AGE_BANDS:
+        if age >= low and (high is None or age <= high):
+            return name
+    return "unknown"
+
+
+def test_age_band_summary_brute_force(spark):
+    # Made-up holders on every band edge, a keying-error age and a NULL age.
+    ages = {1: 17, 2: 18, 3: 25, 4: 26, 5: 40, 6: 41, 7: 65, 8: 66, 9: None, 10: 999, 11: -1, 12: 0}
+    accounts = spark.createDataFrame(
+        [(i, a, "VD", "F", "L") for i, a in ages.items()], "id long, age int, country string, first_name string, last_name string"
+    )
+    rows = [
+        (1, "Professional", 1.25, "VD", "2021-01-01"),
+        (2, "Professional", -3.0, "VD", "2021-01-01"),
+        (2, "Personal", None, "VD", "2021-01-02"),
+        (3, "Business", 2.0, "VD", "bad"),
+        (5, "professional", 4.0, "VD", "2021-01-01"),
+        (8, "Professional", 100.0, "VD", "2021-01-01"),
+        (9, "Personal", 0.5, "VD", "2021-01-01"),
+        (10, "Personal", 7.0, "VD", "2021-01-01"),
+        (99, "Professional", 50.0, "VD", "2021-01-01"),
+        (None, "Professional", 9.0, "VD", "2021-01-01"),
+    ]
+    tx = typed_transactions(spark.createDataFrame(rows, TX))
+    result = insights.age_band_summary(tx, accounts)
+
+    stats = defaultdict(lambda: {"holders": 0, "active": set(), "n": 0, "typed": 0, "cents": 0})
+    for i, age in ages.items():
+        stats[_band(age)]["holders"] += 1
+    for id_, account_type, amount, _, _ in rows:
+        if id_ not in ages:
+            continue
+        s = stats[_band(ages[id_])]
+        s["active"].add(id_)
+        s["n"] += 1
+        s["typed"] += account_type == "Professional"
+        s["cents"] += round(amount * 100) if amount is not None else 0
+    expected = [
+        (band, s["holders"], len(s["active"]), s["n"], s["typed"], s["cents"] / 100) for band, s in stats.items()
+    ]
+    same_rows(result, expected)
