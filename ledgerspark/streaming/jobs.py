@@ -19,6 +19,7 @@ functions read the published result.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -121,15 +122,80 @@ def start_account_balances(
     )
 
 
-def read_account_balances(spark: SparkSession, path: str) -> DataFrame:
-    """The current balance table: the newest logged row per id."""
-    log = spark.read.parquet(path)
-    newest = log.groupBy("id").agg(F.max_by(F.struct("latest_date", "balance"), BATCH_COLUMN).alias("row"))
-    return newest.select(
-        "id",
-        F.col("row.latest_date").alias("latest_date"),
-        F.col("row.balance").cast("double").alias("balance"),
-    )
+SNAPSHOT_BATCH_COLUMN = "through_batch"
+
+
+def _newest_balances(log: DataFrame) -> DataFrame:
+    """The newest row per id of a balance log (columns id, latest_date, balance, batch_id)."""
+    newest = log.groupBy("id").agg(F.max_by(F.struct("latest_date", "balance", BATCH_COLUMN), BATCH_COLUMN).alias("row"))
+    return newest.select("id", "row.latest_date", "row.balance", F.col(f"row.{BATCH_COLUMN}").alias(BATCH_COLUMN))
+
+
+def _latest_snapshot(spark: SparkSession, snapshots: str | None) -> tuple[DataFrame | None, int]:
+    """The newest compacted snapshot under ``snapshots`` and the last batch it covers (-1 if none)."""
+    if snapshots is None:
+        return None, -1
+    try:
+        stored = spark.read.parquet(snapshots)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None, -1
+        raise
+    last = stored.agg(F.max(SNAPSHOT_BATCH_COLUMN)).first()[0]
+    if last is None:
+        return None, -1
+    snapshot = stored.where(F.col(SNAPSHOT_BATCH_COLUMN) == last).drop(SNAPSHOT_BATCH_COLUMN)
+    return snapshot, int(last)
+
+
+def _current_balances(spark: SparkSession, path: str, snapshots: str | None) -> tuple[DataFrame, int]:
+    snapshot, through = _latest_snapshot(spark, snapshots)
+    # Partition pruning: only the log batches after the snapshot are read.
+    log = spark.read.parquet(path).where(F.col(BATCH_COLUMN) > through)
+    if snapshot is not None:
+        log = snapshot.unionByName(log)
+    return _newest_balances(log), through
+
+
+def read_account_balances(spark: SparkSession, path: str, snapshots: str | None = None) -> DataFrame:
+    """The current balance table: the newest logged row per id.
+
+    With ``snapshots`` (the folder ``compact_account_balances`` writes to),
+    the newest snapshot is read with only the log batches written after it,
+    so reading costs the table's size plus the recent changes, not the whole
+    log.
+    """
+    current, _ = _current_balances(spark, path, snapshots)
+    return current.select("id", "latest_date", F.col("balance").cast("double").alias("balance"))
+
+
+def compact_account_balances(spark: SparkSession, path: str, snapshots: str) -> int:
+    """Write the current balance table as a snapshot covering every logged batch.
+
+    The snapshot goes to a new partition of ``snapshots`` named for the last
+    batch it covers, so a reader never sees a half-written snapshot: until
+    the write commits, readers keep using the previous one. Log batches up to
+    that number are no longer read and can be expired by the storage's
+    retention rules. Returns the last covered batch (-1 when the log is
+    empty). Safe to run while the stream writes: batches committed later are
+    picked up by the next compaction and by readers.
+    """
+    current, through = _current_balances(spark, path, snapshots)
+    current = current.persist()
+    try:
+        last = current.agg(F.max(BATCH_COLUMN)).first()[0]
+        if last is None or int(last) <= through:
+            return through
+        (
+            current.withColumn(SNAPSHOT_BATCH_COLUMN, F.lit(int(last)).cast("long"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(SNAPSHOT_BATCH_COLUMN)
+            .parquet(snapshots)
+        )
+        return int(last)
+    finally:
+        current.unpersist()
 
 
 # --- Small running aggregates (complete mode) ----------------------------------
