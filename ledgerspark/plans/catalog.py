@@ -65,7 +65,7 @@ REPORTS: tuple[Report, ...] = (
     Report(2, 2, *_same("transaction_counts_excluding_type", lambda l: r.transaction_counts_excluding_type(l.transactions, l.accounts))),
     Report(2, 3, *_same("top_first_names", lambda l: r.top_first_names(l.accounts))),
     Report(2, 4, *_same("expenses_and_earnings", lambda l: r.expenses_and_earnings(l.transactions, l.accounts))),
-    Report(2, 5, "earnings_pivot_dynamic", "earnings_pivot_fixed", lambda l: r.earnings_pivot_dynamic(l.transactions)),
+    Report(2, 5, "earnings_pivot_dynamic", "earnings_pivot_fixed", lambda l: r.earnings_pivot_dynamic(l.transactions, r.booking_years_of_feed(l.raw_transactions))),
     Report(3, 1, *_same("distinct_full_names", lambda l: r.distinct_full_names(l.accounts))),
     Report(3, 2, *_same("avg_amount_in_year", lambda l: r.avg_amount_in_year(l.transactions))),
     Report(3, 3, *_same("account_type_counts", lambda l: r.account_type_counts(l.transactions))),

@@ -12,10 +12,15 @@ from pyspark.sql import functions as F
 
 from ledgerspark.plans import estimates, export, insights, landing, quality, reconciliation, reports
 from ledgerspark.sources import landed, schemas
-from ledgerspark.sources.tables import conform, load_ledger, read_table
+from ledgerspark.sources.tables import STORED_SCHEMAS, conform, load_ledger, read_table
 from ledgerspark.sources.workdir import run_dir
 
 
+def _ledger(spark: SparkSession, source: str):
+    """The typed ledger for one DataFrame job (SQL views are registered when SQL runs)."""
+    return load_ledger(spark, source, register_views=False)
+
+
 # --- The typed ledger -------------------------------------------------------
 
 
@@ -29,102 +34,103 @@ def load_typed_transactions(spark: SparkSession, source: str) -> DataFrame:
 
 
 def account_type_counts(spark: SparkSession, source: str) -> DataFrame:
-    return reports.account_type_counts(load_ledger(spark, source).transactions)
+    return reports.account_type_counts(_ledger(spark, source).transactions)
 
 
 def account_balances(spark: SparkSession, source: str) -> DataFrame:
-    return reports.account_balances(load_ledger(spark, source).transactions)
+    return reports.account_balances(_ledger(spark, source).transactions)
 
 
 def accounts_in_age_range(spark: SparkSession, source: str) -> DataFrame:
-    return reports.accounts_in_age_range(load_ledger(spark, source).accounts)
+    return reports.accounts_in_age_range(_ledger(spark, source).accounts)
 
 
 def transaction_counts_excluding_type(spark: SparkSession, source: str) -> DataFrame:
-    ledger = load_ledger(spark, source)
+    ledger = _ledger(spark, source)
     return reports.transaction_counts_excluding_type(ledger.transactions, ledger.accounts)
 
 
 def top_first_names(spark: SparkSession, source: str) -> DataFrame:
-    return reports.top_first_names(load_ledger(spark, source).accounts)
+    return reports.top_first_names(_ledger(spark, source).accounts)
 
 
 def expenses_and_earnings(spark: SparkSession, source: str) -> DataFrame:
-    ledger = load_ledger(spark, source)
+    ledger = _ledger(spark, source)
     return reports.expenses_and_earnings(ledger.transactions, ledger.accounts)
 
 
 def earnings_pivot_dynamic(spark: SparkSession, source: str) -> DataFrame:
-    return reports.earnings_pivot_dynamic(load_ledger(spark, source).transactions)
+    ledger = _ledger(spark, source)
+    return reports.earnings_pivot_dynamic(ledger.transactions, reports.booking_years_of_feed(ledger.raw_transactions))
 
 
 def earnings_pivot_fixed(spark: SparkSession, source: str) -> DataFrame:
-    return reports.earnings_pivot_fixed(load_ledger(spark, source).transactions)
+    return reports.earnings_pivot_fixed(_ledger(spark, source).transactions)
 
 
 def distinct_full_names(spark: SparkSession, source: str) -> DataFrame:
-    return reports.distinct_full_names(load_ledger(spark, source).accounts)
+    return reports.distinct_full_names(_ledger(spark, source).accounts)
 
 
 def avg_amount_in_year(spark: SparkSession, source: str) -> DataFrame:
-    return reports.avg_amount_in_year(load_ledger(spark, source).transactions)
+    return reports.avg_amount_in_year(_ledger(spark, source).transactions)
 
 
 def top_earners(spark: SparkSession, source: str) -> DataFrame:
-    return reports.top_earners(load_ledger(spark, source).transactions)
+    return reports.top_earners(_ledger(spark, source).transactions)
 
 
 def distinct_clients_sorted(spark: SparkSession, source: str) -> DataFrame:
-    return reports.distinct_clients_sorted(load_ledger(spark, source).accounts)
+    return reports.distinct_clients_sorted(_ledger(spark, source).accounts)
 
 
 def richest_per_country(spark: SparkSession, source: str) -> DataFrame:
-    ledger = load_ledger(spark, source)
+    ledger = _ledger(spark, source)
     return reports.richest_per_country(ledger.transactions, ledger.accounts, ledger.country_lookup)
 
 
 def invalid_account_transactions(spark: SparkSession, source: str) -> DataFrame:
-    ledger = load_ledger(spark, source)
+    ledger = _ledger(spark, source)
     return reports.invalid_account_transactions(ledger.transactions, ledger.accounts)
 
 
 def account_overview(spark: SparkSession, source: str) -> DataFrame:
-    ledger = load_ledger(spark, source)
+    ledger = _ledger(spark, source)
     return reports.account_overview(ledger.transactions, ledger.accounts, ledger.country_lookup)
 
 
 def transaction_type_counts(spark: SparkSession, source: str) -> DataFrame:
-    return reports.transaction_type_counts(load_ledger(spark, source).transactions)
+    return reports.transaction_type_counts(_ledger(spark, source).transactions)
 
 
 # --- Data-quality checks -----------------------------------------------------
 
 
 def transaction_quality_report(spark: SparkSession, source: str) -> DataFrame:
-    ledger = load_ledger(spark, source)
+    ledger = _ledger(spark, source)
     return quality.transaction_quality_report(ledger.raw_transactions, ledger.accounts)
 
 
 def orphan_transactions(spark: SparkSession, source: str) -> DataFrame:
-    ledger = load_ledger(spark, source)
+    ledger = _ledger(spark, source)
     return quality.orphan_transactions(ledger.transactions, ledger.accounts)
 
 
 def unknown_country_accounts(spark: SparkSession, source: str) -> DataFrame:
-    ledger = load_ledger(spark, source)
+    ledger = _ledger(spark, source)
     return quality.unknown_country_accounts(ledger.accounts, ledger.country_lookup)
 
 
 def duplicate_transaction_rows(spark: SparkSession, source: str) -> DataFrame:
-    return quality.duplicate_transaction_rows(load_ledger(spark, source).raw_transactions)
+    return quality.duplicate_transaction_rows(_ledger(spark, source).raw_transactions)
 
 
 def account_key_check(spark: SparkSession, source: str) -> DataFrame:
-    return quality.account_key_check(load_ledger(spark, source).accounts)
+    return quality.account_key_check(_ledger(spark, source).accounts)
 
 
 def dormant_accounts(spark: SparkSession, source: str) -> DataFrame:
-    ledger = load_ledger(spark, source)
+    ledger = _ledger(spark, source)
     return quality.dormant_accounts(ledger.accounts, ledger.transactions)
 
 
@@ -132,71 +138,71 @@ def dormant_accounts(spark: SparkSession, source: str) -> DataFrame:
 
 
 def yearly_expenses_and_earnings(spark: SparkSession, source: str) -> DataFrame:
-    ledger = load_ledger(spark, source)
+    ledger = _ledger(spark, source)
     return insights.yearly_expenses_and_earnings(ledger.transactions, ledger.accounts)
 
 
 def expenses_pivot_fixed(spark: SparkSession, source: str) -> DataFrame:
-    return insights.expenses_pivot_fixed(load_ledger(spark, source).transactions)
+    return insights.expenses_pivot_fixed(_ledger(spark, source).transactions)
 
 
 def balance_per_country(spark: SparkSession, source: str) -> DataFrame:
-    ledger = load_ledger(spark, source)
+    ledger = _ledger(spark, source)
     return insights.balance_per_country(ledger.transactions, ledger.accounts, ledger.country_lookup)
 
 
 def account_type_mix_per_country(spark: SparkSession, source: str) -> DataFrame:
-    ledger = load_ledger(spark, source)
+    ledger = _ledger(spark, source)
     return insights.account_type_mix_per_country(ledger.transactions, ledger.accounts)
 
 
 def top_balances_per_country(spark: SparkSession, source: str) -> DataFrame:
-    ledger = load_ledger(spark, source)
+    ledger = _ledger(spark, source)
     return insights.top_balances_per_country(ledger.transactions, ledger.accounts, ledger.country_lookup)
 
 
 def top_first_names_per_country(spark: SparkSession, source: str) -> DataFrame:
-    ledger = load_ledger(spark, source)
+    ledger = _ledger(spark, source)
     return insights.top_first_names_per_country(ledger.accounts, ledger.country_lookup)
 
 
 def avg_amount_per_year(spark: SparkSession, source: str) -> DataFrame:
-    return insights.avg_amount_per_year(load_ledger(spark, source).transactions)
+    return insights.avg_amount_per_year(_ledger(spark, source).transactions)
 
 
 def latest_transaction_per_account(spark: SparkSession, source: str) -> DataFrame:
-    ledger = load_ledger(spark, source)
+    ledger = _ledger(spark, source)
     return insights.latest_transaction_per_account(ledger.transactions, ledger.accounts)
 
 
 def transactions_by_year_and_type(spark: SparkSession, source: str) -> DataFrame:
-    return insights.transactions_by_year_and_type(load_ledger(spark, source).transactions)
+    return insights.transactions_by_year_and_type(_ledger(spark, source).transactions)
 
 
 def top_spenders(spark: SparkSession, source: str) -> DataFrame:
-    return insights.top_spenders(load_ledger(spark, source).transactions)
+    return insights.top_spenders(_ledger(spark, source).transactions)
 
 
 def cross_border_transactions(spark: SparkSession, source: str) -> DataFrame:
-    ledger = load_ledger(spark, source)
+    ledger = _ledger(spark, source)
     return insights.cross_border_transactions(ledger.transactions, ledger.accounts)
 
 
 def account_balances_as_of(spark: SparkSession, source: str) -> DataFrame:
-    return insights.account_balances_as_of(load_ledger(spark, source).transactions)
+    return insights.account_balances_as_of(_ledger(spark, source).transactions)
 
 
 def balance_by_type_pivot(spark: SparkSession, source: str) -> DataFrame:
-    ledger = load_ledger(spark, source)
+    ledger = _ledger(spark, source)
     return insights.balance_by_type_pivot(ledger.transactions, ledger.accounts)
 
 
 def most_active_accounts(spark: SparkSession, source: str) -> DataFrame:
-    return insights.most_active_accounts(load_ledger(spark, source).transactions)
+    return insights.most_active_accounts(_ledger(spark, source).transactions)
 
 
 def invalid_accounts_summary(spark: SparkSession, source: str) -> DataFrame:
-    ledger = load_ledger(spark, source)
+    ledger = _ledger(spark, source)
     return insights.invalid_accounts_summary(ledger.transactions, ledger.accounts)
 
 
@@ -232,8 +238,8 @@ def late_landed_transactions(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _feed_and_extract(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame]:
-    feed = conform(read_table(spark, source, "account_txns"), schemas.RAW_TRANSACTIONS)
-    extract = conform(read_table(spark, source, "txn_redelivery"), schemas.RAW_TRANSACTIONS)
+    feed = conform(read_table(spark, source, "account_txns", schema=STORED_SCHEMAS["account_txns"]), schemas.RAW_TRANSACTIONS)
+    extract = conform(read_table(spark, source, "txn_redelivery", schema=STORED_SCHEMAS["txn_redelivery"]), schemas.RAW_TRANSACTIONS)
     return feed, extract
 
 
@@ -268,17 +274,17 @@ def written_report_check(spark: SparkSession, source: str) -> DataFrame:
 
 def report_export_csv(spark: SparkSession, source: str) -> DataFrame:
     """Write all sixteen reports (DataFrame form) as CSV folders under a fresh run folder."""
-    return export.report_export(load_ledger(spark, source), run_dir(spark, "reports"), form="df", fmt="csv")
+    return export.report_export(_ledger(spark, source), run_dir(spark, "reports"), form="df", fmt="csv")
 
 
 def report_export_parquet(spark: SparkSession, source: str) -> DataFrame:
     """Write all sixteen reports (DataFrame form) as Parquet folders under a fresh run folder."""
-    return export.report_export(load_ledger(spark, source), run_dir(spark, "reports"), form="df", fmt="parquet")
+    return export.report_export(_ledger(spark, source), run_dir(spark, "reports"), form="df", fmt="parquet")
 
 
 def sql_folder_export(spark: SparkSession, source: str) -> DataFrame:
     """Run the SQL report texts of groups 1 to 4 and write each result as CSV."""
-    return export.sql_folder_export(load_ledger(spark, source), run_dir(spark, "sql-reports"))
+    return export.sql_folder_export(_ledger(spark, source), run_dir(spark, "sql-reports"))
 
 
 def export_tables_parquet(spark: SparkSession, source: str) -> DataFrame:
@@ -286,39 +292,39 @@ def export_tables_parquet(spark: SparkSession, source: str) -> DataFrame:
 
 
 def csv_roundtrip(spark: SparkSession, source: str) -> DataFrame:
-    return export.csv_roundtrip(load_ledger(spark, source).accounts, run_dir(spark, "accounts-csv"))
+    return export.csv_roundtrip(_ledger(spark, source).accounts, run_dir(spark, "accounts-csv"))
 
 
 def sorted_clients_file_export(spark: SparkSession, source: str) -> DataFrame:
-    return export.sorted_clients_file_export(load_ledger(spark, source).accounts, run_dir(spark, "clients-csv"))
+    return export.sorted_clients_file_export(_ledger(spark, source).accounts, run_dir(spark, "clients-csv"))
 
 
 # --- Estimates -------------------------------------------------------------------
 
 
 def account_type_counts_approx(spark: SparkSession, source: str) -> DataFrame:
-    return estimates.account_type_counts_approx(load_ledger(spark, source).transactions)
+    return estimates.account_type_counts_approx(_ledger(spark, source).transactions)
 
 
 def distinct_accounts_per_year_approx(spark: SparkSession, source: str) -> DataFrame:
-    return estimates.distinct_accounts_per_year_approx(load_ledger(spark, source).transactions)
+    return estimates.distinct_accounts_per_year_approx(_ledger(spark, source).transactions)
 
 
 def balance_percentiles_per_country(spark: SparkSession, source: str) -> DataFrame:
-    ledger = load_ledger(spark, source)
+    ledger = _ledger(spark, source)
     return estimates.balance_percentiles_per_country(ledger.transactions, ledger.accounts, ledger.country_lookup)
 
 
 def monthly_balance_snapshots(spark: SparkSession, source: str) -> DataFrame:
-    return insights.monthly_balance_snapshots(load_ledger(spark, source).transactions)
+    return insights.monthly_balance_snapshots(_ledger(spark, source).transactions)
 
 
 def account_activity_gaps(spark: SparkSession, source: str) -> DataFrame:
-    return insights.account_activity_gaps(load_ledger(spark, source).transactions)
+    return insights.account_activity_gaps(_ledger(spark, source).transactions)
 
 
 def age_band_summary(spark: SparkSession, source: str) -> DataFrame:
-    ledger = load_ledger(spark, source)
+    ledger = _ledger(spark, source)
     return insights.age_band_summary(ledger.transactions, ledger.accounts)
 
 

@@ -24,7 +24,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.functions.dates import booking_year, year_bounds
+from ledgerspark.functions.dates import as_booking_date, booking_year, year_bounds
 from ledgerspark.functions.money import money_total, rounded_mean, sum_cents_where
 from ledgerspark.operators.topk import top_k
 
@@ -114,6 +114,18 @@ def booking_years(tx: DataFrame) -> list[int]:
     return sorted(r["year"] for r in rows)
 
 
+def booking_years_of_feed(raw_tx: DataFrame) -> list[int]:
+    """The same years as ``booking_years``, found from the feed as delivered.
+
+    The distinct stored date values are collapsed first (map-side, one row
+    per value and task before the shuffle) and only those are parsed, instead
+    of parsing every row's date to find a handful of years.
+    """
+    source_type = raw_tx.schema["transaction_date"].dataType
+    values = raw_tx.select("transaction_date").distinct()
+    return booking_years(values.select(as_booking_date(F.col("transaction_date"), source_type).alias("transaction_date")))
+
+
 def earnings_pivot_dynamic(tx: DataFrame, years: Iterable[int] | None = None) -> DataFrame:
     """Earnings per account with one column per booking year found (2.5, DataFrame form).
 

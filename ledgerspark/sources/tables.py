@@ -8,7 +8,7 @@ pushdown on untouched columns still reach Parquet.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -31,15 +31,25 @@ def table_path(root: str, name: str, suffix: str = TABLE_FILE_SUFFIX) -> str:
 
 
 def read_table(
-    spark: SparkSession, root: str, name: str, suffix: str = TABLE_FILE_SUFFIX, partitions: int | None = None
+    spark: SparkSession,
+    root: str,
+    name: str,
+    suffix: str = TABLE_FILE_SUFFIX,
+    partitions: int | None = None,
+    schema: StructType | None = None,
 ) -> DataFrame:
     """Read one stored table (a Parquet file or folder) from ``root``.
 
+    With ``schema`` the files are read under it (no schema inference from
+    file footers; a stored column of another type fails the scan). Without
+    it, the schema is taken from the files.
+
     ``partitions`` spreads the rows over that many partitions after the scan
     (a round-robin shuffle); leave it unset for large tables, whose scan is
     already split by file and row group.
     """
-    df = spark.read.parquet(table_path(root, name, suffix))
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    df = reader.parquet(table_path(root, name, suffix))
     return df.repartition(partitions) if partitions else df
 
 
@@ -78,26 +88,44 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     return df
 
 
-@dataclass
 class Ledger:
-    """The three ledger tables, typed, plus the transactions as delivered."""
+    """The three ledger tables, typed, plus the transactions as delivered.
 
-    accounts: DataFrame
-    transactions: DataFrame
-    countries: DataFrame
-    raw_transactions: DataFrame
-    _lookup: DataFrame | None = field(default=None, repr=False)
+    Built from the stored (untyped) tables; each typed table is derived on
+    first use, so a job pays only for the tables it reads. Any of them can be
+    replaced (persisted, broadcast) by assigning to it.
+    """
+
+    def __init__(self, accounts: DataFrame, transactions: DataFrame, countries: DataFrame):
+        self._stored_accounts = accounts
+        self._stored_transactions = transactions
+        self._stored_countries = countries
 
     @property
     def spark(self) -> SparkSession:
-        return self.accounts.sparkSession
+        return self._stored_accounts.sparkSession
 
-    @property
+    @cached_property
+    def accounts(self) -> DataFrame:
+        return conform(self._stored_accounts, schemas.ACCOUNTS)
+
+    @cached_property
+    def transactions(self) -> DataFrame:
+        return typed_transactions(self._stored_transactions)
+
+    @cached_property
+    def countries(self) -> DataFrame:
+        return conform(self._stored_countries, schemas.COUNTRY_ABBREVIATION)
+
+    @cached_property
+    def raw_transactions(self) -> DataFrame:
+        """The transactions feed as delivered (stored types), in the declared column order."""
+        return self._stored_transactions.select(*schemas.TRANSACTION_COLUMNS)
+
+    @cached_property
     def country_lookup(self) -> DataFrame:
         """The country lookup, broadcast when its size is within the bound."""
-        if self._lookup is None:
-            self._lookup = bounded_broadcast(self.countries, LOOKUP_BROADCAST_MAX_ROWS)
-        return self._lookup
+        return bounded_broadcast(self.countries, LOOKUP_BROADCAST_MAX_ROWS)
 
     def register_views(self) -> None:
         """Expose the typed tables to SQL as accounts, transactions, country_abbreviation."""
@@ -108,12 +136,16 @@ class Ledger:
 
 def ledger_from_frames(accounts: DataFrame, transactions: DataFrame, countries: DataFrame) -> Ledger:
     """Build a Ledger from DataFrames holding the stored (untyped) tables."""
-    return Ledger(
-        accounts=conform(accounts, schemas.ACCOUNTS),
-        transactions=typed_transactions(transactions),
-        countries=conform(countries, schemas.COUNTRY_ABBREVIATION),
-        raw_transactions=transactions.select(*schemas.TRANSACTION_COLUMNS),
-    )
+    return Ledger(accounts, transactions, countries)
+
+
+# How the ledger tables are stored: the schemas Parquet files are read with.
+STORED_SCHEMAS = {
+    "accounts": schemas.ACCOUNTS,
+    "account_txns": schemas.RAW_TRANSACTIONS,
+    "txn_redelivery": schemas.RAW_TRANSACTIONS,
+    "country_abbreviation": schemas.COUNTRY_ABBREVIATION,
+}
 
 
 def load_ledger(
@@ -124,6 +156,7 @@ def load_ledger(
     partitions: int | None = None,
     cache: bool = False,
     broadcast_accounts_max_rows: int | None = None,
+    declared: bool = True,
 ) -> Ledger:
     """Load accounts, transactions and the country lookup from ``root``.
 
@@ -135,11 +168,22 @@ def load_ledger(
     transactions (memory, spilling to executor disk) so each is read once;
     ``broadcast_accounts_max_rows`` broadcasts the accounts table to joins
     when it holds at most that many rows.
+
+    ``declared`` reads the files under the stored schemas (``STORED_SCHEMAS``):
+    no footer is read to plan the job, and a file whose types differ fails
+    the scan instead of being silently reinterpreted. Set it to False for
+    tables stored with other types (an INT id, a DATE booking date); they
+    are then read as they are and cast to the declared types.
     """
+
+    def stored(name: str, parts: int | None) -> DataFrame:
+        schema = STORED_SCHEMAS.get(name) if declared else None
+        return read_table(spark, root, name, partitions=parts, schema=schema)
+
     ledger = ledger_from_frames(
-        read_table(spark, root, "accounts", partitions=partitions),
-        read_table(spark, root, transactions_table, partitions=partitions),
-        read_table(spark, root, "country_abbreviation"),
+        stored("accounts", partitions),
+        stored(transactions_table, partitions),
+        stored("country_abbreviation", None),
     )
     if cache:
         ledger.accounts = ledger.accounts.persist(StorageLevel.MEMORY_AND_DISK)
