@@ -141,6 +141,15 @@ def test_half_cent_means_and_year_edges(spark):
     assert dynamic.columns == ["id", "2020", "2021", "2022"]
 
 
+def test_years_from_stored_dates_equal_years_from_typed_dates(spark, odd):
+    # Made-up dates: a year seen only in an impossible or badly written date is not a year of the data.
+    tx = [(1, "Personal", 1.0, "VD", text) for text in ("2019-02-30", "2018/01/01", " 2017-05-05", "2016-1-1", "n/a", "", None, "2015-12-31")]
+    ledger = make_ledger(spark, [(1, 40, "VD", "A", "a")], tx)
+    assert reports.booking_years_of_feed(ledger.raw_transactions) == reports.booking_years(ledger.transactions) == [2015, 2017]
+    stored = load_ledger(spark, odd)
+    assert reports.booking_years_of_feed(stored.raw_transactions) == reports.booking_years(stored.transactions)
+
+
 @pytest.mark.parametrize("name", ["account_type_counts", "account_balances", "top_first_names", "richest_per_country"])
 def test_forms_agree_on_odd_tables(spark, odd, name):
     ledger = load_ledger(spark, odd)
