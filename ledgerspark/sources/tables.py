@@ -172,7 +172,7 @@ def load_ledger(
     ``declared`` reads the files under the stored schemas (``STORED_SCHEMAS``):
     no footer is read to plan the job, and a file whose types differ fails
     the scan instead of being silently reinterpreted. Set it to False for
-    tables stored with other types (an INT id, a DATE booking date); they
+    tables stored with other types (DECIMAL money, a DATE booking date); they
     are then read as they are and cast to the declared types.
     """
 

@@ -207,3 +207,32 @@ def test_load_options_give_same_reports(spark, sf0001):
         same_rows(build_report(tuned, report), spark_rows(build_report(plain, report)))
     tuned.transactions.unpersist()
     tuned.accounts.unpersist()
+
+
+def test_tables_stored_with_other_types(spark, sf0001):
+    """A ledger stored with a BIGINT age, a DATE booking date and DECIMAL money.
+
+    Read under the declared stored schemas the scan fails; read as stored
+    (``declared=False``) it gives the same reports as the declared tables.
+    """
+    folder = fresh()
+    plain = load_ledger(spark, sf0001, register_views=False)
+    recast = {
+        "accounts": plain.accounts.withColumn("age", F.col("age").cast("bigint")),
+        "account_txns": plain.raw_transactions.select(
+            "id",
+            "account_type",
+            F.col("amount").cast("decimal(12,2)").alias("amount"),
+            "country",
+            F.try_to_date(F.trim("transaction_date"), "yyyy-MM-dd").alias("transaction_date"),
+        ),
+        "country_abbreviation": plain.countries,
+    }
+    for name, df in recast.items():
+        df.write.parquet(f"{folder}/{name}.parquet")
+    with pytest.raises(Exception):
+        load_ledger(spark, folder, register_views=False).transactions.collect()
+    as_stored = load_ledger(spark, folder, register_views=False, declared=False)
+    for name in ("account_balances", "earnings_pivot_dynamic", "richest_per_country"):
+        report = report_by_name(name)
+        same_rows(build_report(as_stored, report, "df"), spark_rows(build_report(plain, report, "df")))
