@@ -330,3 +330,7 @@ def age_band_summary(spark: SparkSession, source: str) -> DataFrame:
 
 def redelivery_amount_changes(spark: SparkSession, source: str) -> DataFrame:
     return reconciliation.redelivery_amount_changes(*_feed_and_extract(spark, source))
+
+
+def first_name_variants(spark: SparkSession, source: str) -> DataFrame:
+    return quality.first_name_variants(_ledger(spark, source).accounts)

@@ -11,11 +11,12 @@ pre-aggregated keys, so a hot key is collapsed map-side before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.dates import booking_date
 from ledgerspark.functions.money import money_total
+from ledgerspark.functions.text import name_key
 from ledgerspark.operators.keys import without_key
 from ledgerspark.sources.schemas import TRANSACTION_COLUMNS
 
@@ -127,3 +128,29 @@ def dormant_accounts(accounts: DataFrame, tx: DataFrame) -> DataFrame:
     hot id in every map task), then anti-joined.
     """
     return accounts.join(_distinct_ids(tx), "id", "left_anti").select("id", "age", "country", "first_name", "last_name")
+
+
+def first_name_variants(accounts: DataFrame) -> DataFrame:
+    """First names written in more than one way: case, surrounding spaces or Unicode form.
+
+    One row per spelling of a name that has at least two spellings:
+    ``name_key`` (the name in NFC form, trimmed, lower-cased),
+    ``first_name`` (the spelling, exactly as stored), ``accounts`` (holders
+    with that spelling) and ``spellings`` (how many spellings the name has).
+    Reports that compare names exactly count each spelling separately.
+
+    Holders are counted per exact spelling first (partial aggregation), so
+    the key is computed once per distinct name, not once per account.
+    """
+    per_spelling = (
+        accounts.where(F.col("first_name").isNotNull())
+        .groupBy("first_name")
+        .agg(F.count(F.lit(1)).alias("accounts"))
+        .withColumn("name_key", name_key("first_name"))
+    )
+    spellings = F.count(F.lit(1)).over(Window.partitionBy("name_key"))
+    return (
+        per_spelling.withColumn("spellings", spellings)
+        .where(F.col("spellings") >= 2)
+        .select("name_key", "first_name", "accounts", "spellings")
+    )
