@@ -1,5 +1,6 @@
 -- Surplus feed rows of the 2021 slice paired with surplus redelivered rows of the same
--- id, type, country and date, in amount order, where both sides have as many surplus rows.
+-- id, type, country and date, in amount order, where both sides have as many surplus rows;
+-- each copy is paired, then equal pairs are counted.
 WITH a AS (SELECT id, account_type, amount, country, transaction_date, count(*) AS n
            FROM account_txns WHERE transaction_date LIKE '2021%' GROUP BY ALL),
      e AS (SELECT id, account_type, amount, country, transaction_date, count(*) AS n
@@ -31,8 +32,10 @@ x AS (
 SELECT f.id, f.account_type, f.country, f.transaction_date,
        CAST(CAST(f.amount AS DECIMAL(18,2)) AS DOUBLE) AS feed_amount,
        CAST(CAST(x.amount AS DECIMAL(18,2)) AS DOUBLE) AS redelivered_amount,
-       CAST(CAST(x.amount AS DECIMAL(18,2)) - CAST(f.amount AS DECIMAL(18,2)) AS DOUBLE) AS amount_change
+       CAST(CAST(x.amount AS DECIMAL(18,2)) - CAST(f.amount AS DECIMAL(18,2)) AS DOUBLE) AS amount_change,
+       count(*) AS copies
 FROM f JOIN x
   ON f.id IS NOT DISTINCT FROM x.id AND f.account_type IS NOT DISTINCT FROM x.account_type
  AND f.country IS NOT DISTINCT FROM x.country AND f.transaction_date IS NOT DISTINCT FROM x.transaction_date
  AND f.rk = x.rk AND f.k = x.k
+GROUP BY ALL
