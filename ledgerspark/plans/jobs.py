@@ -334,3 +334,8 @@ def redelivery_amount_changes(spark: SparkSession, source: str) -> DataFrame:
 
 def first_name_variants(spark: SparkSession, source: str) -> DataFrame:
     return quality.first_name_variants(_ledger(spark, source).accounts)
+
+
+def country_code_repairs(spark: SparkSession, source: str) -> DataFrame:
+    ledger = _ledger(spark, source)
+    return quality.country_code_repairs(ledger.accounts, ledger.country_lookup)

@@ -154,3 +154,22 @@ def first_name_variants(accounts: DataFrame) -> DataFrame:
         .where(F.col("spellings") >= 2)
         .select("name_key", "first_name", "accounts", "spellings")
     )
+
+
+def country_code_repairs(accounts: DataFrame, countries: DataFrame) -> DataFrame:
+    """For every account whose country matches no abbreviation exactly, the code it most likely means.
+
+    One row per such account (the rows of ``unknown_country_accounts``):
+    ``id``, ``country`` as stored, ``repaired_country`` (the abbreviation
+    equal to the stored value once surrounding spaces are removed and letters
+    upper-cased; NULL when none is) and that code's ``country_full_name``.
+    A repairable account is one that reports joining the lookup leave out
+    only because of how its code is written.
+
+    ``countries`` is the (small, broadcast) lookup; both joins are against it.
+    """
+    unknown = unknown_country_accounts(accounts, countries)
+    lookup = countries.select(F.col("abbreviation").alias("repaired_country"), "country_full_name")
+    return unknown.join(lookup, F.upper(F.trim(F.col("country"))) == F.col("repaired_country"), "left").select(
+        "id", "country", "repaired_country", "country_full_name"
+    )

@@ -33,3 +33,21 @@ def test_first_name_variants_brute_force(spark):
     expected = variants_brute_force(names)
     assert {r[0] for r in expected} == {"zoé", "anna", "émile"}
     same_rows(result, expected)
+
+
+def test_country_code_repairs_brute_force(spark):
+    # Made-up holder countries: exact, lower-case, padded, unknown, NULL and a code padded inside.
+    lookup = [("VD", "Valdoria"), ("KE", "Kestrel Isles")]
+    stored = ["VD", "vd", " KE ", "Ke", "ZZ", None, "V D", ""]
+    accounts = spark.createDataFrame([(i, 30, c, "F", "L") for i, c in enumerate(stored)], ACCOUNTS)
+    countries = spark.createDataFrame(lookup, "abbreviation string, country_full_name string")
+    names = dict(lookup)
+    expected = []
+    for i, c in enumerate(stored):
+        if c in names:
+            continue
+        fixed = c.strip(" ").upper() if c is not None else None
+        expected.append((i, c, fixed if fixed in names else None, names.get(fixed)))
+    result = quality.country_code_repairs(accounts, countries)
+    assert [r for r in expected if r[2] is not None] == [(1, "vd", "VD", "Valdoria"), (2, " KE ", "KE", "Kestrel Isles"), (3, "Ke", "KE", "Kestrel Isles")]
+    same_rows(result, expected)
