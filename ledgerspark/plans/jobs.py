@@ -34,72 +34,88 @@ def load_typed_transactions(spark: SparkSession, source: str) -> DataFrame:
 
 
 def account_type_counts(spark: SparkSession, source: str) -> DataFrame:
+    """Distinct accounts with at least one transaction of each account type."""
     return reports.account_type_counts(_ledger(spark, source).transactions)
 
 
 def account_balances(spark: SparkSession, source: str) -> DataFrame:
+    """Each account's balance (sum of its amounts) and latest booking date."""
     return reports.account_balances(_ledger(spark, source).transactions)
 
 
 def accounts_in_age_range(spark: SparkSession, source: str) -> DataFrame:
+    """Holders aged 18 to 30, both ends included."""
     return reports.accounts_in_age_range(_ledger(spark, source).accounts)
 
 
 def transaction_counts_excluding_type(spark: SparkSession, source: str) -> DataFrame:
+    """Each holder's number of transactions other than Professional ones, with names."""
     ledger = _ledger(spark, source)
     return reports.transaction_counts_excluding_type(ledger.transactions, ledger.accounts)
 
 
 def top_first_names(spark: SparkSession, source: str) -> DataFrame:
+    """The five most frequent first names among holders, ties by name."""
     return reports.top_first_names(_ledger(spark, source).accounts)
 
 
 def expenses_and_earnings(spark: SparkSession, source: str) -> DataFrame:
+    """Each holder's lifetime expenses (as a positive number) and earnings, with names."""
     ledger = _ledger(spark, source)
     return reports.expenses_and_earnings(ledger.transactions, ledger.accounts)
 
 
 def earnings_pivot_dynamic(spark: SparkSession, source: str) -> DataFrame:
+    """Earnings per account, one column per booking year found in the data, zeros in gaps."""
     ledger = _ledger(spark, source)
     return reports.earnings_pivot_dynamic(ledger.transactions, reports.booking_years_of_feed(ledger.raw_transactions))
 
 
 def earnings_pivot_fixed(spark: SparkSession, source: str) -> DataFrame:
+    """Non-negative totals per account for the years 2011 to 2021, zeros in gaps."""
     return reports.earnings_pivot_fixed(_ledger(spark, source).transactions)
 
 
 def distinct_full_names(spark: SparkSession, source: str) -> DataFrame:
+    """Distinct 'first last' names of holders aged 18 to 30."""
     return reports.distinct_full_names(_ledger(spark, source).accounts)
 
 
 def avg_amount_in_year(spark: SparkSession, source: str) -> DataFrame:
+    """Each account's mean signed amount in 2021, rounded to cents."""
     return reports.avg_amount_in_year(_ledger(spark, source).transactions)
 
 
 def top_earners(spark: SparkSession, source: str) -> DataFrame:
+    """The ten accounts with the largest sum of positive amounts."""
     return reports.top_earners(_ledger(spark, source).transactions)
 
 
 def distinct_clients_sorted(spark: SparkSession, source: str) -> DataFrame:
+    """Distinct holder name pairs, first name descending."""
     return reports.distinct_clients_sorted(_ledger(spark, source).accounts)
 
 
 def richest_per_country(spark: SparkSession, source: str) -> DataFrame:
+    """The holder with the largest balance in each holder country, with the country's name."""
     ledger = _ledger(spark, source)
     return reports.richest_per_country(ledger.transactions, ledger.accounts, ledger.country_lookup)
 
 
 def invalid_account_transactions(spark: SparkSession, source: str) -> DataFrame:
+    """Every Professional transaction of a holder younger than 26 (a rule violation)."""
     ledger = _ledger(spark, source)
     return reports.invalid_account_transactions(ledger.transactions, ledger.accounts)
 
 
 def account_overview(spark: SparkSession, source: str) -> DataFrame:
+    """Balance per account and account type, with holder details and country name."""
     ledger = _ledger(spark, source)
     return reports.account_overview(ledger.transactions, ledger.accounts, ledger.country_lookup)
 
 
 def transaction_type_counts(spark: SparkSession, source: str) -> DataFrame:
+    """Number of transactions of each account type (every row counts)."""
     return reports.transaction_type_counts(_ledger(spark, source).transactions)
 
 
@@ -107,29 +123,35 @@ def transaction_type_counts(spark: SparkSession, source: str) -> DataFrame:
 
 
 def transaction_quality_report(spark: SparkSession, source: str) -> DataFrame:
+    """How many feed rows break each documented expectation, one row per issue."""
     ledger = _ledger(spark, source)
     return quality.transaction_quality_report(ledger.raw_transactions, ledger.accounts)
 
 
 def orphan_transactions(spark: SparkSession, source: str) -> DataFrame:
+    """Feed ids with no account, with their rows and money."""
     ledger = _ledger(spark, source)
     return quality.orphan_transactions(ledger.transactions, ledger.accounts)
 
 
 def unknown_country_accounts(spark: SparkSession, source: str) -> DataFrame:
+    """Accounts whose country matches no abbreviation exactly."""
     ledger = _ledger(spark, source)
     return quality.unknown_country_accounts(ledger.accounts, ledger.country_lookup)
 
 
 def duplicate_transaction_rows(spark: SparkSession, source: str) -> DataFrame:
+    """Feed rows delivered more than once, with their number of copies."""
     return quality.duplicate_transaction_rows(_ledger(spark, source).raw_transactions)
 
 
 def account_key_check(spark: SparkSession, source: str) -> DataFrame:
+    """Account ids held by more than one row (empty when the key holds)."""
     return quality.account_key_check(_ledger(spark, source).accounts)
 
 
 def dormant_accounts(spark: SparkSession, source: str) -> DataFrame:
+    """Accounts with no transaction in the feed."""
     ledger = _ledger(spark, source)
     return quality.dormant_accounts(ledger.accounts, ledger.transactions)
 
@@ -138,70 +160,85 @@ def dormant_accounts(spark: SparkSession, source: str) -> DataFrame:
 
 
 def yearly_expenses_and_earnings(spark: SparkSession, source: str) -> DataFrame:
+    """Each holder's expenses and earnings per booking year."""
     ledger = _ledger(spark, source)
     return insights.yearly_expenses_and_earnings(ledger.transactions, ledger.accounts)
 
 
 def expenses_pivot_fixed(spark: SparkSession, source: str) -> DataFrame:
+    """Expenses per account for the years 2011 to 2021, zeros in gaps."""
     return insights.expenses_pivot_fixed(_ledger(spark, source).transactions)
 
 
 def balance_per_country(spark: SparkSession, source: str) -> DataFrame:
+    """Total balance and number of holders per holder country."""
     ledger = _ledger(spark, source)
     return insights.balance_per_country(ledger.transactions, ledger.accounts, ledger.country_lookup)
 
 
 def account_type_mix_per_country(spark: SparkSession, source: str) -> DataFrame:
+    """Distinct accounts holding each account type, per holder country."""
     ledger = _ledger(spark, source)
     return insights.account_type_mix_per_country(ledger.transactions, ledger.accounts)
 
 
 def top_balances_per_country(spark: SparkSession, source: str) -> DataFrame:
+    """The three holders with the largest balances in each holder country, ranked."""
     ledger = _ledger(spark, source)
     return insights.top_balances_per_country(ledger.transactions, ledger.accounts, ledger.country_lookup)
 
 
 def top_first_names_per_country(spark: SparkSession, source: str) -> DataFrame:
+    """The three most frequent first names in each holder country."""
     ledger = _ledger(spark, source)
     return insights.top_first_names_per_country(ledger.accounts, ledger.country_lookup)
 
 
 def avg_amount_per_year(spark: SparkSession, source: str) -> DataFrame:
+    """Each account's mean signed amount for every booking year it is active in."""
     return insights.avg_amount_per_year(_ledger(spark, source).transactions)
 
 
 def latest_transaction_per_account(spark: SparkSession, source: str) -> DataFrame:
+    """Each holder's most recent transaction in full, with names."""
     ledger = _ledger(spark, source)
     return insights.latest_transaction_per_account(ledger.transactions, ledger.accounts)
 
 
 def transactions_by_year_and_type(spark: SparkSession, source: str) -> DataFrame:
+    """Transactions, money and distinct accounts per booking year and account type."""
     return insights.transactions_by_year_and_type(_ledger(spark, source).transactions)
 
 
 def top_spenders(spark: SparkSession, source: str) -> DataFrame:
+    """The ten accounts with the largest total expenses."""
     return insights.top_spenders(_ledger(spark, source).transactions)
 
 
 def cross_border_transactions(spark: SparkSession, source: str) -> DataFrame:
+    """Per holder, transactions booked outside the holder's own country."""
     ledger = _ledger(spark, source)
     return insights.cross_border_transactions(ledger.transactions, ledger.accounts)
 
 
 def account_balances_as_of(spark: SparkSession, source: str) -> DataFrame:
+    """Balances and latest dates counting only rows booked up to the end of 2020."""
     return insights.account_balances_as_of(_ledger(spark, source).transactions)
 
 
 def balance_by_type_pivot(spark: SparkSession, source: str) -> DataFrame:
+    """Each holder's balance per account type, side by side."""
     ledger = _ledger(spark, source)
     return insights.balance_by_type_pivot(ledger.transactions, ledger.accounts)
 
 
 def most_active_accounts(spark: SparkSession, source: str) -> DataFrame:
+    """The ten accounts with the most transactions and their share of all rows."""
     return insights.most_active_accounts(_ledger(spark, source).transactions)
 
 
 def invalid_accounts_summary(spark: SparkSession, source: str) -> DataFrame:
+    """Per holder under 26, the number and total of their Professional transactions."""
     ledger = _ledger(spark, source)
     return insights.invalid_accounts_summary(ledger.transactions, ledger.accounts)
 
@@ -222,14 +259,17 @@ def csv_import_transactions(spark: SparkSession, source: str) -> DataFrame:
 
 
 def csv_quarantine(spark: SparkSession, source: str) -> DataFrame:
+    """Landed lines the import rejects, with the first reason each fails."""
     return landed.rejected_lines(landed.parse_landed_lines(_landed_lines(spark, source)))
 
 
 def relanded_files(spark: SparkSession, source: str) -> DataFrame:
+    """Landed files that repeat an earlier-landed file line for line."""
     return landing.relanded_files(_landed_lines(spark, source))
 
 
 def late_landed_transactions(spark: SparkSession, source: str) -> DataFrame:
+    """Imported transactions that landed more than seven days after their booking date."""
     accepted = landed.accepted_transactions(landed.parse_landed_lines(_landed_lines(spark, source)))
     return landing.late_landed_transactions(accepted)
 
@@ -238,16 +278,20 @@ def late_landed_transactions(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _feed_and_extract(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame]:
-    feed = conform(read_table(spark, source, "account_txns", schema=STORED_SCHEMAS["account_txns"]), schemas.RAW_TRANSACTIONS)
-    extract = conform(read_table(spark, source, "txn_redelivery", schema=STORED_SCHEMAS["txn_redelivery"]), schemas.RAW_TRANSACTIONS)
+    def stored(name: str) -> DataFrame:
+        return conform(read_table(spark, source, name, schema=STORED_SCHEMAS[name]), schemas.RAW_TRANSACTIONS)
+
+    feed, extract = stored("account_txns"), stored("txn_redelivery")
     return feed, extract
 
 
 def extract_reconciliation(spark: SparkSession, source: str) -> DataFrame:
+    """Rows whose copies differ between the feed's 2021 slice and the redelivered extract."""
     return reconciliation.extract_reconciliation(*_feed_and_extract(spark, source))
 
 
 def balance_reconciliation(spark: SparkSession, source: str) -> DataFrame:
+    """2021 balances that differ between the feed and the redelivered extract."""
     return reconciliation.balance_reconciliation(*_feed_and_extract(spark, source))
 
 
@@ -288,14 +332,17 @@ def sql_folder_export(spark: SparkSession, source: str) -> DataFrame:
 
 
 def export_tables_parquet(spark: SparkSession, source: str) -> DataFrame:
+    """Convert the ledger's stored tables to Parquet folders under a fresh run folder."""
     return export.export_tables_parquet(spark, source, run_dir(spark, "tables"))
 
 
 def csv_roundtrip(spark: SparkSession, source: str) -> DataFrame:
+    """Write accounts as ';' CSV and read them back under the declared schema."""
     return export.csv_roundtrip(_ledger(spark, source).accounts, run_dir(spark, "accounts-csv"))
 
 
 def sorted_clients_file_export(spark: SparkSession, source: str) -> DataFrame:
+    """Write the distinct holder names, first name descending, as one ordered CSV file."""
     return export.sorted_clients_file_export(_ledger(spark, source).accounts, run_dir(spark, "clients-csv"))
 
 
@@ -303,39 +350,48 @@ def sorted_clients_file_export(spark: SparkSession, source: str) -> DataFrame:
 
 
 def account_type_counts_approx(spark: SparkSession, source: str) -> DataFrame:
+    """Distinct accounts per account type, estimated with HyperLogLog++."""
     return estimates.account_type_counts_approx(_ledger(spark, source).transactions)
 
 
 def distinct_accounts_per_year_approx(spark: SparkSession, source: str) -> DataFrame:
+    """Distinct active accounts per booking year, estimated with HyperLogLog++."""
     return estimates.distinct_accounts_per_year_approx(_ledger(spark, source).transactions)
 
 
 def balance_percentiles_per_country(spark: SparkSession, source: str) -> DataFrame:
+    """Median and 90th percentile of holder balances per country, from a quantile sketch."""
     ledger = _ledger(spark, source)
     return estimates.balance_percentiles_per_country(ledger.transactions, ledger.accounts, ledger.country_lookup)
 
 
 def monthly_balance_snapshots(spark: SparkSession, source: str) -> DataFrame:
+    """Each account's month total and running balance for every month of its active span."""
     return insights.monthly_balance_snapshots(_ledger(spark, source).transactions)
 
 
 def account_activity_gaps(spark: SparkSession, source: str) -> DataFrame:
+    """Per account, its active days and the longest quiet stretch between two of them."""
     return insights.account_activity_gaps(_ledger(spark, source).transactions)
 
 
 def age_band_summary(spark: SparkSession, source: str) -> DataFrame:
+    """Holders, transactions and money per holder age band."""
     ledger = _ledger(spark, source)
     return insights.age_band_summary(ledger.transactions, ledger.accounts)
 
 
 def redelivery_amount_changes(spark: SparkSession, source: str) -> DataFrame:
+    """Feed amounts the redelivered extract amends, paired with the new amounts."""
     return reconciliation.redelivery_amount_changes(*_feed_and_extract(spark, source))
 
 
 def first_name_variants(spark: SparkSession, source: str) -> DataFrame:
+    """First names written in more than one way (case, spaces, Unicode form)."""
     return quality.first_name_variants(_ledger(spark, source).accounts)
 
 
 def country_code_repairs(spark: SparkSession, source: str) -> DataFrame:
+    """Accounts with an unknown country code and the abbreviation it means once trimmed and upper-cased."""
     ledger = _ledger(spark, source)
     return quality.country_code_repairs(ledger.accounts, ledger.country_lookup)
