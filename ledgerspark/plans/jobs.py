@@ -156,6 +156,17 @@ def dormant_accounts(spark: SparkSession, source: str) -> DataFrame:
     return quality.dormant_accounts(ledger.accounts, ledger.transactions)
 
 
+def first_name_variants(spark: SparkSession, source: str) -> DataFrame:
+    """First names written in more than one way (case, spaces, Unicode form)."""
+    return quality.first_name_variants(_ledger(spark, source).accounts)
+
+
+def country_code_repairs(spark: SparkSession, source: str) -> DataFrame:
+    """Accounts with an unknown country code and the abbreviation it means once trimmed and upper-cased."""
+    ledger = _ledger(spark, source)
+    return quality.country_code_repairs(ledger.accounts, ledger.country_lookup)
+
+
 # --- Further reports -----------------------------------------------------------
 
 
@@ -313,6 +324,11 @@ def written_report_check(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def redelivery_amount_changes(spark: SparkSession, source: str) -> DataFrame:
+    """Feed amounts the redelivered extract amends, paired with the new amounts."""
+    return reconciliation.redelivery_amount_changes(*_feed_and_extract(spark, source))
+
+
 # --- Exports -------------------------------------------------------------------
 
 
@@ -365,6 +381,9 @@ def balance_percentiles_per_country(spark: SparkSession, source: str) -> DataFra
     return estimates.balance_percentiles_per_country(ledger.transactions, ledger.accounts, ledger.country_lookup)
 
 
+# --- Balance history, activity and age bands ----------------------------------
+
+
 def monthly_balance_snapshots(spark: SparkSession, source: str) -> DataFrame:
     """Each account's month total and running balance for every month of its active span."""
     return insights.monthly_balance_snapshots(_ledger(spark, source).transactions)
@@ -379,19 +398,3 @@ def age_band_summary(spark: SparkSession, source: str) -> DataFrame:
     """Holders, transactions and money per holder age band."""
     ledger = _ledger(spark, source)
     return insights.age_band_summary(ledger.transactions, ledger.accounts)
-
-
-def redelivery_amount_changes(spark: SparkSession, source: str) -> DataFrame:
-    """Feed amounts the redelivered extract amends, paired with the new amounts."""
-    return reconciliation.redelivery_amount_changes(*_feed_and_extract(spark, source))
-
-
-def first_name_variants(spark: SparkSession, source: str) -> DataFrame:
-    """First names written in more than one way (case, spaces, Unicode form)."""
-    return quality.first_name_variants(_ledger(spark, source).accounts)
-
-
-def country_code_repairs(spark: SparkSession, source: str) -> DataFrame:
-    """Accounts with an unknown country code and the abbreviation it means once trimmed and upper-cased."""
-    ledger = _ledger(spark, source)
-    return quality.country_code_repairs(ledger.accounts, ledger.country_lookup)
