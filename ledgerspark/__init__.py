@@ -6,7 +6,7 @@ lookup (``country_abbreviation``). It provides:
 
 * ``sources``: declared schemas, typed loading, CSV and Parquet import/export,
   and parsing of landed ``;``-separated transaction files;
-* ``functions``: column expressions for dates and money;
+* ``functions``: column expressions for dates, money and holder-name keys;
 * ``operators``: reusable table operators (multiset difference, top-k);
 * ``plans``: the ledger reports (DataFrame and SQL forms), data-quality
   checks, reconciliation, estimates, exports and runnable jobs;
