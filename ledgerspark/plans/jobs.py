@@ -161,6 +161,11 @@ def first_name_variants(spark: SparkSession, source: str) -> DataFrame:
     return quality.first_name_variants(_ledger(spark, source).accounts)
 
 
+def last_name_variants(spark: SparkSession, source: str) -> DataFrame:
+    """Last names written in more than one way (case, spaces, Unicode form)."""
+    return quality.last_name_variants(_ledger(spark, source).accounts)
+
+
 def country_code_repairs(spark: SparkSession, source: str) -> DataFrame:
     """Accounts with an unknown country code and the abbreviation it means once trimmed and upper-cased."""
     ledger = _ledger(spark, source)

@@ -130,32 +130,43 @@ def dormant_accounts(accounts: DataFrame, tx: DataFrame) -> DataFrame:
     return accounts.join(_distinct_ids(tx), "id", "left_anti").select("id", "age", "country", "first_name", "last_name")
 
 
-def first_name_variants(accounts: DataFrame) -> DataFrame:
-    """First names written in more than one way: case, surrounding spaces or Unicode form.
+def name_variants(accounts: DataFrame, column: str = "first_name") -> DataFrame:
+    """Holder names written in more than one way: case, surrounding spaces or Unicode form.
 
     One row per spelling of a name that has at least two spellings:
-    ``name_key`` (the name in NFC form, trimmed, lower-cased),
-    ``first_name`` (the spelling, exactly as stored), ``accounts`` (holders
-    with that spelling) and ``spellings`` (how many spellings the name has).
-    Reports that compare names exactly count each spelling separately.
+    ``name_key`` (the name in NFC form, trimmed, lower-cased), the spelling
+    exactly as stored (in a column named like ``column``), ``accounts``
+    (holders with that spelling) and ``spellings`` (how many spellings the
+    name has). Reports that compare names exactly count each spelling
+    separately.
 
     Holders are counted per exact spelling first (partial aggregation), so
     the key is computed once per distinct name, not once per account.
     """
     per_spelling = (
-        accounts.where(F.col("first_name").isNotNull())
-        .groupBy("first_name")
+        accounts.where(F.col(column).isNotNull())
+        .groupBy(column)
         .agg(F.count(F.lit(1)).alias("accounts"))
-        .withColumn("name_key", name_key("first_name"))
+        .withColumn("name_key", name_key(column))
     )
     spellings = F.count(F.lit(1)).over(Window.partitionBy("name_key"))
     return (
         per_spelling.withColumn("spellings", spellings)
         .where(F.col("spellings") >= 2)
-        .select("name_key", "first_name", "accounts", "spellings")
+        .select("name_key", column, "accounts", "spellings")
     )
 
 
+def first_name_variants(accounts: DataFrame) -> DataFrame:
+    """First names written in more than one way (see ``name_variants``)."""
+    return name_variants(accounts, "first_name")
+
+
+def last_name_variants(accounts: DataFrame) -> DataFrame:
+    """Last names written in more than one way (see ``name_variants``)."""
+    return name_variants(accounts, "last_name")
+
+
 def country_code_repairs(accounts: DataFrame, countries: DataFrame) -> DataFrame:
     """For every account whose country matches no abbreviation exactly, the code it most likely means.
 

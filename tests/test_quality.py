@@ -33,6 +33,8 @@ def test_first_name_variants_brute_force(spark):
     expected = variants_brute_force(names)
     assert {r[0] for r in expected} == {"zoé", "anna", "émile"}
     same_rows(result, expected)
+    as_last_names = spark.createDataFrame([(i, 30, "VD", "F", n) for i, n in enumerate(names)], ACCOUNTS)
+    same_rows(quality.last_name_variants(as_last_names), expected)
 
 
 def test_country_code_repairs_brute_force(spark):
