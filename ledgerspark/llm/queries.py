@@ -6,10 +6,12 @@ to the whole table and returns its result as a table of ids and digests.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import mixing, quality_rules, sharding
+from . import byte_bpe, mixing, personal_data, quality_classifier, quality_rules, sharding
 
 
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,3 +35,42 @@ def rule_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Measures and verdict of the quality rules for every document."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     return quality_rules.apply_rules(docs).drop("text")
+
+
+def classify_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, learned from two thirds of the labelled ones."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = quality_classifier.train(docs, labels, ~held_out)
+    scored = docs.select("doc_id", held_out.alias("held_out"), quality_classifier.score_column(model, F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Spans of personal data in every document, those of the patterns counted by kind."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    marked = personal_data.mark_personal_data(docs, F.col("doc_id")).select("doc_id", "spans")
+    base = F.filter("spans", lambda s: s["kind"] < 4)
+    counts = {f"n_{kind}": F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long") for k, kind in enumerate(personal_data.KINDS[:4])}
+    return marked.select(
+        "doc_id",
+        *[c.alias(name) for name, c in counts.items()],
+        F.sha2(personal_data.describe(base), 256).alias("base_sha256"),
+        personal_data.describe(F.col("spans")).alias("spans"),
+    )
+
+
+def encode_documents(spark: SparkSession, folder: str, ranks: str | None = None) -> DataFrame:
+    """Token ids of every document and the text they decode to, as digests.
+
+    ``ranks`` is a rank file; by default the multilingual one in the folder
+    that the environment variable TOKENIZER_DIR names.
+    """
+    ranks = ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    encoded = docs.select("doc_id", byte_bpe.encoder(spark, ranks)("text").alias("ids"))
+    decoded = encoded.withColumn("decoded", byte_bpe.decoder(spark, ranks)("ids"))
+    return decoded.select(
+        "doc_id", byte_bpe.token_count(F.col("ids")).alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    )
