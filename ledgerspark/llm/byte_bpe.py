@@ -12,6 +12,7 @@ The rank file lists each token in base64 with its rank; a token's rank is its id
 from __future__ import annotations
 
 import base64
+import hashlib
 from collections.abc import Iterator, Sequence
 
 import duckdb
@@ -19,14 +20,15 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import regex
+from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
+from pyspark.sql.types import BinaryType, StructType
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 WORD_ROWS = 400_000
-TOKEN_ROWS = 1_000_000
-KNOWN_WORDS = 400_000
+TOKEN_ROWS = 500_000
+KNOWN_WORDS = 600_000
 
 # Contracting every occurrence of a word's best pair at once gives what contracting
 # them one by one would: a merge never makes a pair of a lower rank. Occurrences
@@ -42,8 +44,11 @@ WITH RECURSIVE state(word, pos, after, token, step) AS (
             JOIN state b ON a.after = b.pos AND a.word = b.word
             JOIN merges m ON m.head = a.token AND m.tail = b.token
         ),
-        best AS MATERIALIZED (SELECT word, min(merged) AS merged FROM pairs GROUP BY word),
-        hits AS MATERIALIZED (SELECT p.* FROM pairs p JOIN best b ON p.word = b.word AND p.merged = b.merged),
+        hits AS MATERIALIZED (
+            SELECT p.* FROM pairs p
+            SEMI JOIN (SELECT word, min(merged) AS merged FROM pairs GROUP BY word) best
+            ON p.word = best.word AND p.merged = best.merged
+        ),
         twin_runs AS (
             SELECT *, sum(fresh) OVER (PARTITION BY word ORDER BY pos) AS run
             FROM (
@@ -56,13 +61,17 @@ WITH RECURSIVE state(word, pos, after, token, step) AS (
             UNION ALL
             SELECT pos, next_pos, after, merged FROM twin_runs
             QUALIFY row_number() OVER (PARTITION BY word, run ORDER BY pos) % 2 = 1
+        ),
+        changes AS (
+            SELECT pos, after, merged FROM taken
+            UNION ALL
+            SELECT next_pos, NULL, NULL FROM taken
         )
-        SELECT s.word, s.pos, coalesce(t.after, s.after), coalesce(t.merged, s.token), s.step + 1
+        SELECT s.word, s.pos, coalesce(c.after, s.after), coalesce(c.merged, s.token), s.step + 1
         FROM state s
-        JOIN best ON s.word = best.word
-        LEFT JOIN taken t ON s.pos = t.pos
-        LEFT JOIN taken gone ON s.pos = gone.next_pos
-        WHERE gone.pos IS NULL
+        SEMI JOIN hits ON s.word = hits.word
+        LEFT JOIN changes c ON s.pos = c.pos
+        WHERE c.pos IS NULL OR c.merged IS NOT NULL
     )
 )
 SELECT word, token
@@ -83,7 +92,7 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 class Codec:
-    """Encodes and decodes texts; one per task."""
+    """Encodes and decodes texts. A Python worker keeps one, with the words it has met, for all its tasks."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT):
         self._split = regex.compile(pattern).findall
@@ -91,7 +100,7 @@ class Codec:
         self._vocabulary_words = len(self._known)
         self._byte_ids = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int32)
         merges = [(ranks[t[:k]], ranks[t[k:]], r) for t, r in ranks.items() for k in range(1, len(t)) if t[:k] in ranks and t[k:] in ranks]
-        self._db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
+        self._db = duckdb.connect(config={"threads": 1, "memory_limit": "250MB"})
         heads, tails, merged = np.array(merges, dtype=np.int32).reshape(-1, 3).T
         self._create("merges", head=heads, tail=tails, merged=merged)
         # Each byte becomes one character above U+0100, as a string can't hold any byte.
@@ -162,7 +171,7 @@ class Codec:
         return out
 
 
-def _in_slices(values: pd.Series, characters: int = 4_000_000) -> Iterator[list]:
+def _in_slices(values: pd.Series, characters: int = 3_000_000) -> Iterator[list]:
     """Values of a batch in runs of a bounded total length, so that memory stays bounded."""
     run, size = [], 0
     for value in values:
@@ -175,34 +184,39 @@ def _in_slices(values: pd.Series, characters: int = 4_000_000) -> Iterator[list]
         yield run
 
 
-def encoder(spark: SparkSession, path: str, pattern: str = SPLIT):
-    """A column function from text to token ids (binary, little-endian unsigned 32-bit).
-
-    ``path`` is a rank file that the session's own machine can read; the ranks
-    are sent to the tasks. NULL and empty texts give empty ids.
-    """
-    ranks = spark.sparkContext.broadcast(read_ranks(path))
+_in_this_worker: dict[str, Codec] = {}
 
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        codec = Codec(ranks.value, pattern)
-        for texts in batches:
-            yield pd.Series([ids for run in _in_slices(texts) for ids in codec.encode(run)], dtype=object)
 
-    encode.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.Series]}
-    return F.pandas_udf(encode, BinaryType())
+def _codec(ranks: Broadcast, pattern: str, digest: str) -> Codec:
+    if digest not in _in_this_worker:
+        _in_this_worker.clear()
+        _in_this_worker[digest] = Codec(ranks.value, pattern)
+    return _in_this_worker[digest]
 
 
-def decoder(spark: SparkSession, path: str):
-    """A column function from token ids (as ``encoder`` gives them) to the bytes of the text."""
-    ranks = spark.sparkContext.broadcast(read_ranks(path))
+def transcoder(spark: SparkSession, path: str, pattern: str = SPLIT):
+    """A column function from text to its token ``ids`` and the ``body`` they decode to.
 
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        codec = Codec(ranks.value)
-        for ids in batches:
-            yield pd.Series([body for run in _in_slices(ids, 16_000_000) for body in codec.decode(run)], dtype=object)
+    Both are binary; ids are little-endian unsigned 32-bit integers. ``path``
+    is a rank file that the session's own machine can read; the ranks are sent
+    to the tasks. NULL and empty texts give empty values.
+    """
+    read = read_ranks(path)
+    digest = hashlib.sha256(repr((pattern, sorted(read.items()))).encode()).hexdigest()
+    ranks = spark.sparkContext.broadcast(read)
 
-    decode.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.Series]}
-    return F.pandas_udf(decode, BinaryType())
+    def transcode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        codec = _codec(ranks, pattern, digest)
+        for texts in batches:
+            ids, bodies = [], []
+            for run in _in_slices(texts):
+                encoded = codec.encode(run)
+                ids += encoded
+                bodies += codec.decode(encoded)
+            yield pd.DataFrame({"ids": ids, "body": bodies}, dtype=object)
+
+    transcode.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.DataFrame]}
+    return F.pandas_udf(transcode, StructType().add("ids", BinaryType()).add("body", BinaryType()))
 
 
 def token_count(ids: Column) -> Column:

@@ -69,8 +69,10 @@ def encode_documents(spark: SparkSession, folder: str, ranks: str | None = None)
     """
     ranks = ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    encoded = docs.select("doc_id", byte_bpe.encoder(spark, ranks)("text").alias("ids"))
-    decoded = encoded.withColumn("decoded", byte_bpe.decoder(spark, ranks)("ids"))
-    return decoded.select(
-        "doc_id", byte_bpe.token_count(F.col("ids")).alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    coded = docs.select("doc_id", byte_bpe.transcoder(spark, ranks)("text").alias("coded"))
+    return coded.select(
+        "doc_id",
+        byte_bpe.token_count(F.col("coded.ids")).alias("n_tokens"),
+        F.sha2("coded.ids", 256).alias("ids_sha256"),
+        F.sha2("coded.body", 256).alias("decoded_sha256"),
     )
