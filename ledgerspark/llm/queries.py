@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import byte_bpe, mixing, personal_data, quality_classifier, quality_rules, sharding
+from . import byte_bpe, mixing, ngram_join, personal_data, quality_classifier, quality_rules, sharding
 
 
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,3 +76,8 @@ def encode_documents(spark: SparkSession, folder: str, ranks: str | None = None)
         F.sha2("coded.ids", 256).alias("ids_sha256"),
         F.sha2("coded.body", 256).alias("decoded_sha256"),
     )
+
+
+def group_near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share three quarters or more of their runs of five words."""
+    return ngram_join.near_copies(spark.read.parquet(f"{folder}/documents.parquet"))
