@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .storage import save
+
 
 def _towards_smallest(links: DataFrame, larger_only: bool) -> DataFrame:
     """Link each node's neighbours to the smallest node among them and itself."""
@@ -32,7 +34,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = links.where(F.col("a") != F.col("b")).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     before = None
     while True:
-        links = _towards_smallest(_towards_smallest(links, True), False).checkpoint()
+        links = save(_towards_smallest(_towards_smallest(links, True), False))
         state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
             break

@@ -32,6 +32,7 @@ from pyspark.sql.types import LongType
 
 from .components import connected_components
 from .hashing import shingle_hashes
+from .storage import save
 
 CHUNK_BYTES = 6_000_000
 KEY_BYTES = 6
@@ -98,20 +99,28 @@ def _sets(chunks: DataFrame, answers: DataFrame, words: int, percent: int) -> Da
         hashes, row, shared = hashes[order], row[order], shared[order]
         bounds = np.searchsorted(row, np.arange(rows + 1))
         runs: list[bytes | None] = [None] * rows
-        prefix: list[list[dict] | None] = [None] * rows
+        prefix: list[np.ndarray | None] = [None] * rows
+        places: list[np.ndarray | None] = [None] * rows
         for k in np.flatnonzero(may_link):
             own = hashes[bounds[k] : bounds[k + 1]]
             runs[k] = own.tobytes()
             first = len(own) - -(-percent * len(own) // 100) + 1
             at = np.flatnonzero(shared[bounds[k] : bounds[k] + first])
-            prefix[k] = [{"run": r, "at": p} for r, p in zip(own[at].view(np.int64).tolist(), at.tolist(), strict=True)]
-        listed = pa.list_(pa.struct([("run", pa.int64()), ("at", pa.int32())]))
-        return pa.table({"doc_id": chunk["doc_id"], "size": pa.array(size, pa.int64()), "runs": pa.array(runs, pa.binary()), "prefix": pa.array(prefix, listed)})
+            prefix[k], places[k] = own[at].view(np.int64), at.astype(np.int32)
+        return pa.table(
+            {
+                "doc_id": chunk["doc_id"],
+                "size": pa.array(size, pa.int64()),
+                "runs": pa.array(runs, pa.binary()),
+                "prefix": pa.array(prefix, pa.list_(pa.int64())),
+                "places": pa.array(places, pa.list_(pa.int32())),
+            }
+        )
 
     return (
         chunks.groupBy("chunk")
         .cogroup(answers.groupBy("chunk"))
-        .applyInArrow(settle, "doc_id long, size long, runs binary, prefix array<struct<run:long,at:int>>")
+        .applyInArrow(settle, "doc_id long, size long, runs binary, prefix array<long>, places array<int>")
     )
 
 
@@ -138,14 +147,14 @@ def _similar(overlap: Column, size_a: Column, size_b: Column, percent: int) -> C
 
 def _links(classes: DataFrame, percent: int) -> DataFrame:
     """Links between classes that connect all that any links would connect."""
-    index = classes.select("class_id", "size", F.explode("prefix").alias("p")).select("class_id", "size", "p.run", "p.at")
+    index = classes.select("class_id", "size", F.explode(F.arrays_zip("prefix", "places")).alias("p"))
+    index = index.select("class_id", "size", F.col("p.prefix").alias("run"), F.col("p.places").alias("at"))
     # Lists pick leaders by one of a few random orders, so that a member meets several.
     order = F.xxhash64("class_id", F.pmod("run", F.lit(LEADERS)))
     leaders = index.groupBy("run").agg(F.min(F.struct(order.alias("o"), F.col("class_id"), F.col("size"))).alias("l"), F.count("*").alias("members"))
     led = (
         index.join(leaders.where("members > 1"), "run")
         .select("run", "at", "class_id", "size", F.col("l.class_id").alias("leader"), F.col("l.size").alias("leader_size"), "members")
-        .checkpoint()
     )
     met = (
         led.where(F.col("class_id") != F.col("leader"))
@@ -153,7 +162,7 @@ def _links(classes: DataFrame, percent: int) -> DataFrame:
         .select(F.col("class_id").alias("a"), F.col("leader").alias("b"), F.col("size").alias("size_a"), F.col("leader_size").alias("size_b"))
         .distinct()
     )
-    compared = _compare(met, classes).checkpoint()
+    compared = save(_compare(met, classes))
     found = compared.where(_similar(F.col("overlap"), F.col("size_a"), F.col("size_b"), percent)).select("a", "b")
     merged = connected_components(found)
 
@@ -167,7 +176,7 @@ def _links(classes: DataFrame, percent: int) -> DataFrame:
         .withColumn("band", F.floor(F.col("at") / BAND))
     )
     split = open_lists.groupBy("run").agg(F.min("component").alias("c1"), F.max("component").alias("c2")).where("c1 != c2").select("run")
-    entries = open_lists.join(split, "run").checkpoint()
+    entries = save(open_lists.join(split, "run"))
     blocks = entries.groupBy("run", "band").agg(F.max(F.col("size") - F.col("at")).alias("left"), F.min("size").alias("least"), F.max("size").alias("most"))
     one, two = blocks.alias("x"), blocks.alias("y")
     needed = lambda a, b: percent * (a + b) / (100 + percent)
@@ -184,7 +193,7 @@ def _links(classes: DataFrame, percent: int) -> DataFrame:
     most = F.least("overlap_x", "overlap_y") + F.least(F.col("size_x") - F.col("overlap_x"), F.col("size_y") - F.col("overlap_y"))
     least = F.coalesce(F.col("overlap_x") + F.col("overlap_y") - F.col("leader_size"), F.lit(0))
     need = needed(F.col("size_x"), F.col("size_y"))
-    pairs = (
+    pairs = save(
         x.join(kept_blocks, ["run", "band_x"])
         .join(y, ["run", "band_y"])
         .where(
@@ -199,7 +208,6 @@ def _links(classes: DataFrame, percent: int) -> DataFrame:
             F.max(F.when(F.col("class_id_x") < F.col("class_id_y"), F.col("size_y")).otherwise(F.col("size_x"))).alias("size_b"),
             F.max(least).alias("sure"),
         )
-        .checkpoint()
     )
     linked = _similar(F.col("overlap"), F.col("size_a"), F.col("size_b"), percent)
     settled = _similar(F.col("sure"), F.col("size_a"), F.col("size_b"), percent)
@@ -221,12 +229,11 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 75, chunk_bytes:
     count = math.ceil(total / chunk_bytes) or 1
     chunks = docs.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int"))
     answers = _answers(_questions(chunks, max(1, count // 2), words))
-    sets = _sets(chunks, answers, words, percent).withColumn("class", F.md5("runs")).checkpoint()
-    classes = (
+    sets = save(_sets(chunks, answers, words, percent).withColumn("class", F.md5("runs")))
+    classes = save(
         sets.where("runs IS NOT NULL AND doc_id IS NOT NULL")
         .groupBy("class")
-        .agg(F.min("doc_id").alias("class_id"), F.first("size").alias("size"), F.first("runs").alias("runs"), F.first("prefix").alias("prefix"))
-        .checkpoint()
+        .agg(F.min("doc_id").alias("class_id"), F.first("size").alias("size"), F.first("runs").alias("runs"), F.first("prefix").alias("prefix"), F.first("places").alias("places"))
     )
     groups = connected_components(_links(classes, percent)).withColumnRenamed("node", "class_id")
     named = classes.select("class", "class_id").join(groups, "class_id", "left").select("class", F.coalesce("component", "class_id").alias("component"))

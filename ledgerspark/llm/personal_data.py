@@ -22,6 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 
+from .storage import save
+
 KINDS = ("email", "ip", "card", "phone", "term")
 SPANS = ArrayType(StructType().add("start", IntegerType()).add("kind", IntegerType()).add("end", IntegerType()))
 NEIGHBOURS = ArrayType(
@@ -135,7 +137,7 @@ def mark_personal_data(df: DataFrame, *keys: Column, text: str = "text") -> Data
     the same spans. NULL and empty texts have none.
     """
     row = F.xxhash64(*keys, F.col(text))
-    near = df.select(row.alias("row"), F.explode(neighbour_terms(text)).alias("near")).select("row", "near.*").checkpoint()
+    near = save(df.select(row.alias("row"), F.explode(neighbour_terms(text)).alias("near")).select("row", "near.*"))
     terms = (
         near.join(disclosing_terms(near, df, text), ["value", "term"])
         .groupBy("row")
