@@ -9,8 +9,8 @@
    frequent; two similar sets share a run among their first few (the prefix),
    so lists of classes by prefix run hold every pair that can link.
 3. Set relations save most comparisons. First every list's members are compared
-   with a few leaders of the list only, and linked ones merge. Members of one
-   component need no comparison any more. What is left is compared in blocks
+   with a few leaders of the list only, and linked ones merge; this is done in
+   a few turns. Members of one component need no comparison any more. What is left is compared in blocks
    of a list by position: two blocks whose positions leave too few runs to
    share are skipped whole. For pairs of members, overlaps with the leader that
    both were compared with bound their own overlap from both sides, which
@@ -37,6 +37,7 @@ from .storage import save
 CHUNK_BYTES = 6_000_000
 KEY_BYTES = 6
 LEADERS = 4
+TURNS = 3
 BAND = 8
 
 
@@ -145,38 +146,54 @@ def _similar(overlap: Column, size_a: Column, size_b: Column, percent: int) -> C
     return 100 * overlap >= percent * (size_a + size_b - overlap)
 
 
-def _links(classes: DataFrame, percent: int) -> DataFrame:
-    """Links between classes that connect all that any links would connect."""
-    index = classes.select("class_id", "size", F.explode(F.arrays_zip("prefix", "places")).alias("p"))
-    index = index.select("class_id", "size", F.col("p.prefix").alias("run"), F.col("p.places").alias("at"))
-    # Lists pick leaders by one of a few random orders, so that a member meets several.
-    order = F.xxhash64("class_id", F.pmod("run", F.lit(LEADERS)))
-    leaders = index.groupBy("run").agg(F.min(F.struct(order.alias("o"), F.col("class_id"), F.col("size"))).alias("l"), F.count("*").alias("members"))
-    led = (
-        index.join(leaders.where("members > 1"), "run")
-        .select("run", "at", "class_id", "size", F.col("l.class_id").alias("leader"), F.col("l.size").alias("leader_size"), "members")
-    )
-    met = (
-        led.where(F.col("class_id") != F.col("leader"))
-        .where(_similar(F.least("size", "leader_size"), F.col("size"), F.col("leader_size"), percent))
-        .select(F.col("class_id").alias("a"), F.col("leader").alias("b"), F.col("size").alias("size_a"), F.col("leader_size").alias("size_b"))
-        .distinct()
+def _with_leaders(entries: DataFrame, turn: int) -> DataFrame:
+    """Add each list's leader, its size and its component. Lists use a few random orders, so members meet several."""
+    order = F.xxhash64("class_id", F.pmod("run", F.lit(LEADERS)), F.lit(turn))
+    leaders = entries.groupBy("run").agg(
+        F.min(F.struct(order.alias("o"), F.col("class_id"), F.col("size"), F.col("component"))).alias("l"), F.count("*").alias("members")
     )
-    compared = save(_compare(met, classes))
-    found = compared.where(_similar(F.col("overlap"), F.col("size_a"), F.col("size_b"), percent)).select("a", "b")
-    merged = connected_components(found)
-
-    # Members of lists of three or more that still lie in different components.
-    open_lists = (
-        led.where("members > 2")
-        .join(merged.withColumnRenamed("node", "class_id"), "class_id", "left")
+    leaders = leaders.where("members > 1").select("run", "members", *[F.col(f"l.{c}").alias(f"leader_{c}") for c in ("class_id", "size", "component")])
+    return entries.join(leaders, "run")
+
+
+def _still_split(entries: DataFrame, groups: DataFrame) -> DataFrame:
+    """Entries with their present component, of the lists that hold members of several."""
+    entries = (
+        entries.drop("component")
+        .join(groups.withColumnRenamed("node", "class_id"), "class_id", "left")
         .withColumn("component", F.coalesce("component", "class_id"))
-        .join(compared.select(F.col("a").alias("class_id"), F.col("b").alias("leader"), "overlap"), ["class_id", "leader"], "left")
-        .where(F.col("class_id") != F.col("leader"))
+    )
+    split = entries.groupBy("run").agg(F.min("component").alias("c1"), F.max("component").alias("c2"), F.count("*").alias("members"))
+    # A list of two is settled once its members were compared.
+    return entries.join(split.where("c1 != c2 AND members > 2").select("run"), "run")
+
+
+def _links(classes: DataFrame, percent: int) -> DataFrame:
+    """Links between classes that connect all that any links would connect."""
+    entries = classes.select("class_id", "size", F.explode(F.arrays_zip("prefix", "places")).alias("p"))
+    entries = entries.select("class_id", "size", F.col("p.prefix").alias("run"), F.col("p.places").alias("at"), F.col("class_id").alias("component"))
+    groups = None
+    for turn in range(TURNS):
+        led = _with_leaders(entries, turn)
+        met = (
+            led.where(F.col("component") != F.col("leader_component"))
+            .where(_similar(F.least("size", "leader_size"), F.col("size"), F.col("leader_size"), percent))
+            .select(F.col("class_id").alias("a"), F.col("leader_class_id").alias("b"), F.col("size").alias("size_a"), F.col("leader_size").alias("size_b"))
+            .distinct()
+        )
+        compared = save(_compare(met, classes))
+        found = compared.where(_similar(F.col("overlap"), F.col("size_a"), F.col("size_b"), percent)).select("a", "b")
+        if groups is not None:
+            found = found.union(groups.select(F.col("node").alias("a"), F.col("component").alias("b")))
+        groups = connected_components(found)
+        entries = save(_still_split(entries, groups))
+
+    # Leaders of the last turn, with the overlaps found there.
+    entries = save(
+        _with_leaders(entries, TURNS - 1)
+        .join(compared.select(F.col("a").alias("class_id"), F.col("b").alias("leader_class_id"), "overlap"), ["class_id", "leader_class_id"], "left")
         .withColumn("band", F.floor(F.col("at") / BAND))
     )
-    split = open_lists.groupBy("run").agg(F.min("component").alias("c1"), F.max("component").alias("c2")).where("c1 != c2").select("run")
-    entries = save(open_lists.join(split, "run"))
     blocks = entries.groupBy("run", "band").agg(F.max(F.col("size") - F.col("at")).alias("left"), F.min("size").alias("least"), F.max("size").alias("most"))
     one, two = blocks.alias("x"), blocks.alias("y")
     needed = lambda a, b: percent * (a + b) / (100 + percent)
@@ -212,7 +229,7 @@ def _links(classes: DataFrame, percent: int) -> DataFrame:
     linked = _similar(F.col("overlap"), F.col("size_a"), F.col("size_b"), percent)
     settled = _similar(F.col("sure"), F.col("size_a"), F.col("size_b"), percent)
     late = pairs.where(settled).select("a", "b").union(_compare(pairs.where(~settled), classes).where(linked).select("a", "b"))
-    return merged.select(F.col("node").alias("a"), F.col("component").alias("b")).union(late)
+    return groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(late)
 
 
 def near_copies(docs: DataFrame, words: int = 5, percent: int = 75, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
