@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import byte_bpe, mixing, ngram_join, personal_data, quality_classifier, quality_rules, sharding
+from . import byte_bpe, mixing, ngram_join, personal_data, pivot_index, quality_classifier, quality_rules, sharding
 
 
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,3 +81,8 @@ def encode_documents(spark: SparkSession, folder: str, ranks: str | None = None)
 def group_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share three quarters or more of their runs of five words."""
     return ngram_join.near_copies(spark.read.parquet(f"{folder}/documents.parquet"))
+
+
+def group_near_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of vectors of the same label whose cosine is 0.93 or more."""
+    return pivot_index.near_duplicates(spark.read.parquet(f"{folder}/embeddings.parquet"))
