@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import byte_bpe, mixing, ngram_join, personal_data, pivot_index, quality_classifier, quality_rules, sharding
+from . import byte_bpe, mixing, ngram_join, personal_data, pivot_index, quality_classifier, quality_rules, sharding, suffix_tree
 
 
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,3 +86,9 @@ def group_near_copies(spark: SparkSession, folder: str) -> DataFrame:
 def group_near_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of vectors of the same label whose cosine is 0.93 or more."""
     return pivot_index.near_duplicates(spark.read.parquet(f"{folder}/embeddings.parquet"))
+
+
+def score_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document, learned from six sevenths of them."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    return suffix_tree.score_texts(docs, F.crc32(F.col("doc_id").cast("string")) % 7 == 2)
