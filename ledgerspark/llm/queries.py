@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import byte_bpe, mixing, ngram_join, personal_data, pivot_index, quality_classifier, quality_rules, sharding, suffix_tree
+from . import byte_bpe, mixing, ngram_join, personal_data, pivot_index, quality_classifier, quality_rules, repeats, sharding, suffix_tree
 
 
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,3 +92,9 @@ def score_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Log10 probability of every document, learned from six sevenths of them."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     return suffix_tree.score_texts(docs, F.crc32(F.col("doc_id").cast("string")) % 7 == 2)
+
+
+def cut_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without strings of 50 bytes that earlier ones hold."""
+    cut = repeats.remove_repeats(spark.read.parquet(f"{folder}/documents.parquet"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
