@@ -13,7 +13,7 @@ windows have equal anchors, and neighbouring windows mostly share theirs.
 
 A lookup is an exchange of sorted keys: chunks of documents send their distinct
 keys, each with its smallest document, to the task in charge of a key range,
-which merges them and answers with the smallest document of all.
+which merges them and answers whether a smaller document holds the key.
 """
 
 from __future__ import annotations
@@ -85,11 +85,11 @@ class _Chunk:
         self.repeated = np.zeros(len(self.data) + 1, np.int64)
         self.keys, self.owner = core, self.ids[self.row]
         if 0 in answers:
-            several = self._replies(answers[0]) == 1
+            several = self._replies(answers[0])
             self.first, self.last, self.row = self.first[several], self.last[several], self.row[several]
             self.keys, self.owner = whole[several], self.ids[self.row]
         if 1 in answers:
-            earlier = self._replies(answers[1]) < self.owner
+            earlier = self._earlier(answers[1])
             self._remove(self.first[earlier], self.last[earlier] + length)
             first, last, row = self.first[~earlier], self.last[~earlier], self.row[~earlier]
             count = last - first + 1
@@ -100,11 +100,18 @@ class _Chunk:
                 a, b = np.searchsorted(self.windows, [base, base + size])
                 self.keys[a:b] = hashed(self.windows[a:b] - base, self.windows[a:b] - base + length)
         if 2 in answers:
-            earlier = self.windows[self._replies(answers[2]) < self.owner]
+            earlier = self.windows[self._earlier(answers[2])]
             self._remove(earlier, earlier + length)
 
     def _replies(self, answer: np.ndarray) -> np.ndarray:
-        return answer[np.unique(self.keys, return_inverse=True)[1]] if len(self.keys) else np.zeros(0, np.int64)
+        return answer[np.unique(self.keys, return_inverse=True)[1]] if len(self.keys) else np.zeros(0, bool)
+
+    def _earlier(self, answer: np.ndarray) -> np.ndarray:
+        """Whether a smaller document holds the key, in another chunk or in this one."""
+        keys, place = np.unique(self.keys, return_inverse=True)
+        lowest = np.full(len(keys), np.iinfo(np.int64).max)
+        np.minimum.at(lowest, place, self.owner)
+        return self._replies(answer) | (lowest[place] < self.owner)
 
     def _remove(self, start: np.ndarray, end: np.ndarray) -> None:
         np.add.at(self.repeated, start, 1)
@@ -114,13 +121,13 @@ class _Chunk:
 def _read(answered: pa.Table | None) -> dict[int, np.ndarray]:
     found: dict[int, list] = {}
     for row in sorted(answered.to_pylist(), key=lambda r: r["bucket"]) if answered is not None else ():
-        found.setdefault(row["level"], []).append(np.frombuffer(row["reply"], np.uint8 if row["level"] == 0 else np.int64))
+        found.setdefault(row["level"], []).append(np.frombuffer(row["reply"], np.bool_))
     return {level: np.concatenate(parts) for level, parts in found.items()}
 
 
 def _with_levels(answers: dict[int, np.ndarray], levels: int) -> dict[int, np.ndarray]:
     """Levels in which a chunk had nothing to ask get an empty answer."""
-    return {k: answers.get(k, np.zeros(0, np.int64)) for k in range(levels)}
+    return {k: answers.get(k, np.zeros(0, np.bool_)) for k in range(levels)}
 
 
 def _ask(chunks: DataFrame, answers: DataFrame | None, level: int, buckets: int, length: int) -> DataFrame:
@@ -146,20 +153,21 @@ def _ask(chunks: DataFrame, answers: DataFrame | None, level: int, buckets: int,
 
 
 def _answer(asked: DataFrame, level: int) -> DataFrame:
-    """The smallest document of every key; at the first level only whether there are several."""
+    """For every key asked, whether a smaller document holds it; at the first level, whether several do."""
 
     def answer(part: pa.Table) -> pa.Table:
         read = lambda name, kind: np.concatenate([np.frombuffer(b.as_buffer(), kind) for b in part[name]])
         keys, lowest = read("keys", np.uint64), read("lowest", np.int64)
         order = np.argsort(keys, kind="stable")
         first = np.flatnonzero(np.r_[True, keys[order][1:] != keys[order][:-1]])
+        each = np.repeat(np.arange(len(first)), np.diff(np.r_[first, len(keys)]))
+        least = np.minimum.reduceat(lowest[order], first)
+        reply = np.empty(len(keys), bool)
         if level == 0:
-            least, most = np.minimum.reduceat(lowest[order], first), np.maximum.reduceat(lowest[order], first)
-            found = ((least != most) | np.logical_or.reduceat(read("several", np.bool_)[order], first)).astype(np.uint8)
+            several = np.logical_or.reduceat(read("several", np.bool_)[order], first)
+            reply[order] = (several | (np.maximum.reduceat(lowest[order], first) != least))[each]
         else:
-            found = np.minimum.reduceat(lowest[order], first)
-        reply = np.empty(len(keys), found.dtype)
-        reply[order] = np.repeat(found, np.diff(np.r_[first, len(keys)]))
+            reply[order] = least[each] < lowest[order]
         ends = np.cumsum([len(b.as_buffer()) // 8 for b in part["keys"]])[:-1]
         return pa.table(
             {

@@ -21,6 +21,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +33,7 @@ LEVELS = 3
 LEAST_COUNT = 2
 LEAST_GAIN = 2.0
 END = np.uint64(0x5851F42D4C957F2D)
+_LOW = np.uint64(24)
 _STEP = np.uint64(0xD1342543DE82EF95)
 ANSWER = "chunk int, level int, bucket int, word_count binary, context_count binary, followers binary, new_words long, new_total long"
 
@@ -55,9 +57,16 @@ def _contexts(tokens: np.ndarray, rows: np.ndarray, level: int) -> tuple[np.ndar
     return mix(context), inside
 
 
-def _distinct(context: np.ndarray, token: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Order by (context, token), and the place of each distinct pair in that order."""
-    order = np.lexsort((token, context))
+def _distinct(context: np.ndarray, token: np.ndarray, exact: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Order by (context, token), and the place of each distinct pair in that order.
+
+    The quicker order that isn't ``exact`` uses the upper 40 bits of contexts
+    and 24 of tokens; a pair may then be listed twice, each with part of its count.
+    """
+    if exact:
+        order = np.lexsort((token, context))
+    else:
+        order = np.argsort((context >> _LOW << _LOW) | (token >> np.uint64(40)), kind="stable")
     a, b = context[order], token[order]
     return order, np.flatnonzero(np.r_[True, (a[1:] != a[:-1]) | (b[1:] != b[:-1])][: len(a)])
 
@@ -73,7 +82,7 @@ class _Chunk:
         for level in range(len(answers)):
             order, first, at, _ = self.pairs(level)
             parts = sorted(answers[level], key=lambda a: a["bucket"])
-            read = lambda name, kind, parts=parts: np.frombuffer(b"".join(p[name] for p in parts), kind)
+            read = lambda name, kind, parts=parts: np.frombuffer(b"".join(zstandard.decompress(p[name]) for p in parts), kind)
             each = np.repeat(np.arange(len(first)), np.diff(np.r_[first, len(order)]))
             place = np.empty(len(order), np.int64)
             place[order] = each
@@ -98,7 +107,7 @@ class _Chunk:
     def pairs(self, level: int):
         context, inside = _contexts(self.tokens, self.rows, level)
         at = np.flatnonzero(inside & self.open)
-        order, first = _distinct(context[at], self.tokens[at])
+        order, first = _distinct(context[at], self.tokens[at], exact=False)
         return order, first, at, context
 
 
@@ -119,8 +128,8 @@ def _ask(chunks: DataFrame, answers: DataFrame | None, level: int, buckets: int,
         counts = np.add.reduceat(training.astype(np.uint32), first, dtype=np.uint32) if len(first) else np.zeros(0, np.uint32)
         kept = at[order[first]]
         keys, tokens, log_p = context[kept], state.tokens[kept], state.log_p[kept].astype(np.float16)
-        edges = np.array([(k << 64) // buckets for k in range(1, buckets)], dtype=np.uint64)
-        bounds = np.r_[0, np.searchsorted(keys, edges), len(keys)]
+        edges = np.array([(k << 64) // buckets for k in range(1, buckets)], dtype=np.uint64) >> _LOW
+        bounds = np.r_[0, np.searchsorted(keys >> _LOW, edges), len(keys)]
         full = np.flatnonzero(np.diff(bounds))
         # Five bytes tell the words after one context apart.
         short = (tokens >> np.uint64(24)).view(np.uint8).reshape(-1, 8)[:, :5]
@@ -171,7 +180,7 @@ def _answer(asked: DataFrame, level: int) -> DataFrame:
             passed = np.bincount(context[seen], weights=gain, minlength=len(start)) >= LEAST_GAIN
             total, followers = np.where(passed, total, 0), np.where(passed, followers, 0)
         ends = np.cumsum([len(b.as_buffer()) // 8 for b in part["contexts"]])[:-1]
-        cut = lambda values: pa.array([v.tobytes() for v in np.split(values[pair], ends)], pa.binary())
+        cut = lambda values: pa.array([zstandard.compress(v.tobytes(), 1) for v in np.split(values[pair], ends)], pa.binary())
         once = lambda value: pa.array([int(value)] + [0] * (part.num_rows - 1), pa.int64())
         return pa.table(
             {
