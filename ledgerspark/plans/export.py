@@ -15,6 +15,7 @@ import os
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ledgerspark.plans.catalog import FORMS, build_report, run_sql, select_reports, sql_folder
@@ -142,12 +143,13 @@ def csv_roundtrip(accounts: DataFrame, path: str) -> DataFrame:
 def sorted_clients_file_export(accounts: DataFrame, path: str) -> DataFrame:
     """Write the distinct holder names as one CSV file, first name descending.
 
-    The global sort runs in parallel (range partitions); ``coalesce(1)``
-    then concatenates the sorted partitions in order into the single file.
+    Names are made distinct in parallel; the one task that writes the file
+    sorts them, as moving sorted partitions together need not keep their order.
     Values are written exactly (no trimming). Returns the file read back in
     file order.
     """
-    write_csv(distinct_clients_sorted(accounts).coalesce(1), path)
+    names = distinct_clients_sorted(accounts).repartition(1)
+    write_csv(names.sortWithinPartitions(F.col("first_name").desc_nulls_last(), F.col("last_name").asc_nulls_first()), path)
     schema = StructType([StructField("first_name", StringType()), StructField("last_name", StringType())])
     return read_csv(accounts.sparkSession, path, schema=schema)
 

@@ -217,7 +217,7 @@ def richest_per_country(tx: DataFrame, accounts: DataFrame, countries: DataFrame
     ranked_key = F.struct(F.col("total_amount"), (-F.col("id")).alias("neg_id"))
     winners = (
         holder_balances(tx, accounts, countries)
-        .groupBy("country_full_name")
+        .groupBy("country", "country_full_name")
         .agg(F.max_by(F.struct("first_name", "last_name", "total_amount"), ranked_key).alias("w"))
     )
     return winners.select(

@@ -35,6 +35,7 @@ LINES = [
     ("5000000007;Personal;12,50;VD;2021-03-01", ("bad_amount",)),
     ("5000000008;Personal;1.0;VD;2021-02-30", ("bad_date",)),
     ("5000000009;Personal;1.0;VD;2021/03/01", ("bad_date",)),
+    ('5000000009;Personal;1.0;VD;" 2021-03-01"', ("bad_date",)),
     ("ERROR: upstream export truncated", ("field_count",)),
     ("\x1a\x1a", ("field_count",)),
     ("5000000010;Personal;1.0;VD;2021-03-01\r\r", ("bad_date",)),
