@@ -9,12 +9,13 @@
    frequent; two similar sets share a run among their first few (the prefix),
    so lists of classes by prefix run hold every pair that can link.
 3. Set relations save most comparisons. First every list's members are compared
-   with a few leaders of the list only, and linked ones merge; this is done in
-   a few turns. Members of one component need no comparison any more. What is left is compared in blocks
-   of a list by position: two blocks whose positions leave too few runs to
-   share are skipped whole. For pairs of members, overlaps with the leader that
-   both were compared with bound their own overlap from both sides, which
-   settles many of them without looking at the sets.
+   with the list's centre only: the member whose runs are the most widespread.
+   Linked ones merge, and members of one component need no comparison any more.
+   Two more turns do the same with random leaders. What is left is compared in
+   blocks of a list, by position and by overlap with the centre. The answers
+   found for the centre bound the overlap of any two members from both sides:
+   they share at most what both share with the centre, and runs outside it that
+   other documents hold too. Blocks and pairs that can't share enough are skipped.
 
 Only steps 2 and 3 handle sets, and only those of documents left by step 1.
 """
@@ -37,8 +38,9 @@ from .storage import save
 CHUNK_BYTES = 6_000_000
 KEY_BYTES = 6
 LEADERS = 4
-TURNS = 3
+TURNS = 2
 BAND = 8
+OVERLAP_BAND = 16
 
 
 def _buckets_of(keys: np.ndarray, buckets: int) -> np.ndarray:
@@ -83,7 +85,10 @@ def _answers(questions: DataFrame) -> DataFrame:
 
 
 def _sets(chunks: DataFrame, answers: DataFrame, words: int, percent: int) -> DataFrame:
-    """A row per document; ``runs`` and ``prefix`` are filled where it may have a partner."""
+    """A row per document; ``runs`` and ``prefix`` are filled where it may have a partner.
+
+    ``held`` counts its runs that other documents hold too, ``spread`` is the mean number of chunks that hold one.
+    """
 
     def settle(chunk: pa.Table, answered: pa.Table) -> pa.Table:
         rows = chunk.num_rows
@@ -93,7 +98,9 @@ def _sets(chunks: DataFrame, answers: DataFrame, words: int, percent: int) -> Da
         seen = np.frombuffer(b"".join(parts), np.uint8)[place]
         shared = (seen > 1) | (here[place] > 1)
         size = np.bincount(row, minlength=rows)
-        may_link = (100 * np.bincount(row, weights=shared, minlength=rows) >= percent * size) & (size > 0)
+        held = np.bincount(row, weights=shared, minlength=rows)
+        spread = np.bincount(row, weights=seen, minlength=rows) / np.maximum(size, 1)
+        may_link = (100 * held >= percent * size) & (size > 0)
         keep = may_link[row]
         hashes, row, seen, shared = hashes[keep], row[keep], seen[keep], shared[keep]
         order = np.lexsort((hashes, seen, row))
@@ -112,6 +119,8 @@ def _sets(chunks: DataFrame, answers: DataFrame, words: int, percent: int) -> Da
             {
                 "doc_id": chunk["doc_id"],
                 "size": pa.array(size, pa.int64()),
+                "held": pa.array(held.astype(np.int64)),
+                "spread": pa.array(spread),
                 "runs": pa.array(runs, pa.binary()),
                 "prefix": pa.array(prefix, pa.list_(pa.int64())),
                 "places": pa.array(places, pa.list_(pa.int32())),
@@ -121,7 +130,7 @@ def _sets(chunks: DataFrame, answers: DataFrame, words: int, percent: int) -> Da
     return (
         chunks.groupBy("chunk")
         .cogroup(answers.groupBy("chunk"))
-        .applyInArrow(settle, "doc_id long, size long, runs binary, prefix array<long>, places array<int>")
+        .applyInArrow(settle, "doc_id long, size long, held long, spread double, runs binary, prefix array<long>, places array<int>")
     )
 
 
@@ -146,14 +155,21 @@ def _similar(overlap: Column, size_a: Column, size_b: Column, percent: int) -> C
     return 100 * overlap >= percent * (size_a + size_b - overlap)
 
 
-def _with_leaders(entries: DataFrame, turn: int) -> DataFrame:
-    """Add each list's leader, its size and its component. Lists use a few random orders, so members meet several."""
-    order = F.xxhash64("class_id", F.pmod("run", F.lit(LEADERS)), F.lit(turn))
+def _with_leaders(entries: DataFrame, order: Column) -> DataFrame:
+    """Add the first member of each list by ``order``, with its size and its component."""
     leaders = entries.groupBy("run").agg(
         F.min(F.struct(order.alias("o"), F.col("class_id"), F.col("size"), F.col("component"))).alias("l"), F.count("*").alias("members")
     )
-    leaders = leaders.where("members > 1").select("run", "members", *[F.col(f"l.{c}").alias(f"leader_{c}") for c in ("class_id", "size", "component")])
-    return entries.join(leaders, "run")
+    return entries.join(leaders.where("members > 1").select("run", *[F.col(f"l.{c}").alias(f"leader_{c}") for c in ("class_id", "size", "component")]), "run")
+
+
+def _meet_leaders(led: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Overlaps of members with leaders of other components, where sizes allow a link."""
+    met = led.where(F.col("component") != F.col("leader_component")).where(
+        _similar(F.least("size", "leader_size"), F.col("size"), F.col("leader_size"), percent)
+    )
+    met = met.select(F.col("class_id").alias("a"), F.col("leader_class_id").alias("b"), F.col("size").alias("size_a"), F.col("leader_size").alias("size_b"))
+    return save(_compare(met.distinct(), classes))
 
 
 def _still_split(entries: DataFrame, groups: DataFrame) -> DataFrame:
@@ -170,45 +186,52 @@ def _still_split(entries: DataFrame, groups: DataFrame) -> DataFrame:
 
 def _links(classes: DataFrame, percent: int) -> DataFrame:
     """Links between classes that connect all that any links would connect."""
-    entries = classes.select("class_id", "size", F.explode(F.arrays_zip("prefix", "places")).alias("p"))
-    entries = entries.select("class_id", "size", F.col("p.prefix").alias("run"), F.col("p.places").alias("at"), F.col("class_id").alias("component"))
-    groups = None
+    entries = classes.select("class_id", "size", "held", "spread", F.explode(F.arrays_zip("prefix", "places")).alias("p")).select(
+        "class_id", "size", "held", "spread", F.col("p.prefix").alias("run"), F.col("p.places").alias("at"), F.col("class_id").alias("component")
+    )
+    linked = _similar(F.col("overlap"), F.col("size_a"), F.col("size_b"), percent)
+    led = _with_leaders(entries, F.struct(-F.col("spread"), "class_id"))
+    compared = _meet_leaders(led, classes, percent)
+    groups = connected_components(compared.where(linked).select("a", "b"))
+    # The centre has met all others of its list.
+    entries = (
+        led.where("class_id != leader_class_id")
+        .join(compared.select(F.col("a").alias("class_id"), F.col("b").alias("leader_class_id"), "overlap"), ["class_id", "leader_class_id"], "left")
+        .select("class_id", "size", "run", "at", "component", "overlap", (F.col("held") - F.col("overlap")).alias("outside"), F.col("leader_size").alias("centre_size"))
+    )
+    entries = save(_still_split(entries, groups))
     for turn in range(TURNS):
-        led = _with_leaders(entries, turn)
-        met = (
-            led.where(F.col("component") != F.col("leader_component"))
-            .where(_similar(F.least("size", "leader_size"), F.col("size"), F.col("leader_size"), percent))
-            .select(F.col("class_id").alias("a"), F.col("leader_class_id").alias("b"), F.col("size").alias("size_a"), F.col("leader_size").alias("size_b"))
-            .distinct()
-        )
-        compared = save(_compare(met, classes))
-        found = compared.where(_similar(F.col("overlap"), F.col("size_a"), F.col("size_b"), percent)).select("a", "b")
-        if groups is not None:
-            found = found.union(groups.select(F.col("node").alias("a"), F.col("component").alias("b")))
-        groups = connected_components(found)
+        # A few random orders for all lists, so members meet several leaders.
+        order = F.xxhash64("class_id", F.pmod("run", F.lit(LEADERS)), F.lit(turn))
+        compared = _meet_leaders(_with_leaders(entries.select("run", "class_id", "size", "component"), order), classes, percent)
+        known = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        groups = connected_components(compared.where(linked).select("a", "b").union(known))
         entries = save(_still_split(entries, groups))
 
-    # Leaders of the last turn, with the overlaps found there.
-    entries = save(
-        _with_leaders(entries, TURNS - 1)
-        .join(compared.select(F.col("a").alias("class_id"), F.col("b").alias("leader_class_id"), "overlap"), ["class_id", "leader_class_id"], "left")
-        .withColumn("band", F.floor(F.col("at") / BAND))
+    entries = entries.withColumn("band", F.struct(F.floor(F.col("at") / BAND), *[F.coalesce(F.floor(F.col(c) / OVERLAP_BAND), F.lit(-1)) for c in ("overlap", "outside")]))
+    # Without a known overlap, no bound applies.
+    bound = lambda name: F.coalesce(F.col(name), F.lit(2**31))
+    blocks = entries.groupBy("run", "band").agg(
+        F.max(F.col("size") - F.col("at")).alias("left"),
+        F.min("size").alias("least"),
+        F.max("size").alias("most"),
+        F.max("overlap").alias("overlap"),
+        F.max("outside").alias("outside"),
     )
-    blocks = entries.groupBy("run", "band").agg(F.max(F.col("size") - F.col("at")).alias("left"), F.min("size").alias("least"), F.max("size").alias("most"))
     one, two = blocks.alias("x"), blocks.alias("y")
     needed = lambda a, b: percent * (a + b) / (100 + percent)
+    shared = lambda name: F.least(*[bound(name("overlap", s)) for s in "xy"]) + F.least(*[bound(name("outside", s)) for s in "xy"])
     kept_blocks = one.join(two, "run").where(
         (F.col("x.band") <= F.col("y.band"))
-        & (F.least("x.left", "y.left") >= needed(F.col("x.least"), F.col("y.least")))
+        & (F.least("x.left", "y.left", shared("{1}.{0}".format)) >= needed(F.col("x.least"), F.col("y.least")))
         & (100 * F.col("x.most") >= percent * F.col("y.least"))
         & (100 * F.col("y.most") >= percent * F.col("x.least"))
     )
     kept_blocks = kept_blocks.select("run", F.col("x.band").alias("band_x"), F.col("y.band").alias("band_y"))
-    x = entries.select("run", "leader_size", *[F.col(c).alias(f"{c}_x") for c in ("band", "at", "size", "class_id", "component", "overlap")])
-    y = entries.select("run", *[F.col(c).alias(f"{c}_y") for c in ("band", "at", "size", "class_id", "component", "overlap")])
-    # Both overlaps with the leader are known, or neither bound applies.
-    most = F.least("overlap_x", "overlap_y") + F.least(F.col("size_x") - F.col("overlap_x"), F.col("size_y") - F.col("overlap_y"))
-    least = F.coalesce(F.col("overlap_x") + F.col("overlap_y") - F.col("leader_size"), F.lit(0))
+    sides = ("band", "at", "size", "class_id", "component", "overlap", "outside")
+    x = entries.select("run", "centre_size", *[F.col(c).alias(f"{c}_x") for c in sides])
+    y = entries.select("run", *[F.col(c).alias(f"{c}_y") for c in sides])
+    least = F.coalesce(F.col("overlap_x") + F.col("overlap_y") - F.col("centre_size"), F.lit(0))
     need = needed(F.col("size_x"), F.col("size_y"))
     pairs = save(
         x.join(kept_blocks, ["run", "band_x"])
@@ -216,8 +239,7 @@ def _links(classes: DataFrame, percent: int) -> DataFrame:
         .where(
             (F.col("component_x") != F.col("component_y"))
             & ((F.col("band_x") < F.col("band_y")) | (F.col("class_id_x") < F.col("class_id_y")))
-            & (F.least(F.col("size_x") - F.col("at_x"), F.col("size_y") - F.col("at_y")) >= need)
-            & (F.coalesce(most, need) >= need)
+            & (F.least(F.col("size_x") - F.col("at_x"), F.col("size_y") - F.col("at_y"), shared("{0}_{1}".format)) >= need)
         )
         .groupBy(F.least("class_id_x", "class_id_y").alias("a"), F.greatest("class_id_x", "class_id_y").alias("b"))
         .agg(
@@ -226,7 +248,6 @@ def _links(classes: DataFrame, percent: int) -> DataFrame:
             F.max(least).alias("sure"),
         )
     )
-    linked = _similar(F.col("overlap"), F.col("size_a"), F.col("size_b"), percent)
     settled = _similar(F.col("sure"), F.col("size_a"), F.col("size_b"), percent)
     late = pairs.where(settled).select("a", "b").union(_compare(pairs.where(~settled), classes).where(linked).select("a", "b"))
     return groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(late)
@@ -250,7 +271,7 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 75, chunk_bytes:
     classes = save(
         sets.where("runs IS NOT NULL AND doc_id IS NOT NULL")
         .groupBy("class")
-        .agg(F.min("doc_id").alias("class_id"), F.first("size").alias("size"), F.first("runs").alias("runs"), F.first("prefix").alias("prefix"), F.first("places").alias("places"))
+        .agg(F.min("doc_id").alias("class_id"), *[F.first(c).alias(c) for c in ("size", "held", "spread", "runs", "prefix", "places")])
     )
     groups = connected_components(_links(classes, percent)).withColumnRenamed("node", "class_id")
     named = classes.select("class", "class_id").join(groups, "class_id", "left").select("class", F.coalesce("component", "class_id").alias("component"))
