@@ -41,6 +41,7 @@ LEADERS = 4
 TURNS = 2
 BAND = 8
 OVERLAP_BAND = 16
+PART = 128
 
 
 def _buckets_of(keys: np.ndarray, buckets: int) -> np.ndarray:
@@ -155,12 +156,26 @@ def _similar(overlap: Column, size_a: Column, size_b: Column, percent: int) -> C
     return 100 * overlap >= percent * (size_a + size_b - overlap)
 
 
+def _part() -> Column:
+    """Which part of its list a class is in; parts hold about ``PART`` members, so no task gets a long list whole."""
+    return F.pmod(F.xxhash64("class_id"), F.ceil(F.col("members") / PART))
+
+
+def _join_lists(entries: DataFrame, lists: DataFrame) -> DataFrame:
+    """Add the columns of ``lists`` (a row per run, with the ``members`` its entries state) to entries, part by part."""
+    parts = lists.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(F.col("members") / PART) - 1))).drop("members")
+    return entries.withColumn("part", _part()).join(parts, ["run", "part"]).drop("part", "members").withColumnRenamed("present", "members")
+
+
 def _with_leaders(entries: DataFrame, order: Column) -> DataFrame:
     """Add the first member of each list by ``order``, with its size and its component."""
     leaders = entries.groupBy("run").agg(
-        F.min(F.struct(order.alias("o"), F.col("class_id"), F.col("size"), F.col("component"))).alias("l"), F.count("*").alias("members")
+        F.min(F.struct(order.alias("o"), F.col("class_id"), F.col("size"), F.col("component"))).alias("l"),
+        F.first("members").alias("members"),
+        F.count("*").alias("present"),
     )
-    return entries.join(leaders.where("members > 1").select("run", *[F.col(f"l.{c}").alias(f"leader_{c}") for c in ("class_id", "size", "component")]), "run")
+    leaders = leaders.where("present > 1").select("run", "members", "present", *[F.col(f"l.{c}").alias(f"leader_{c}") for c in ("class_id", "size", "component")])
+    return _join_lists(entries, leaders)
 
 
 def _meet_leaders(led: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
@@ -179,15 +194,16 @@ def _still_split(entries: DataFrame, groups: DataFrame) -> DataFrame:
         .join(groups.withColumnRenamed("node", "class_id"), "class_id", "left")
         .withColumn("component", F.coalesce("component", "class_id"))
     )
-    split = entries.groupBy("run").agg(F.min("component").alias("c1"), F.max("component").alias("c2"), F.count("*").alias("members"))
-    # A list of two is settled once its members were compared.
-    return entries.join(split.where("c1 != c2 AND members > 2").select("run"), "run")
+    split = entries.groupBy("run").agg(
+        F.min("component").alias("c1"), F.max("component").alias("c2"), F.first("members").alias("members"), F.count("*").alias("present")
+    )
+    return _join_lists(entries, split.where("c1 != c2").drop("c1", "c2"))
 
 
 def _links(classes: DataFrame, percent: int) -> DataFrame:
     """Links between classes that connect all that any links would connect."""
     entries = classes.select("class_id", "size", "held", "spread", F.explode(F.arrays_zip("prefix", "places")).alias("p")).select(
-        "class_id", "size", "held", "spread", F.col("p.prefix").alias("run"), F.col("p.places").alias("at"), F.col("class_id").alias("component")
+        "class_id", "size", "held", "spread", F.col("p.prefix").alias("run"), F.col("p.places").alias("at"), F.col("class_id").alias("component"), F.lit(1).alias("members")
     )
     linked = _similar(F.col("overlap"), F.col("size_a"), F.col("size_b"), percent)
     led = _with_leaders(entries, F.struct(-F.col("spread"), "class_id"))
@@ -197,18 +213,19 @@ def _links(classes: DataFrame, percent: int) -> DataFrame:
     entries = (
         led.where("class_id != leader_class_id")
         .join(compared.select(F.col("a").alias("class_id"), F.col("b").alias("leader_class_id"), "overlap"), ["class_id", "leader_class_id"], "left")
-        .select("class_id", "size", "run", "at", "component", "overlap", (F.col("held") - F.col("overlap")).alias("outside"), F.col("leader_size").alias("centre_size"))
+        .select("class_id", "size", "run", "at", "component", "members", "overlap", (F.col("held") - F.col("overlap")).alias("outside"), F.col("leader_size").alias("centre_size"))
     )
     entries = save(_still_split(entries, groups))
     for turn in range(TURNS):
         # A few random orders for all lists, so members meet several leaders.
         order = F.xxhash64("class_id", F.pmod("run", F.lit(LEADERS)), F.lit(turn))
-        compared = _meet_leaders(_with_leaders(entries.select("run", "class_id", "size", "component"), order), classes, percent)
+        compared = _meet_leaders(_with_leaders(entries.select("run", "class_id", "size", "component", "members"), order), classes, percent)
         known = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
         groups = connected_components(compared.where(linked).select("a", "b").union(known))
         entries = save(_still_split(entries, groups))
 
-    entries = entries.withColumn("band", F.struct(F.floor(F.col("at") / BAND), *[F.coalesce(F.floor(F.col(c) / OVERLAP_BAND), F.lit(-1)) for c in ("overlap", "outside")]))
+    bands = [F.coalesce(F.floor(F.col(c) / width), F.lit(-1)) for c, width in (("at", BAND), ("overlap", OVERLAP_BAND), ("outside", OVERLAP_BAND))]
+    entries = entries.withColumn("band", F.struct(*bands, _part()))
     # Without a known overlap, no bound applies.
     bound = lambda name: F.coalesce(F.col(name), F.lit(2**31))
     blocks = entries.groupBy("run", "band").agg(

@@ -53,6 +53,15 @@ def test_near_copies_match_all_pairs(docs, texts):
     assert found == {k: (len(s), low[k]) for k, s in enumerate(sets)}
 
 
+def test_near_copies_meet_although_a_longer_text_heads_their_lists(spark):
+    first, common = ([f"{kind}{k}" for k in range(60)] for kind in "ab")
+    edited = [*first[:-1], "other"]
+    texts = [first, edited, first + common, *[common + [f"{k}x{n}" for n in range(90)] for k in range(12)]]
+    docs = spark.createDataFrame([(k, " ".join(words)) for k, words in enumerate(texts)], "doc_id long, text string")
+    found = {r["doc_id"]: r["component_id"] for r in ngram_join.near_copies(docs, chunk_bytes=500).collect()}
+    assert found == {k: 0 if k == 1 else k for k in range(len(texts))}
+
+
 def test_repeats_match_every_window(docs, texts):
     seen: set[bytes] = set()
     want = {}
