@@ -60,7 +60,7 @@ def main(argv: list[str] | None = None) -> int:
         summary = export.sql_folder_export(load_ledger(spark, args.source), args.target, group=args.group, folder=args.folder)
     else:
         ledger = load_ledger(spark, args.source)
-        quality.account_key_check(ledger.accounts, fail=args.fail_on_key)
+        quality.account_key_check(ledger.accounts, fail=args.fail_on_key).show(truncate=False)
         summary = quality.transaction_quality_report(ledger.raw_transactions, ledger.accounts)
     summary.show(truncate=False)
     return 0

@@ -43,7 +43,8 @@ def rounded_mean(amount: str) -> Column:
 
     With ``s`` the sum in cents and ``n`` the number of non-NULL amounts, the
     rounded mean in cents is ``sign(s) * ((2|s| + n) div 2n)``, computed on
-    BIGINT. NULL when every amount is NULL. ``amount`` is a column name.
+    BIGINT. NULL when every amount is NULL; adding 0.0 turns ``-0.0`` into ``0.0``.
+    ``amount`` is a column name.
     """
     return F.expr(rounded_mean_sql(f"`{amount}`"))
 
@@ -53,7 +54,7 @@ def rounded_mean_sql(amount: str) -> str:
     cents = f"sum(CAST({amount} * 100 AS BIGINT))"
     n = f"count({amount})"
     return (
-        f"CAST(CASE WHEN {n} > 0 THEN signum({cents}) * ((2 * abs({cents}) + {n}) div (2 * {n})) / 100 END AS DOUBLE)"
+        f"CAST(CASE WHEN {n} > 0 THEN signum({cents}) * ((2 * abs({cents}) + {n}) div (2 * {n})) / 100 + 0.0D END AS DOUBLE)"
     )
 
 

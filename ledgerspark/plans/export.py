@@ -21,7 +21,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from ledgerspark.plans.catalog import FORMS, build_report, run_sql, select_reports, sql_folder
 from ledgerspark.plans.reports import distinct_clients_sorted
 from ledgerspark.sources import schemas
-from ledgerspark.sources.files import FORMATS, read_csv, write_csv, write_table
+from ledgerspark.sources.files import CSV_SEPARATOR, FORMATS, read_csv, write_csv, write_table
 from ledgerspark.sources.tables import Ledger, read_table
 
 # Groups whose SQL report texts are run by folder.
@@ -38,6 +38,12 @@ def report_folder(target: str, form: str, group: int, folder_name: str) -> str:
     return f"{target.rstrip('/')}/{form}/task{group}/{folder_name}"
 
 
+def _in_files(df: DataFrame, files: int) -> DataFrame:
+    """Deal rows out to ``files`` partitions in their present order, sorted after the last exchange."""
+    numbered = df.withColumn("_place", F.monotonically_increasing_id())
+    return numbered.repartitionByRange(files, "_place").sortWithinPartitions("_place").drop("_place")
+
+
 def report_export(
     ledger: Ledger,
     target: str,
@@ -46,13 +52,14 @@ def report_export(
     task: int | None = None,
     fmt: str = "csv",
     files: int | None = None,
+    mode: str = "overwrite",
 ) -> DataFrame:
     """Run the selected reports and write each to its own folder.
 
     Folders are ``<target>/<form>/task<group>/<group>.<task>_<name>``.
-    ``files`` limits the number of files per folder (``coalesce``, which
-    keeps a sorted report's order); by default every final task writes its
-    own file. Returns ``task, rows``: one row per report written with the
+    ``files`` limits the number of files per folder and keeps a sorted report's
+    order; by default every final task writes its own file. ``mode`` is Spark's
+    write mode for folders that exist. Returns ``task, rows``: one row per report written with the
     number of data rows in its folder. An unknown form, format, group or
     task, or a task without a group, raises ``ValueError`` before anything is
     written.
@@ -67,7 +74,7 @@ def report_export(
     for report in chosen:
         path = report_folder(target, form, report.group, report.folder_name(form))
         result = build_report(ledger, report, form)
-        written.append((report.task_id, write_table(result.coalesce(files) if files else result, path, fmt=fmt)))
+        written.append((report.task_id, write_table(_in_files(result, files) if files else result, path, fmt=fmt, mode=mode)))
     return _summary(spark, "task", written)
 
 
@@ -129,15 +136,17 @@ def export_tables_parquet(
     return _summary(spark, "table", written)
 
 
-def csv_roundtrip(accounts: DataFrame, path: str) -> DataFrame:
+def csv_roundtrip(accounts: DataFrame, path: str, rows_per_file: int = 1_000_000) -> DataFrame:
     """Write accounts as ``;`` CSV with a header and read them back under the declared schema.
 
     Text comes back without surrounding white space, and empty text as NULL;
-    values holding ``;`` or ``"`` survive. Reading fails on a value that does
-    not fit the schema.
+    values holding ``;``, ``"`` or line feeds survive. Reading fails on a value
+    that does not fit the schema. Files with line feeds in values can't be split
+    among tasks, so each holds ``rows_per_file`` rows at most.
     """
-    write_csv(accounts.select(*schemas.ACCOUNTS.fieldNames()), path, keep_spaces=False)
-    return read_csv(accounts.sparkSession, path, schema=schemas.ACCOUNTS)
+    rows = accounts.select(*schemas.ACCOUNTS.fieldNames())
+    rows.write.mode("overwrite").options(sep=CSV_SEPARATOR, header=True, maxRecordsPerFile=rows_per_file).csv(path)
+    return read_csv(accounts.sparkSession, path, schema=schemas.ACCOUNTS, multi_line=True)
 
 
 def sorted_clients_file_export(accounts: DataFrame, path: str) -> DataFrame:

@@ -241,19 +241,22 @@ def monthly_balance_snapshots(tx: DataFrame) -> DataFrame:
         .groupBy("id", F.trunc("transaction_date", "month").alias("month"))
         .agg(F.sum("amount").alias("total"))
     )
-    spans = monthly.groupBy("id").agg(F.min("month").alias("first"), F.max("month").alias("last"))
-    zero = F.lit(0).cast(monthly.schema["total"].dataType)
-    months = spans.select(
-        "id", F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 MONTH"))).alias("month"), zero.alias("total")
+    by_month = Window.partitionBy("id").orderBy("month")
+    running = monthly.select(
+        "id",
+        F.col("month").alias("booked"),
+        "total",
+        F.sum("total").over(by_month.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("balance"),
+        F.coalesce(F.add_months(F.lead("month").over(by_month), -1), F.col("month")).alias("until"),
     )
-    # Every month of the span, with its total where there is one (NULL id is one account).
-    filled = months.unionByName(monthly).groupBy("id", "month").agg(F.coalesce(F.sum("total"), zero).alias("total"))
-    running = Window.partitionBy("id").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return filled.select(
+    # A balance holds for every month up to the next one with transactions.
+    months = running.select("*", F.explode(F.sequence("booked", "until", F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    zero = F.lit(0).cast("double")
+    return months.select(
         "id",
         "month",
-        F.col("total").cast("double").alias("month_total"),
-        F.sum("total").over(running).cast("double").alias("balance"),
+        F.when(F.col("month") == F.col("booked"), F.coalesce(F.col("total").cast("double"), zero)).otherwise(zero).alias("month_total"),
+        F.coalesce(F.col("balance").cast("double"), zero).alias("balance"),
     )
 
 

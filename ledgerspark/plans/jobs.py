@@ -269,8 +269,7 @@ def _landed_lines(spark: SparkSession, source: str) -> DataFrame:
 def csv_import_transactions(spark: SparkSession, source: str) -> DataFrame:
     """Parse the landed lines, write the accepted rows and the quarantine as
     Parquet tables under a fresh run folder, and return the accepted table."""
-    target = run_dir(spark, "csv-import")
-    accepted, _ = landed.import_landed_lines(_landed_lines(spark, source), f"{target}/transactions", f"{target}/quarantine")
+    accepted, _ = landed.import_landed_lines(_landed_lines(spark, source), f"{run_dir(spark, 'csv-import')}/lines")
     return accepted
 
 

@@ -23,6 +23,8 @@ def relanded_files(lines: DataFrame) -> DataFrame:
 
     Returns ``file_name, original_file_name, lines``.
     """
+    # Both are always given; said once here, every later use of the fingerprints is the same plan and runs once.
+    lines = lines.where(F.col("file_name").isNotNull() & F.col("line_no").isNotNull())
     per_file = lines.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("lines"),
         F.min("landed_at").alias("landed_at"),

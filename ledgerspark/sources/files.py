@@ -40,12 +40,14 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite", keep_spaces: bo
     writer.csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, multi_line: bool = False) -> DataFrame:
     """Read ``;``-separated CSV with a header, under ``schema`` (FAILFAST) or inferring types.
 
     Values are read as written (Spark's reader does not trim by default).
+    ``multi_line`` reads quoted values that hold line feeds; each file is then
+    read by one task.
     """
-    reader = spark.read.option("sep", CSV_SEPARATOR).option("header", True)
+    reader = spark.read.option("sep", CSV_SEPARATOR).option("header", True).option("multiLine", multi_line)
     if schema is not None:
         reader = reader.schema(schema).option("mode", "FAILFAST")
     else:

@@ -8,7 +8,7 @@ output so that replaying a micro-batch after a failure cannot duplicate it:
   overwrite, so a replayed batch replaces exactly its own output; or through
   the Parquet file sink, whose commit log is exactly-once;
 * running aggregates with few keys (per account type, per landing day) are
-  published whole after each batch (complete mode);
+  published whole after each batch (complete mode), each time as a new version;
 * running aggregates keyed by account (balances) emit only the rows a batch
   changed (update mode) into a per-batch log; readers take the newest row
   per key, so a batch costs what it touched, not the size of the table.
@@ -23,13 +23,39 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DateType, DecimalType, IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from ledgerspark.functions.money import MONEY_TYPE
-from ledgerspark.sources.landed import accepted_transactions, parse_landed_lines, rejected_lines
+from ledgerspark.sources.landed import IGNORED, accepted_transactions, parse_landed_lines, rejected_lines
 
 BATCH_COLUMN = "batch_id"
 SECONDS_PER_DAY = 86_400
 
+_TOTAL = DecimalType(28, 2)
+BALANCES = StructType([StructField("id", LongType()), StructField("latest_date", DateType()), StructField("balance", _TOTAL)])
+TYPE_COUNTS = StructType([StructField("account_type", StringType()), StructField("cnt", LongType())])
+DAILY_TOTALS = StructType(
+    [
+        StructField("landing_day", DateType()),
+        StructField("accepted", LongType()),
+        StructField("rejected", LongType()),
+        StructField("total_amount", DecimalType(20, 2)),
+    ]
+)
+BOOKING_DAYS = StructType([StructField("booking_day", DateType()), StructField("transactions", LongType()), StructField("total_amount", _TOTAL)])
+ALERTS = StructType(
+    [
+        StructField("file_name", StringType()),
+        StructField("line_no", IntegerType()),
+        StructField("account_id", LongType()),
+        StructField("age", IntegerType()),
+        StructField("country", StringType()),
+        StructField("amount", DecimalType(18, 2)),
+        StructField("transaction_date", DateType()),
+        StructField("landed_at", TimestampNTZType()),
+    ]
+)
+
 
 def _start(stream_writer, checkpoint: str, available_now: bool, processing_time: str | None, name: str | None) -> StreamingQuery:
     writer = stream_writer.option("checkpointLocation", checkpoint)
@@ -53,9 +79,17 @@ def _write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
-def read_batches(spark: SparkSession, path: str) -> DataFrame:
-    """Rows appended by a ``foreachBatch`` job, without the batch column."""
-    return spark.read.parquet(path).drop(BATCH_COLUMN)
+def _read_log(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Rows with their batch; a declared schema lets a log without any row read as an empty table."""
+    return spark.read.schema(StructType([*schema.fields, StructField(BATCH_COLUMN, LongType())])).parquet(path)
+
+
+def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Rows appended by a ``foreachBatch`` job, without the batch column.
+
+    ``schema`` is ``LANDED_TRANSACTIONS``, ``QUARANTINE`` or ``ALERTS``.
+    """
+    return _read_log(spark, path, schema).drop(BATCH_COLUMN)
 
 
 # --- Ingestion -------------------------------------------------------------------
@@ -103,11 +137,14 @@ def start_account_balances(
     available_now: bool = False,
     processing_time: str | None = None,
     name: str | None = None,
+    snapshots: str | None = None,
 ) -> StreamingQuery:
     """Maintain each id's balance and latest booking date as files land.
 
     The state holds one exact decimal sum and one date per id; each batch
-    appends the ids it changed to a log at ``path``.
+    appends the ids it changed to a log at ``path``. With ``snapshots``, each
+    batch also publishes the complete table there, made from the one before it
+    and the batch's changes.
     """
     totals = accepted_stream(lines).groupBy("id").agg(
         F.max("transaction_date").alias("latest_date"),
@@ -116,6 +153,8 @@ def start_account_balances(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         _write_batch_partition(batch, path, batch_id)
+        if snapshots:
+            compact_account_balances(batch.sparkSession, path, snapshots)
 
     return _start(
         totals.writeStream.outputMode("update").foreachBatch(write), checkpoint, available_now, processing_time, name
@@ -151,7 +190,7 @@ def _latest_snapshot(spark: SparkSession, snapshots: str | None) -> tuple[DataFr
 def _current_balances(spark: SparkSession, path: str, snapshots: str | None) -> tuple[DataFrame, int]:
     snapshot, through = _latest_snapshot(spark, snapshots)
     # Partition pruning: only the log batches after the snapshot are read.
-    log = spark.read.parquet(path).where(F.col(BATCH_COLUMN) > through)
+    log = _read_log(spark, path, BALANCES).where(F.col(BATCH_COLUMN) > through)
     if snapshot is not None:
         log = snapshot.unionByName(log)
     return _newest_balances(log), through
@@ -202,10 +241,8 @@ def compact_account_balances(spark: SparkSession, path: str, snapshots: str) ->
 
 
 def _publish_whole(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-
-    return write
+    """Write the whole table as a version of its own, so readers always find a complete one."""
+    return lambda batch, batch_id: _write_batch_partition(batch, path, batch_id)
 
 
 def start_account_type_counts(
@@ -243,13 +280,13 @@ def start_daily_landed_totals(
     """Maintain per UTC landing day the accepted and rejected lines and the accepted money.
 
     Lines are grouped into one-day windows of landing time; header and
-    empty lines count in neither column.
+    empty lines count in neither column, but give their day a row.
     """
-    parsed = parse_landed_lines(lines)
+    parsed = parse_landed_lines(lines, keep_ignored=True)
     accepted = F.col("reason").isNull()
     daily = parsed.groupBy(F.window("landed_at", "1 day").alias("day")).agg(
         F.count_if(accepted).alias("accepted"),
-        F.count_if(~accepted).alias("rejected"),
+        F.count_if(F.col("reason") != IGNORED).alias("rejected"),
         F.sum(F.when(accepted, F.col("amount"))).alias("total"),
     )
     published = daily.select(
@@ -267,8 +304,11 @@ def start_daily_landed_totals(
     )
 
 
-def read_published(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+def read_published(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The newest version of a published table; ``schema`` is ``TYPE_COUNTS`` or ``DAILY_TOTALS``."""
+    versions = _read_log(spark, path, schema)
+    newest = versions.agg(F.max(BATCH_COLUMN)).first()[0]
+    return versions.where(F.col(BATCH_COLUMN) == F.lit(newest)).drop(BATCH_COLUMN)
 
 
 # --- Alerts (join with the accounts table, per-batch partitions) ----------------
@@ -365,7 +405,7 @@ def start_booking_day_totals(
 
 def read_booking_day_totals(spark: SparkSession, path: str) -> DataFrame:
     """The current per-day totals: the newest logged row per booking day."""
-    log = spark.read.parquet(path)
+    log = _read_log(spark, path, BOOKING_DAYS)
     newest = log.groupBy("booking_day").agg(
         F.max_by(F.struct("transactions", "total_amount"), BATCH_COLUMN).alias("row")
     )

@@ -67,7 +67,7 @@ def test_every_line_is_accepted_rejected_or_ignored(spark):
 def test_import_writes_table_and_quarantine(spark):
     base = tempfile.mkdtemp(prefix="ledgerspark-import-")
     table, quarantine = landed.import_landed_lines(
-        lines_frame(spark, [line for line, _ in LINES]), f"{base}/t", f"{base}/q"
+        lines_frame(spark, [line for line, _ in LINES]), f"{base}/lines"
     )
     assert table.count() == sum(1 for _, o in LINES if o and o[0] == "accepted")
     assert quarantine.count() == sum(1 for _, o in LINES if o and o[0] != "accepted")
