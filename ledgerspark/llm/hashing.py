@@ -42,6 +42,20 @@ def _powers_up_to(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[0][:n], _powers[1][:n]
 
 
+def to_planes(values: np.ndarray) -> bytes:
+    """Numbers as all their first bytes, then all second bytes, and so on.
+
+    Sorted and small numbers share most upper bytes, so shuffles compress them well in this order.
+    """
+    return np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+
+
+def from_planes(packed: pa.Array | pa.ChunkedArray, kind: type) -> np.ndarray:
+    """The numbers of all of a column's values that ``to_planes`` made, end to end."""
+    planes = [np.frombuffer(p.as_buffer(), np.uint8).reshape(np.dtype(kind).itemsize, -1) for p in packed]
+    return np.concatenate([np.ascontiguousarray(p.T).view(kind).ravel() for p in planes])
+
+
 def text_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of all texts end to end, and the offsets of the texts. NULL is empty."""
     if isinstance(texts, pa.ChunkedArray):

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .hashing import _CODES, _powers_up_to, mix, row_slices, text_bytes
+from .hashing import _CODES, _powers_up_to, from_planes, mix, row_slices, text_bytes, to_planes
 from .storage import save
 
 LENGTH = 50
@@ -85,7 +85,7 @@ class _Chunk:
         self.repeated = np.zeros(len(self.data) + 1, np.int64)
         self.keys, self.owner = core, self.ids[self.row]
         if 0 in answers:
-            several = self._replies(answers[0])
+            several = answers[0][self.distinct()[3]]
             self.first, self.last, self.row = self.first[several], self.last[several], self.row[several]
             self.keys, self.owner = whole[several], self.ids[self.row]
         if 1 in answers:
@@ -103,15 +103,22 @@ class _Chunk:
             earlier = self.windows[self._earlier(answers[2])]
             self._remove(earlier, earlier + length)
 
-    def _replies(self, answer: np.ndarray) -> np.ndarray:
-        return answer[np.unique(self.keys, return_inverse=True)[1]] if len(self.keys) else np.zeros(0, bool)
+    def distinct(self) -> tuple[np.ndarray, ...]:
+        """Distinct keys in order, the smallest and largest document of each, and every key's place among them."""
+        order = np.argsort(self.keys)
+        keys, owner = self.keys[order], self.owner[order]
+        new = np.r_[True, keys[1:] != keys[:-1]][: len(keys)]
+        first = np.flatnonzero(new)
+        if not len(first):
+            return keys, owner, owner, order
+        place = np.empty(len(keys), np.int64)
+        place[order] = np.cumsum(new) - 1
+        return keys[first], np.minimum.reduceat(owner, first), np.maximum.reduceat(owner, first), place
 
     def _earlier(self, answer: np.ndarray) -> np.ndarray:
         """Whether a smaller document holds the key, in another chunk or in this one."""
-        keys, place = np.unique(self.keys, return_inverse=True)
-        lowest = np.full(len(keys), np.iinfo(np.int64).max)
-        np.minimum.at(lowest, place, self.owner)
-        return self._replies(answer) | (lowest[place] < self.owner)
+        _, lowest, _, place = self.distinct()
+        return answer[place] | (lowest[place] < self.owner)
 
     def _remove(self, start: np.ndarray, end: np.ndarray) -> None:
         np.add.at(self.repeated, start, 1)
@@ -133,18 +140,13 @@ def _with_levels(answers: dict[int, np.ndarray], levels: int) -> dict[int, np.nd
 def _ask(chunks: DataFrame, answers: DataFrame | None, level: int, buckets: int, length: int) -> DataFrame:
     def ask(chunk: pa.Table, answered: pa.Table | None = None) -> pa.Table:
         state = _Chunk(chunk, _with_levels(_read(answered), level), length)
-        order = np.lexsort((state.owner, state.keys))
-        keys, owner = state.keys[order], state.owner[order]
-        first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][: len(keys)])
-        last = np.r_[first[1:], len(keys)] - 1 if len(first) else first
-        several = owner[first] != owner[last]
-        keys, owner = keys[first], owner[first]
+        keys, lowest, highest, _ = state.distinct()
         edges = np.array([(k << 64) // buckets for k in range(1, buckets)], dtype=np.uint64)
         bounds = np.r_[0, np.searchsorted(keys, edges), len(keys)]
         full = np.flatnonzero(np.diff(bounds))
-        cut = lambda values: pa.array([values[bounds[k] : bounds[k + 1]].tobytes() for k in full], pa.binary())
+        cut = lambda values: pa.array([to_planes(values[bounds[k] : bounds[k + 1]]) for k in full], pa.binary())
         number = chunk["chunk"][0].as_py() if chunk.num_rows else 0
-        return pa.table({"bucket": pa.array(full, pa.int32()), "chunk": pa.array([number] * len(full), pa.int32()), "keys": cut(keys), "lowest": cut(owner), "several": cut(several)})
+        return pa.table({"bucket": pa.array(full, pa.int32()), "chunk": pa.array([number] * len(full), pa.int32()), "keys": cut(keys), "lowest": cut(lowest), "several": cut(lowest != highest)})
 
     schema = "bucket int, chunk int, keys binary, lowest binary, several binary"
     if answers is None:
@@ -156,15 +158,14 @@ def _answer(asked: DataFrame, level: int) -> DataFrame:
     """For every key asked, whether a smaller document holds it; at the first level, whether several do."""
 
     def answer(part: pa.Table) -> pa.Table:
-        read = lambda name, kind: np.concatenate([np.frombuffer(b.as_buffer(), kind) for b in part[name]])
-        keys, lowest = read("keys", np.uint64), read("lowest", np.int64)
-        order = np.argsort(keys, kind="stable")
+        keys, lowest = from_planes(part["keys"], np.uint64), from_planes(part["lowest"], np.int64)
+        order = np.argsort(keys)
         first = np.flatnonzero(np.r_[True, keys[order][1:] != keys[order][:-1]])
         each = np.repeat(np.arange(len(first)), np.diff(np.r_[first, len(keys)]))
         least = np.minimum.reduceat(lowest[order], first)
         reply = np.empty(len(keys), bool)
         if level == 0:
-            several = np.logical_or.reduceat(read("several", np.bool_)[order], first)
+            several = np.logical_or.reduceat(from_planes(part["several"], np.bool_)[order], first)
             reply[order] = (several | (np.maximum.reduceat(lowest[order], first) != least))[each]
         else:
             reply[order] = least[each] < lowest[order]

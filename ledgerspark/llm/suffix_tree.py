@@ -25,7 +25,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .hashing import mix, word_hashes
+from .hashing import from_planes, mix, to_planes, word_hashes
 from .storage import save
 
 CHUNK_BYTES = 6_000_000
@@ -132,8 +132,8 @@ def _ask(chunks: DataFrame, answers: DataFrame | None, level: int, buckets: int,
         bounds = np.r_[0, np.searchsorted(keys >> _LOW, edges), len(keys)]
         full = np.flatnonzero(np.diff(bounds))
         # Five bytes tell the words after one context apart.
-        short = (tokens >> np.uint64(24)).view(np.uint8).reshape(-1, 8)[:, :5]
-        cut = lambda values: pa.array([values[bounds[k] : bounds[k + 1]].tobytes() for k in full], pa.binary())
+        short = np.ascontiguousarray((tokens >> np.uint64(24)).view(np.uint8).reshape(-1, 8)[:, :5]).view("V5").ravel()
+        cut = lambda values: pa.array([to_planes(values[bounds[k] : bounds[k + 1]]) for k in full], pa.binary())
         number = chunk["chunk"][0].as_py() if chunk.num_rows else 0
         return pa.table(
             {
@@ -156,10 +156,9 @@ def _answer(asked: DataFrame, level: int) -> DataFrame:
     """Total counts for every pair asked; contexts that fail the test count as never seen."""
 
     def answer(part: pa.Table) -> pa.Table:
-        read = lambda name, kind: np.concatenate([np.frombuffer(b.as_buffer(), kind) for b in part[name]])
-        contexts, counts = read("contexts", np.uint64), read("counts", np.uint32).astype(np.int64)
+        contexts, counts = from_planes(part["contexts"], np.uint64), from_planes(part["counts"], np.uint32).astype(np.int64)
         short = np.zeros((len(contexts), 8), np.uint8)
-        short[:, :5] = read("words", np.uint8).reshape(-1, 5)
+        short[:, :5] = from_planes(part["words"], "V5").view(np.uint8).reshape(-1, 5)
         order, first = _distinct(contexts, short.view(np.uint64).ravel())
         pair = np.empty(len(order), np.int64)
         pair[order] = np.repeat(np.arange(len(first)), np.diff(np.r_[first, len(order)]))
@@ -171,7 +170,7 @@ def _answer(asked: DataFrame, level: int) -> DataFrame:
         followers = np.add.reduceat((count > 0).astype(np.int64), start)
         if level:
             # Gain over the suffix in predicting every training word from the others.
-            p = np.exp(read("log_p", np.float16)[order[first]].astype(float))
+            p = np.exp(from_planes(part["log_p"], np.float16)[order[first]].astype(float))
             seen = count > 0
             n, c = total[context[seen]], count[seen]
             others = followers[context[seen]] - (c == 1)
