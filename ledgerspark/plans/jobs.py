@@ -289,6 +289,11 @@ def late_landed_transactions(spark: SparkSession, source: str) -> DataFrame:
     return landing.late_landed_transactions(accepted)
 
 
+def landing_delay_profile(spark: SparkSession, source: str) -> DataFrame:
+    """Accepted lines per landing day, with the median and 90th percentile of days since booking."""
+    return landing.landing_delay_profile(_landed_lines(spark, source))
+
+
 # --- Reconciliation ----------------------------------------------------------
 
 
@@ -310,6 +315,11 @@ def balance_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     return reconciliation.balance_reconciliation(*_feed_and_extract(spark, source))
 
 
+def balance_difference_explained(spark: SparkSession, source: str) -> DataFrame:
+    """Differing 2021 balances, split into amounts due to amended, missing and new rows."""
+    return reconciliation.balance_difference_explained(*_feed_and_extract(spark, source))
+
+
 def written_report_check(spark: SparkSession, source: str) -> DataFrame:
     """Write the 2021 balance table of the feed (actual) and of the extract
     (expected) as CSV folders, read both back with inferred types and return

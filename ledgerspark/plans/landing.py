@@ -1,12 +1,13 @@
-"""Checks on landed transaction files: files landed twice, and late arrivals."""
+"""Checks on landed transaction files: files landed twice, late arrivals and the delay per day."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.dates import utc_day
 from ledgerspark.operators.keys import without_key
+from ledgerspark.sources.landed import parse_landed_lines
 
 
 def relanded_files(lines: DataFrame) -> DataFrame:
@@ -66,3 +67,35 @@ def late_landed_transactions(accepted: DataFrame, days: int = 7) -> DataFrame:
         .where(F.col("days_late") > days)
         .select("file_name", "line_no", "id", "transaction_date", "landed_at", "days_late")
     )
+
+
+def landing_delay_profile(lines: DataFrame) -> DataFrame:
+    """Accepted lines and the spread of their delay, per UTC day of landing.
+
+    A delay is the number of days from a line's booking date to its landing
+    day, negative for later bookings. ``median_days`` and ``p90_days`` are the
+    delays at ranks ``ceil(0.5 * n)`` and ``ceil(0.9 * n)`` of the day's ``n``
+    delays in ascending order; both are NULL on a day without any. Days whose
+    files hold no accepted line count 0.
+
+    Lines are first counted per day and delay, so the ranking sees a day's
+    distinct delays, not its lines.
+    """
+    parsed = parse_landed_lines(lines, keep_ignored=True)
+    day = utc_day("landed_at", parsed.schema["landed_at"].dataType)
+    per_delay = (
+        parsed.select(day.alias("landing_day"), F.datediff(day, "transaction_date").alias("delay"), F.col("reason").isNull().alias("accepted"))
+        .groupBy("landing_day", "delay")
+        .agg(F.count_if("accepted").alias("accepted"))
+    )
+    dated = F.when(F.col("delay").isNotNull(), F.col("accepted"))
+    of_day = Window.partitionBy("landing_day")
+    ranked = per_delay.select(
+        "*",
+        F.sum(dated).over(of_day).alias("delays"),
+        F.sum(dated).over(of_day.orderBy("delay").rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("up_to"),
+    )
+    at_rank = lambda percent: F.min(F.when(100 * F.col("up_to") >= percent * F.col("delays"), F.col("delay")))
+    return ranked.groupBy("landing_day").agg(
+        F.sum("accepted").alias("accepted"), at_rank(50).alias("median_days"), at_rank(90).alias("p90_days")
+    )

@@ -132,3 +132,11 @@ def test_late_landed_counts_calendar_days(spark):
     got = landing.late_landed_transactions(accepted).select("line_no", "days_late")
     same_rows(got, [(3, 8), (5, 799)])
     assert landing.late_landed_transactions(accepted, days=8).where(F.col("line_no") == 3).count() == 0
+
+
+def test_delay_profile_takes_whole_ranks_and_keeps_empty_days(spark):
+    # Made-up files: delays of 0, 1, 2 and 9 days, an undated line and a rejected one; then a day with a header alone.
+    dates = ["2021-03-10", "2021-03-01", "2021-03-09", "2021-03-08", "", "2021-02-30"]
+    first = lines_frame(spark, [f"5000000001;Personal;1.0;VD;{d}" for d in dates])
+    second = lines_frame(spark, [landed.HEADER], "in/b.csv", LANDED + dt.timedelta(days=1))
+    same_rows(landing.landing_delay_profile(first.union(second)), [(dt.date(2021, 3, 10), 5, 1, 9), (dt.date(2021, 3, 11), 0, None, None)])
