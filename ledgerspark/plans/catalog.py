@@ -138,10 +138,22 @@ def report_by_name(name: str, form: str = "df") -> Report:
     raise KeyError(name)
 
 
+def _row_counts_sql(label: str, texts: dict[str, str]) -> str:
+    """DuckDB SQL giving the row count of each of ``texts`` by its name."""
+    return "\nUNION ALL\n".join(f"SELECT '{name}' AS {label}, (SELECT count(*) FROM (\n{text}\n)) AS rows" for name, text in texts.items())
+
+
 def duckdb_check_sql(name: str) -> str:
     """DuckDB SQL stating what the query ``name`` returns, over the stored tables.
 
     Used as an independent check of the Spark plans; the texts live in
-    ``plans/duckdb`` and read the stored tables by their names.
+    ``plans/duckdb`` and read the stored tables by their names. Exports return
+    the row counts of the reports they write, so theirs is put together from
+    the reports' texts.
     """
+    if name in ("report_export_csv", "report_export_parquet"):
+        return _row_counts_sql("task", {f"{rep.group}.{rep.task}": duckdb_check_sql(rep.name("df")) for rep in REPORTS})
+    if name == "sql_folder_export":
+        in_folders = [rep for rep in REPORTS if rep.group <= 4]
+        return _row_counts_sql("file", {rep.sql_file.rpartition("/")[2]: duckdb_check_sql(rep.name("sql")) for rep in in_folders})
     return resources.files("ledgerspark.plans").joinpath("duckdb", f"{name}.sql").read_text(encoding="utf-8")
