@@ -1,9 +1,11 @@
 """Near-duplicate vectors through an index of nearest reference points.
 
-Reference points (pivots) are a small random sample of the vectors. Each
-vector is described by its nearest pivots in order. Similar vectors have most
-of them in common, so inverted lists from pivot to vectors bring candidates
-together; those that share enough pivots are verified by their exact cosine.
+Reference points (pivots) are a small random sample of the vectors, kept apart
+from each other: a large group of similar vectors would otherwise supply many
+pivots, and its members differ in which of those are nearest. Each vector is
+described by its nearest pivots in order. Similar vectors have most of them in
+common, so inverted lists from pivot to vectors bring candidates together;
+those that share enough pivots are verified by their exact cosine.
 
 A list is compared in blocks of bounded size, each pair of blocks in a task of
 its own. A pair of vectors that meets in several lists counts in the first
@@ -19,7 +21,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType
 
 from .components import connected_components
 from .storage import save
@@ -28,6 +30,8 @@ PIVOTS = 128
 NEAREST = 10
 SHARED = 3
 BLOCK_ROWS = 1500
+APART = 0.8
+SAMPLE = 4
 
 
 def usable(vector: str):
@@ -52,6 +56,38 @@ def _describe(pivots: np.ndarray, nearest: int):
     return describe
 
 
+def _far_from(pivots: np.ndarray):
+    @F.pandas_udf(BooleanType())
+    def far(vectors: pd.Series) -> pd.Series:
+        if not len(vectors):
+            return pd.Series([], dtype=bool)
+        return pd.Series((_unit(vectors) @ pivots.T).max(1) < APART)
+
+    return far
+
+
+def _choose_pivots(good: DataFrame, count: int) -> np.ndarray:
+    """Up to ``count`` sampled unit vectors, no two with a cosine of ``APART`` or more.
+
+    Samples are drawn from the vectors that no pivot is close to yet, so fewer
+    are returned only if every vector is close to one.
+    """
+    chosen: list[np.ndarray] = []
+    while len(chosen) < count:
+        left = good.where(_far_from(np.array(chosen))("embedding")) if chosen else good
+        sample = left.orderBy(F.xxhash64("vec_id", F.lit(3)), "vec_id").limit(SAMPLE * count).select("embedding").collect()
+        if not sample:
+            break
+        before = len(chosen)
+        for point in _unit([r["embedding"] for r in sample]):
+            # The first of a sample always counts, so that every pass adds one.
+            if len(chosen) < count and (len(chosen) == before or (np.array(chosen) @ point).max() < APART):
+                chosen.append(point)
+        if len(sample) < SAMPLE * count:
+            break
+    return np.array(chosen)
+
+
 def _smallest_connected(linked: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """For each node of a symmetric link matrix, the smallest id connected with it."""
     low = ids.copy()
@@ -105,10 +141,9 @@ def near_duplicates(
     """
     vectors = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"), "label")
     good = vectors.where(F.col("label").isNotNull() & F.col("vec_id").isNotNull() & usable("embedding"))
-    sample = good.orderBy(F.xxhash64("vec_id", F.lit(3)), "vec_id").limit(pivots).select("embedding").collect()
-    if not sample:
+    points = _choose_pivots(good, pivots)
+    if not len(points):
         return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    points = _unit([r["embedding"] for r in sample])
     nearest = min(nearest, len(points))
     listed = good.withColumn("near", _describe(points, nearest)("embedding")).withColumn("pivot", F.explode("near"))
     # Lists are cut into as many blocks as their length asks for; every pair of blocks meets once.

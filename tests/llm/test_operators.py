@@ -115,6 +115,17 @@ def test_vectors_link_as_by_brute_force(spark):
     assert all(found[k]["n_links"] == 0 and found[k]["kept"] for k in (900, 901, 902, 903))
 
 
+def test_vectors_of_one_large_group_link(spark):
+    rnd = np.random.default_rng(4)
+    unit = rnd.normal(size=(900, 64))
+    unit[::3] = unit[0] + rnd.normal(size=(300, 64)) * 0.2
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    found = pivot_index.near_duplicates(spark.createDataFrame([(k, v.tolist(), 1) for k, v in enumerate(unit)], "vec_id long, embedding array<double>, label int"))
+    links = (unit @ unit.T >= 0.93).sum() - len(unit)
+    assert links > 50_000
+    assert 0.95 * links <= found.agg(F.sum("n_links")).first()[0] <= links
+
+
 def test_mix_meets_targets(docs, texts):
     sized = docs.withColumn("size", mixing.word_count(F.col("text")))
     rows = mixing.mix_sources(sized, F.col("doc_id")).collect()
