@@ -1,34 +1,38 @@
 """Finding and removing personal data.
 
 Patterns find e-mail addresses, IP addresses, payment card numbers and phone
-numbers. These protected values can also be given away by what stands next to
-them: a name that occurs in the corpus hardly anywhere but beside one address
-reveals that address. Co-occurrence over the whole corpus measures this. With
-``p`` the share of documents holding a value, a term or both, the term
-discloses the share ``log(p(both) / (p(term) p(value))) / -log(p(value))`` of
-the value's information; terms above a threshold are masked with it.
-
-Copies of one document say nothing about a term, so a pair only counts when it
-was seen in several different surroundings.
+numbers. These protected values can also be given away by words: a name that
+occurs in the corpus hardly anywhere but in documents with one address reveals
+that address. Co-occurrence in whole documents measures this. With ``p`` the
+probability of the value in a document that holds the term, and ``q`` that in
+any document, the term discloses the share ``log(p / q) / -log(q)`` of the
+value's information. Terms above a threshold are masked in all documents with a value.
+
+Most values stand in one document only, so evidence is pooled over values that
+share a part: an address's domain and the names in it, and an IP address's
+network. ``p`` is estimated from the other documents with the term, plus half a
+document in which the value is as frequent as anywhere, or certain if the term
+is a name in the address. So a word that merely stands once, beside a value,
+discloses nothing, while a rare name spelt out in an address does. Copies of
+one document count as one.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+import zlib
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructType
 
 from .storage import save
 
 KINDS = ("email", "ip", "card", "phone", "term")
 SPANS = ArrayType(StructType().add("start", IntegerType()).add("kind", IntegerType()).add("end", IntegerType()))
-NEIGHBOURS = ArrayType(
-    StructType().add("value", StringType()).add("term", StringType()).add("start", IntegerType()).add("end", IntegerType()).add("around", StringType())
-)
+PARTS = StructType().add("parts", ArrayType(StringType())).add("names", ArrayType(StringType())).add("passage", LongType())
 
 LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
@@ -37,8 +41,11 @@ IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
+SPACE = r"[\x20\x09-\x0D]+"
 PUNCTUATION = ".,;:!?()[]{}<>\"'|*#&%$"
-REACH_WORDS, REACH_CHARS = 5, 200
+NAME = re.compile(r"[a-z]{2,}")
+HALF = 0.5
+BROADCAST_BYTES = 16_000_000
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -77,57 +84,91 @@ def find_patterns(text: str | None) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-def find_neighbours(text: str | None) -> list[tuple[str, str, int, int, str]]:
-    """Terms within five words of a protected value, with the value and a digest of the surroundings."""
-    out = []
-    spans = find_patterns(text)
-    for start, _, end in spans:
-        low, high = max(0, start - REACH_CHARS), min(len(text), end + REACH_CHARS)
-        left = [m for m in WORD.finditer(text, low, start) if low == 0 or m.start() > low][-REACH_WORDS:]
-        right = [m for m in WORD.finditer(text, end, high) if high == len(text) or m.end() < high][:REACH_WORDS]
-        around = [m[0].strip(PUNCTUATION).lower() for m in (*left, *right)]
-        for k, m in enumerate((*left, *right)):
-            term = around[k]
-            first = m.start() + len(m[0]) - len(m[0].lstrip(PUNCTUATION))
-            if len(term) > 1 and not any(a < first + len(term) and first < b for a, _, b in spans):
-                # The surroundings without the term itself, nearest words first to tell copies apart.
-                rest = " ".join(w for i, w in enumerate(around) if i != k)
-                out.append((text[start:end], term, first, first + len(term), rest))
-    return out
+def find_parts(text: str | None) -> tuple[list[str], list[str], int] | None:
+    """Protected values and the parts they may share, the names among these, and a passage that copies have in common."""
+    parts, names = set(), set()
+    for start, kind, end in find_patterns(text):
+        value = text[start:end].lower()
+        parts.add(value)
+        if kind == 0:
+            local, domain = value.split("@")
+            parts.add(f"@{domain}")
+            names.update(NAME.findall(local))
+        elif kind == 1:
+            parts.add(value[: value.rindex(".") + 1])
+    if not parts:
+        return None
+    words = text.lower().split()
+    passage = min(zlib.crc32(" ".join(words[k : k + 3]).encode("utf-8", "replace")) for k in range(max(1, len(words) - 2)))
+    return sorted(parts | names), sorted(names), passage
+
+
+def find_terms(text: str, terms: Iterable[str], spans: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """``(start, kind, end)`` of every place of ``terms`` outside ``spans``, which are ordered."""
+    wanted, found, k, reached = set(terms), [], 0, 0
+    for m in WORD.finditer(text):
+        term = m[0].strip(PUNCTUATION)
+        if term.lower() in wanted:
+            start = m.start() + len(m[0]) - len(m[0].lstrip(PUNCTUATION))
+            while k < len(spans) and spans[k][0] < start + len(term):
+                reached = max(reached, spans[k][2])
+                k += 1
+            if reached <= start:
+                found.append((start, KINDS.index("term"), start + len(term)))
+    return found
 
 
 @F.pandas_udf(SPANS)
-def pattern_spans(texts: pd.Series) -> pd.Series:
-    return pd.Series([[{"start": a, "kind": k, "end": b} for a, k, b in find_patterns(t)] for t in texts], dtype=object)
-
-
-@F.pandas_udf(NEIGHBOURS)
-def neighbour_terms(texts: pd.Series) -> pd.Series:
-    names = ("value", "term", "start", "end", "around")
-    return pd.Series([[dict(zip(names, row, strict=True)) for row in find_neighbours(t)] for t in texts], dtype=object)
-
+def protected_spans(texts: pd.Series, terms: pd.Series) -> pd.Series:
+    out = []
+    for text, given in zip(texts, terms, strict=True):
+        spans = find_patterns(text)
+        if given is not None:
+            spans = sorted(spans + find_terms(text, given, spans))
+        out.append([{"start": a, "kind": k, "end": b} for a, k, b in spans])
+    return pd.Series(out, dtype=object)
 
-def disclosing_terms(near: DataFrame, docs: DataFrame, text: str = "text", threshold: float = 0.9, min_surroundings: int = 3) -> DataFrame:
-    """``value`` and ``term`` of the pairs in which the term gives the value away.
 
-    ``near`` has a row for each term beside a value. The term's frequency is
-    counted over all of ``docs``.
-    """
-    pairs = near.groupBy("value", "term").agg(F.countDistinct("around").alias("surroundings"), F.countDistinct("row").alias("both"))
-    values = near.groupBy("value").agg(F.countDistinct("row").alias("with_value"))
-    words = F.transform(F.regexp_extract_all(F.lower(F.coalesce(F.col(text), F.lit(""))), F.lit(WORD.pattern), F.lit(0)), lambda w: F.btrim(w, F.lit(PUNCTUATION)))
-    with_term = docs.select(F.explode(F.array_distinct(words)).alias("term")).groupBy("term").agg(F.count("*").alias("with_term"))
-    total = docs.agg(F.count("*").alias("total"))
-    share = lambda c: F.col(c) / F.col("total")
-    disclosed = F.log(share("both") / (share("with_term") * share("with_value"))) / F.greatest(-F.log(share("with_value")), F.lit(1e-9))
-    return (
-        pairs.where(F.col("surroundings") >= min_surroundings)
-        .join(values, "value")
-        .join(with_term, "term")
-        .crossJoin(F.broadcast(total))  # one row
-        .where(disclosed >= threshold)
-        .select("value", "term")
+@F.pandas_udf(PARTS)
+def value_parts(texts: pd.Series) -> pd.DataFrame:
+    return pd.DataFrame([find_parts(t) or (None, None, None) for t in texts], columns=PARTS.names).astype({"passage": "Int64"})
+
+
+def _words(text: str) -> Column:
+    """The different words of a text, in lower case and without punctuation around them."""
+    words = F.array_distinct(F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), SPACE))
+    return F.array_distinct(F.filter(F.transform(words, lambda w: F.btrim(w, F.lit(PUNCTUATION))), lambda w: F.length(w) > 1))
+
+
+def disclosing_terms(docs: DataFrame, text: str = "text", threshold: float = 0.9) -> DataFrame:
+    """Each ``term`` that gives a protected value, or a part that values share, away."""
+    found = docs.select(F.col(text), value_parts(text).alias("value")).where("value.parts IS NOT NULL")
+    found = save(found.select(F.monotonically_increasing_id().alias("doc"), "value.*", _words(text).alias("words")))
+    parts = found.select("doc", "passage", F.explode("parts").alias("part"))
+    with_part = parts.groupBy("part").agg(F.count("*").alias("with_part"))
+    total, most = docs.count(), with_part.agg(F.max("with_part")).first()[0] or 0
+    # An address holds the names in it, also where these don't stand as words.
+    held = found.select("doc", "names", F.explode(F.array_union("words", "names")).alias("term"))
+    with_value = held.groupBy("term").agg(F.count("*").alias("with_value"), F.max(F.array_contains("names", F.col("term"))).alias("named"))
+    spelt = found.select(F.explode(F.array_except("names", "words")).alias("term"))
+    with_term = docs.select(F.explode(_words(text)).alias("term")).union(spelt).groupBy("term").agg(F.count("*").alias("with_term"))
+    # Bounds that every disclosing term keeps: p is at most the share of its documents that hold the value.
+    chance = max(total, 1) ** (threshold - 1) * (1 - 1e-9)
+    likely = with_value.where("with_value > 1 OR named").join(with_term, "term").where(
+        (F.col("with_value") >= chance * F.col("with_term")) & (F.col("with_term") * chance <= float(most) ** threshold)
+    )
+    own = F.col("part") == F.col("term")
+    pairs = (
+        held.select("doc", "term")
+        .join(likely.select("term", "with_term"), "term")
+        .join(parts.join(with_part, "part"), "doc")
+        .where(own | (F.col("with_part") > 1))
+        .groupBy("part", "term")
+        .agg(F.count("*").alias("both"), F.countDistinct("passage").alias("seen"), F.first("with_part").alias("with_part"), F.first("with_term").alias("with_term"))
     )
+    usual = F.col("with_part") / F.lit(total)
+    p = (F.col("seen") - 1 + HALF * F.when(own, 1.0).otherwise(usual)) / (F.col("seen") * F.col("with_term") / F.col("both") - 1 + HALF)
+    return pairs.where(F.log(p / usual) / F.greatest(-F.log(usual), F.lit(1e-9)) >= threshold).select("term").distinct()
 
 
 def mark_personal_data(df: DataFrame, *keys: Column, text: str = "text") -> DataFrame:
@@ -137,20 +178,12 @@ def mark_personal_data(df: DataFrame, *keys: Column, text: str = "text") -> Data
     the same spans. NULL and empty texts have none.
     """
     row = F.xxhash64(*keys, F.col(text))
-    near = save(df.select(row.alias("row"), F.explode(neighbour_terms(text)).alias("near")).select("row", "near.*"))
-    terms = (
-        near.join(disclosing_terms(near, df, text), ["value", "term"])
-        .groupBy("row")
-        .agg(F.collect_set(F.struct(F.col("start"), F.lit(KINDS.index("term")).alias("kind"), F.col("end"))).alias("__terms"))
-        .withColumnRenamed("row", "__row")
-    )
-    none = F.array().cast(SPANS)
-    return (
-        df.withColumns({"__row": row, "__base": pattern_spans(text)})
-        .join(terms, "__row", "left")
-        .withColumn("spans", F.array_sort(F.concat(F.col("__base"), F.coalesce(F.col("__terms"), none))))
-        .drop("__row", "__base", "__terms")
-    )
+    disclosing = save(disclosing_terms(df, text))
+    if (disclosing.agg(F.sum(F.octet_length("term"))).first()[0] or 0) <= BROADCAST_BYTES:
+        disclosing = F.broadcast(disclosing)  # spares a shuffle of all words
+    places = df.where(value_parts(text)["parts"].isNotNull()).select(row.alias("__row"), F.explode(_words(text)).alias("term"))
+    terms = places.join(disclosing, "term").groupBy("__row").agg(F.collect_set("term").alias("__terms"))
+    return df.withColumn("__row", row).join(terms, "__row", "left").withColumn("spans", protected_spans(text, "__terms")).drop("__row", "__terms")
 
 
 def describe(spans: Column) -> Column:

@@ -178,10 +178,23 @@ def test_personal_data_and_terms_that_give_it_away(spark):
         assert [(a, b) for a, k, b in personal_data.find_patterns(text) if k == 0] == [m.span() for m in address.finditer(text)]
 
 
+def _masked(spark, texts: list[str]) -> list[str]:
+    marked = personal_data.mark_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), F.col("doc_id"))
+    return [r["masked"] for r in marked.orderBy("doc_id").select(personal_data.mask("text", "spans").alias("masked")).collect()]
+
+
+def test_rare_names_in_addresses_are_masked_and_ordinary_words_stay(spark):
+    # Names and addresses are made up for the test.
+    texts = ["Once seen Veltranis wrote from veltranis.7@mail.example.com today", "the river.12@mail.example.com address"]
+    out = _masked(spark, texts + [f"the river {k} flows" for k in range(60)])
+    assert out[:3] == ["Once seen <term> wrote from <email> today", "the <email> address", "the river 0 flows"]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert ngram_join.near_copies(none).count() == 0
     assert repeats.remove_repeats(none).count() == 0
     assert suffix_tree.score_texts(none, F.lit(False)).count() == 0
     assert mixing.mix_sources(none, F.col("doc_id")).count() == 0
+    assert personal_data.mark_personal_data(none, F.col("doc_id")).count() == 0
     assert sharding.assign_shards(none, F.col("doc_id")).count() == 0
