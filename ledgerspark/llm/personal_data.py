@@ -6,7 +6,7 @@ occurs in the corpus hardly anywhere but in documents with one address reveals
 that address. Co-occurrence in whole documents measures this. With ``p`` the
 probability of the value in a document that holds the term, and ``q`` that in
 any document, the term discloses the share ``log(p / q) / -log(q)`` of the
-value's information. Terms above a threshold are masked in all documents with a value.
+value's information. Terms above a threshold are masked wherever they stand.
 
 Most values stand in one document only, so evidence is pooled over values that
 share a part: an address's domain and the names in it, and an IP address's
@@ -181,7 +181,7 @@ def mark_personal_data(df: DataFrame, *keys: Column, text: str = "text") -> Data
     disclosing = save(disclosing_terms(df, text))
     if (disclosing.agg(F.sum(F.octet_length("term"))).first()[0] or 0) <= BROADCAST_BYTES:
         disclosing = F.broadcast(disclosing)  # spares a shuffle of all words
-    places = df.where(value_parts(text)["parts"].isNotNull()).select(row.alias("__row"), F.explode(_words(text)).alias("term"))
+    places = df.select(row.alias("__row"), F.explode(_words(text)).alias("term"))
     terms = places.join(disclosing, "term").groupBy("__row").agg(F.collect_set("term").alias("__terms"))
     return df.withColumn("__row", row).join(terms, "__row", "left").withColumn("spans", protected_spans(text, "__terms")).drop("__row", "__terms")
 

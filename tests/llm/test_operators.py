@@ -190,6 +190,15 @@ def test_rare_names_in_addresses_are_masked_and_ordinary_words_stay(spark):
     assert out[:3] == ["Once seen <term> wrote from <email> today", "the <email> address", "the river 0 flows"]
 
 
+def test_disclosing_terms_are_masked_wherever_they_stand(spark):
+    # Names and addresses are made up for the test.
+    far = " ".join(["and so on"] * 100)
+    texts = [f"note{k} Quorlin{k} kim1@mail.example.com {far} Veltranis, {k}" for k in range(6)] + ["Later (Veltranis) left"]
+    out = _masked(spark, texts + [f"and so on {k}" for k in range(200)])
+    assert out[0] == f"note0 Quorlin0 <email> {far} <term>, 0"
+    assert out[6:8] == ["Later (<term>) left", "and so on 0"]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert ngram_join.near_copies(none).count() == 0
