@@ -1,7 +1,8 @@
 """Scoring texts with a probabilistic suffix tree over words.
 
-A context of one or two words becomes a state of the tree if it predicts the
-next word better than its own suffix does. The test compares both
+A context of one or more words becomes a state of the tree if it predicts the
+next word better than its own suffix does. Contexts grow word by word until
+none of a length passes. The test compares both
 distributions on the training words themselves, each with its own occurrence
 left out, so contexts that only look informative because they are rare fail. A
 state's distribution is its counts, smoothed by its suffix's distribution in
@@ -29,13 +30,12 @@ from .hashing import from_planes, mix, to_planes, word_hashes
 from .storage import save
 
 CHUNK_BYTES = 6_000_000
-LEVELS = 3
 LEAST_COUNT = 2
 LEAST_GAIN = 2.0
 END = np.uint64(0x5851F42D4C957F2D)
 _LOW = np.uint64(24)
 _STEP = np.uint64(0xD1342543DE82EF95)
-ANSWER = "chunk int, level int, bucket int, word_count binary, context_count binary, followers binary, new_words long, new_total long"
+ANSWER = "chunk int, level int, bucket int, word_count binary, context_count binary, followers binary, new_words long, new_total long, passed long"
 
 
 def _tokens(texts) -> tuple[np.ndarray, np.ndarray]:
@@ -168,6 +168,7 @@ def _answer(asked: DataFrame, level: int) -> DataFrame:
         context = np.repeat(np.arange(len(start)), np.diff(np.r_[start, len(first)]))
         total = np.add.reduceat(count, start)
         followers = np.add.reduceat((count > 0).astype(np.int64), start)
+        states = 0
         if level:
             # Gain over the suffix in predicting every training word from the others.
             p = np.exp(from_planes(part["log_p"], np.float16)[order[first]].astype(float))
@@ -177,6 +178,7 @@ def _answer(asked: DataFrame, level: int) -> DataFrame:
             with np.errstate(divide="ignore", invalid="ignore"):
                 gain = np.where(n > 1, c * np.log(((c - 1) + others * p[seen] + 1e-12) / ((n - 1 + others) * p[seen] + 1e-12)), -1)
             passed = np.bincount(context[seen], weights=gain, minlength=len(start)) >= LEAST_GAIN
+            states = passed.sum()
             total, followers = np.where(passed, total, 0), np.where(passed, followers, 0)
         ends = np.cumsum([len(b.as_buffer()) // 8 for b in part["contexts"]])[:-1]
         cut = lambda values: pa.array([zstandard.compress(v.tobytes(), 1) for v in np.split(values[pair], ends)], pa.binary())
@@ -191,13 +193,14 @@ def _answer(asked: DataFrame, level: int) -> DataFrame:
                 "followers": cut(followers[context]),
                 "new_words": once((count > 0).sum()),
                 "new_total": once(count.sum()),
+                "passed": once(states),
             }
         )
 
     return asked.groupBy("bucket").applyInArrow(answer, ANSWER)
 
 
-def score_texts(docs: DataFrame, held_out: Column, levels: int = LEVELS, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+def score_texts(docs: DataFrame, held_out: Column, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """Log10 probability of every text under a tree learned from the rows that aren't ``held_out``.
 
     Takes ``doc_id`` and ``text``; returns ``doc_id``, ``held_out``,
@@ -212,12 +215,15 @@ def score_texts(docs: DataFrame, held_out: Column, levels: int = LEVELS, chunk_b
     count = math.ceil(size / chunk_bytes) or 1
     buckets = max(1, count // 2)
     chunks = docs.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int"))
-    answers, words, total = None, 0, 0
-    for level in range(levels):
-        found = save(_answer(_ask(chunks, answers, level, buckets, words, total), level))
-        if level == 0:
+    answers, words, total, levels = None, 0, 0, 0
+    while True:
+        found = save(_answer(_ask(chunks, answers, levels, buckets, words, total), levels))
+        if levels == 0:
             words, total = (x or 0 for x in found.agg(F.sum("new_words"), F.sum("new_total")).first())
+        elif not found.agg(F.sum("passed")).first()[0]:
+            break
         answers = found if answers is None else answers.union(found)
+        levels += 1
 
     def score(chunk: pa.Table, answered: pa.Table) -> pa.Table:
         state = _Chunk(chunk, _by_level(answered, levels), words, total)

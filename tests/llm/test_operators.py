@@ -89,6 +89,13 @@ def test_scores_start_from_add_one_and_gain_on_repeated_text(docs, texts):
     assert all(r["score"] > r["base_score"] / 2 for r in held_out_copies)
 
 
+def test_scores_use_contexts_of_any_length(spark):
+    texts = ["a b c d x", "e b c d y", "f g c d z", "h i j d v", "k l m n w"] * 30 + ["a b c d x", "a b c d y"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    score = {r["doc_id"]: r["score"] for r in suffix_tree.score_texts(docs, F.col("doc_id") >= 150).collect()}
+    assert score[150] > score[151] + 1
+
+
 def test_codec_round_trip_and_ids(spark, docs, texts):
     import tiktoken
 
