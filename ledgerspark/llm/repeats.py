@@ -185,13 +185,20 @@ def _answer(asked: DataFrame, level: int) -> DataFrame:
 def remove_repeats(docs: DataFrame, length: int = LENGTH, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """Cut from every text the bytes that strings of ``length`` bytes repeat from documents of smaller ids.
 
-    Takes ``doc_id`` (integer, not NULL) and ``text``; returns ``doc_id``,
+    Takes ``doc_id`` (integer) and ``text``; returns ``doc_id``,
     ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed runs) and ``kept``,
     the remaining bytes. Matches don't cross documents and are judged on the
     input. NULL texts count as empty; texts shorter than ``length`` stay whole.
-    Rows that repeat a ``doc_id`` don't count as earlier than each other.
+    Rows that repeat a ``doc_id`` don't count as earlier than each other. Rows
+    whose ``doc_id`` is NULL have no place in the order: they stay whole, and
+    nothing is removed because of them.
     """
-    docs = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    body, none = F.coalesce(F.col("text"), F.lit("")).cast("binary"), F.lit(0).cast("long")
+    unplaced = docs.where("doc_id IS NULL").select(
+        "doc_id", F.octet_length(body).cast("long").alias("n_bytes"), none.alias("n_removed"), none.alias("n_spans"), body.alias("kept")
+    )
+    docs = docs.where("doc_id IS NOT NULL")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     count = math.ceil(size / chunk_bytes) or 1
     chunks = docs.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int"))
@@ -214,4 +221,5 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, chunk_bytes: int = CHU
             }
         )
 
-    return chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    placed = chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return placed.union(unplaced)

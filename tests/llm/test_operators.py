@@ -78,6 +78,12 @@ def test_repeats_match_every_window(docs, texts):
     assert {r["doc_id"]: (r["n_removed"], bytes(r["kept"])) for r in found} == want
 
 
+def test_repeats_stay_in_rows_without_an_id(spark):
+    text = " ".join(f"w{k}" for k in range(40))
+    rows = repeats.remove_repeats(spark.createDataFrame([(1, text), (None, text), (None, None)], "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"] or 0, r["n_removed"], bytes(r["kept"]).decode()) for r in rows) == [(0, 0, ""), (0, 0, text), (1, 0, text)]
+
+
 def test_scores_start_from_add_one_and_gain_on_repeated_text(docs, texts):
     rows = {r["doc_id"]: r for r in suffix_tree.score_texts(docs, F.col("doc_id") % 7 == 2, chunk_bytes=4000).collect()}
     learned = [w for k, t in enumerate(texts) if k % 7 != 2 for w in [*_words(t), None]]
