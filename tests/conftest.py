@@ -37,6 +37,11 @@ def spark():
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def data_folder() -> str:
+    return data_root()
+
+
 @pytest.fixture(scope="session")
 def sf001() -> str:
     return os.path.join(data_root(), "sf0.01")
