@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.plans import estimates, export, insights, landing, quality, reconciliation, reports
+from ledgerspark.plans import behaviour, cleaning, estimates, export, insights, landing, lapse_risk, quality, reconciliation, reports, restatement
 from ledgerspark.sources import landed, schemas
 from ledgerspark.sources.tables import STORED_SCHEMAS, conform, load_ledger, read_table
 from ledgerspark.sources.workdir import run_dir
@@ -412,3 +412,42 @@ def age_band_summary(spark: SparkSession, source: str) -> DataFrame:
     """Holders, transactions and money per holder age band."""
     ledger = _ledger(spark, source)
     return insights.age_band_summary(ledger.transactions, ledger.accounts)
+
+
+# --- How accounts behave -------------------------------------------------------
+
+
+def account_lapse_risk(spark: SparkSession, source: str) -> DataFrame:
+    """The risk that a holder makes no transaction in 2021, learned from earlier years, and what happened."""
+    ledger = _ledger(spark, source)
+    return lapse_risk.account_lapse_risk(ledger.transactions, ledger.accounts)
+
+
+def unusual_transactions(spark: SparkSession, source: str) -> DataFrame:
+    """Transactions more than three standard deviations from their account's mean amount."""
+    return behaviour.unusual_transactions(_ledger(spark, source).raw_transactions)
+
+
+def account_cohort_retention(spark: SparkSession, source: str) -> DataFrame:
+    """Accounts first active in each year, and how many of them are active in every later year."""
+    return behaviour.account_cohort_retention(_ledger(spark, source).transactions)
+
+
+# --- Clean and restated ledgers --------------------------------------------------
+
+
+def cleaned_ledger(spark: SparkSession, source: str) -> DataFrame:
+    """Write the repaired transactions, each once with its copies, and a quarantine; return the former."""
+    ledger = _ledger(spark, source)
+    return cleaning.cleaned_ledger(ledger.raw_transactions, ledger.accounts, run_dir(spark, "clean-ledger"))
+
+
+def restated_ledger(spark: SparkSession, source: str) -> DataFrame:
+    """Store the feed by year, replace 2021 by the redelivered extract and return the ledger as stored."""
+    return restatement.restated_ledger(*_feed_and_extract(spark, source), run_dir(spark, "restated"))
+
+
+def restatement_impact(spark: SparkSession, source: str) -> DataFrame:
+    """Rows of each numbered report before and after 2021 is restated, and how many differ."""
+    _, extract = _feed_and_extract(spark, source)
+    return restatement.restatement_impact(_ledger(spark, source), extract)
