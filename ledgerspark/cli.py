@@ -19,6 +19,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from ledgerspark.plans import export, quality
+from ledgerspark.sources.files import MODES
 from ledgerspark.sources.tables import load_ledger
 
 
@@ -34,12 +35,14 @@ def build_parser() -> argparse.ArgumentParser:
     run.add_argument("--form", choices=["df", "sql"], default="df")
     run.add_argument("--format", dest="fmt", choices=["csv", "parquet"], default="csv")
     run.add_argument("--files", type=int, help="number of files per report folder")
+    run.add_argument("--mode", choices=MODES, default="overwrite", help="what to do with report folders that exist")
     run.add_argument("--cache", action="store_true", help="keep the typed tables cached across reports")
 
     folder = commands.add_parser("sql-folder", help="run every SQL text of a group's folder")
     folder.add_argument("--source", required=True)
     folder.add_argument("--target", required=True)
     folder.add_argument("--group", type=int, help="group 1 to 4; all when omitted")
+    folder.add_argument("--mode", choices=MODES, default="overwrite", help="what to do with result folders that exist")
     folder.add_argument("--folder", help="folder of .sql files (defaults to the shipped report texts)")
 
     check = commands.add_parser("quality", help="count the feed's quality issues and check the account key")
@@ -54,10 +57,11 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "export":
         ledger = load_ledger(spark, args.source, cache=args.cache)
         summary = export.report_export(
-            ledger, args.target, form=args.form, group=args.group, task=args.task, fmt=args.fmt, files=args.files
+            ledger, args.target, form=args.form, group=args.group, task=args.task, fmt=args.fmt, files=args.files, mode=args.mode
         )
     elif args.command == "sql-folder":
-        summary = export.sql_folder_export(load_ledger(spark, args.source), args.target, group=args.group, folder=args.folder)
+        ledger = load_ledger(spark, args.source)
+        summary = export.sql_folder_export(ledger, args.target, group=args.group, folder=args.folder, mode=args.mode)
     else:
         ledger = load_ledger(spark, args.source)
         quality.account_key_check(ledger.accounts, fail=args.fail_on_key).show(truncate=False)

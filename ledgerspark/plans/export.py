@@ -1,8 +1,9 @@
 """Exports: reports to folders, SQL folders, table conversion, CSV round trip.
 
-Every export writes with Spark's overwrite mode, so an existing folder is
-replaced by a complete new one, and rerunning an export after a stopped run
-replaces any folder the stopped run left half written. Selections are
+Every report export takes one of Spark's write modes for folders that exist:
+``overwrite`` (the default) replaces them, so rerunning after a stopped run
+also replaces what that run left half written; ``append`` adds to them;
+``ignore`` leaves them as they are; ``error`` fails. Selections and modes are
 validated before anything is written.
 
 The results are small summary tables (one row per folder written) built on
@@ -21,7 +22,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from ledgerspark.plans.catalog import FORMS, build_report, run_sql, select_reports, sql_folder
 from ledgerspark.plans.reports import distinct_clients_sorted
 from ledgerspark.sources import schemas
-from ledgerspark.sources.files import CSV_SEPARATOR, FORMATS, read_csv, write_csv, write_table
+from ledgerspark.sources.files import CSV_SEPARATOR, FORMATS, MODES, read_csv, write_table
 from ledgerspark.sources.tables import Ledger, read_table
 
 # Groups whose SQL report texts are run by folder.
@@ -34,6 +35,11 @@ def _summary(spark: SparkSession, key: str, rows: list[tuple[str, int]]) -> Data
     return spark.createDataFrame(rows, schema)
 
 
+def _check_mode(mode: str) -> None:
+    if mode not in MODES:
+        raise ValueError(f"unknown write mode {mode!r}; modes are {MODES}")
+
+
 def report_folder(target: str, form: str, group: int, folder_name: str) -> str:
     return f"{target.rstrip('/')}/{form}/task{group}/{folder_name}"
 
@@ -58,16 +64,17 @@ def report_export(
 
     Folders are ``<target>/<form>/task<group>/<group>.<task>_<name>``.
     ``files`` limits the number of files per folder and keeps a sorted report's
-    order; by default every final task writes its own file. ``mode`` is Spark's
-    write mode for folders that exist. Returns ``task, rows``: one row per report written with the
-    number of data rows in its folder. An unknown form, format, group or
-    task, or a task without a group, raises ``ValueError`` before anything is
-    written.
+    order; by default every final task writes its own file. ``mode`` says what
+    happens to folders that exist. Returns ``task, rows``: one row per selected
+    report with the number of data rows written. An unknown form, format,
+    mode, group or task, or a task without a group, raises ``ValueError``
+    before anything is written.
     """
     if form not in FORMS:
         raise ValueError(f"unknown form {form!r}; forms are {FORMS}")
     if fmt not in FORMATS:
         raise ValueError(f"unknown output format {fmt!r}; formats are {FORMATS}")
+    _check_mode(mode)
     chosen = select_reports(group, task)
     spark = ledger.spark
     written = []
@@ -78,9 +85,9 @@ def report_export(
     return _summary(spark, "task", written)
 
 
-def export_sql(ledger: Ledger, text: str, path: str, fmt: str = "csv", args: dict | None = None) -> int:
+def export_sql(ledger: Ledger, text: str, path: str, fmt: str = "csv", args: dict | None = None, mode: str = "overwrite") -> int:
     """Run one SQL statement over the ledger tables, write its result and return its row count."""
-    return write_table(run_sql(ledger, text, args), path, fmt=fmt)
+    return write_table(run_sql(ledger, text, args), path, fmt=fmt, mode=mode)
 
 
 def sql_files(folder: str) -> list[str]:
@@ -94,14 +101,18 @@ def sql_folder_export(
     group: int | None = None,
     folder: str | None = None,
     args: dict | None = None,
+    fmt: str = "csv",
+    mode: str = "overwrite",
 ) -> DataFrame:
     """Run every SQL text in a group's folder over the ledger tables and write each result.
 
     ``group`` None runs every group. ``folder`` defaults to the report texts
-    shipped with the library. Each result is written as ``;`` CSV under
-    ``<target>/sql/task<group>/<file stem>``. Returns ``file, rows``. A text
-    that fails to parse fails the job.
+    shipped with the library. Each result is written as ``;`` CSV (or Parquet)
+    under ``<target>/sql/task<group>/<file stem>``; ``mode`` says what happens to
+    folders that exist. Returns ``file, rows``. A text that fails to parse fails
+    the job.
     """
+    _check_mode(mode)
     if group is None:
         groups = list(SQL_FOLDER_GROUPS)
     elif group in SQL_FOLDER_GROUPS:
@@ -118,7 +129,7 @@ def sql_folder_export(
                 text = handle.read()
             name = os.path.basename(path)
             out = f"{target.rstrip('/')}/sql/task{g}/{name[: -len('.sql')]}"
-            written.append((name, export_sql(ledger, text, out, "csv", args)))
+            written.append((name, export_sql(ledger, text, out, fmt, args, mode)))
     return _summary(spark, "file", written)
 
 
@@ -149,18 +160,29 @@ def csv_roundtrip(accounts: DataFrame, path: str, rows_per_file: int = 1_000_000
     return read_csv(accounts.sparkSession, path, schema=schemas.ACCOUNTS, multi_line=True)
 
 
+def _null_marker(names: DataFrame) -> str:
+    """A text that no name equals, to stand for NULL in a file."""
+    longest = [F.max(F.when(F.col(c).rlike(r"\ANULL_*\z"), F.length(c))) for c in names.columns]
+    taken = max((n for n in names.agg(*longest).first() if n is not None), default=0)
+    return "NULL".ljust(taken + 1, "_")
+
+
 def sorted_clients_file_export(accounts: DataFrame, path: str) -> DataFrame:
     """Write the distinct holder names as one CSV file, first name descending.
 
     Names are made distinct in parallel; the one task that writes the file
     sorts them, as moving sorted partitions together need not keep their order.
-    Values are written exactly (no trimming). Returns the file read back in
-    file order.
+    Values are written exactly, line feeds and quotes included; NULL is written
+    as ``NULL``, with underscores added if a holder has that name, and an empty
+    name as ``""``. Returns the file read back in file order.
     """
     names = distinct_clients_sorted(accounts).repartition(1)
-    write_csv(names.sortWithinPartitions(F.col("first_name").desc_nulls_last(), F.col("last_name").asc_nulls_first()), path)
+    exact = {"sep": CSV_SEPARATOR, "header": True, "nullValue": _null_marker(accounts.select("first_name", "last_name")), "escape": '"'}
+    exact |= {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    in_order = names.sortWithinPartitions(F.col("first_name").desc_nulls_last(), F.col("last_name").asc_nulls_first())
+    in_order.write.mode("overwrite").options(**exact).csv(path)
     schema = StructType([StructField("first_name", StringType()), StructField("last_name", StringType())])
-    return read_csv(accounts.sparkSession, path, schema=schema)
+    return accounts.sparkSession.read.schema(schema).options(**exact, multiLine=True, mode="FAILFAST").csv(path)
 
 
 def data_files(path: str) -> list[str]:

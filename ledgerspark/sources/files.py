@@ -12,12 +12,14 @@ folder, HDFS or an object store.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 CSV_SEPARATOR = ";"
 FORMATS = ("csv", "parquet")
+MODES = ("overwrite", "append", "ignore", "error")
 
 
 def no_blank_rows(df: DataFrame) -> DataFrame:
@@ -62,9 +64,17 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 def write_table(df: DataFrame, path: str, fmt: str = "csv", mode: str = "overwrite") -> int:
     """Write ``df`` as CSV (``;``, header) or Parquet and return the number of rows written.
 
-    The count is observed while the rows are written (no second pass). Any
-    format other than csv or parquet is an error.
+    The count is observed while the rows are written (no second pass); it is 0
+    when ``mode`` is ignore and the folder exists. Any format other than csv or
+    parquet is an error.
     """
+    if mode == "ignore":
+        try:
+            return write_table(df, path, fmt, "error")
+        except AnalysisException as refused:
+            if refused.getCondition() != "PATH_ALREADY_EXISTS":
+                raise
+            return 0
     if fmt not in FORMATS:
         raise ValueError(f"unknown output format {fmt!r}; formats are {FORMATS}")
     written = Observation("written")

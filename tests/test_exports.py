@@ -6,6 +6,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from ledgerspark.operators.diff import TablesDifferError
@@ -236,3 +237,42 @@ def test_tables_stored_with_other_types(spark, sf0001):
     for name in ("account_balances", "earnings_pivot_dynamic", "richest_per_country"):
         report = report_by_name(name)
         same_rows(build_report(as_stored, report, "df"), spark_rows(build_report(plain, report, "df")))
+
+
+@pytest.mark.parametrize("fmt", ["csv", "parquet"])
+def test_write_modes_on_folders_that_exist(spark, ledger, fmt):
+    read = (lambda path: spark.read.parquet(path)) if fmt == "parquet" else (lambda path: read_csv(spark, path))
+    expected = spark_rows(build_report(ledger, select_reports(1, 1)[0], "df"))
+    for mode, times in {"overwrite": 1, "append": 2, "ignore": 1, "error": 1}.items():
+        target = fresh()
+        export.report_export(ledger, target, group=1, task=1, fmt=fmt, mode=mode)
+        if mode == "error":
+            with pytest.raises(AnalysisException, match="already exists"):
+                export.report_export(ledger, target, group=1, task=1, fmt=fmt, mode=mode)
+        else:
+            again = export.report_export(ledger, target, group=1, task=1, fmt=fmt, mode=mode).first()["rows"]
+            assert again == (0 if mode == "ignore" else len(expected))
+        same_rows(read(f"{target}/df/task1/1.1_account_type_counts"), expected * times)
+    with pytest.raises(ValueError, match="write mode"):
+        export.report_export(ledger, fresh(), fmt=fmt, mode="replace")
+
+
+def test_sql_folders_take_a_write_mode(spark, ledger):
+    target = fresh()
+    rows = [export.sql_folder_export(ledger, target, group=1, fmt=fmt, mode=mode).agg(F.sum("rows")).first()[0] for fmt, mode in [("csv", "error"), ("csv", "append"), ("csv", "ignore")]]
+    assert rows[0] == rows[1] > 0 and rows[2] == 0
+    assert read_csv(spark, f"{target}/sql/task1/1.2_account_balances").count() == 2 * build_report(ledger, report_by_name("account_balances")).count()
+    with pytest.raises(ValueError, match="write mode"):
+        export.sql_folder_export(ledger, target, mode="replace")
+
+
+def test_client_file_keeps_empty_null_and_odd_names_apart(spark):
+    # Made-up names that a CSV file could confuse.
+    names = [(None, None), ("", ""), ("A", None), ("A", ""), ("NULL", "NULL_"), ('say "hi"', "a;b"), ("back\\", 'x\\"'), ("two\nlines", "cr\r\nlf"), (" pad ", "#")]
+    accounts = spark.createDataFrame([(k, 1, "VD", *pair) for k, pair in enumerate(names * 2)], schemas.ACCOUNTS)
+    target = fresh()
+    found = spark_rows(export.sorted_clients_file_export(accounts, target))
+    assert len([f for f in os.listdir(target) if f.startswith("part")]) == 1
+    order = sorted(set(names), key=lambda n: (n[1] is not None, (n[1] or "").encode()))
+    filled = sorted((n for n in order if n[0] is not None), key=lambda n: n[0].encode(), reverse=True)
+    assert found == filled + [n for n in order if n[0] is None]
