@@ -1,4 +1,4 @@
-"""Runnable jobs over the stored tables ``documents``, ``labels`` and ``embeddings``.
+"""Runnable jobs over the stored tables ``documents``, ``labels``, ``embeddings``, ``pages`` and ``benchmark``.
 
 Each takes a session and the folder holding the tables, applies one operator
 to the whole table and returns its result as a table of ids and digests.
@@ -11,7 +11,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import byte_bpe, mixing, ngram_join, personal_data, pivot_index, quality_classifier, quality_rules, repeats, sharding, suffix_tree
+from . import (
+    byte_bpe,
+    html_text,
+    lexical_search,
+    mixing,
+    ngram_join,
+    personal_data,
+    phrases,
+    pivot_index,
+    quality_classifier,
+    quality_rules,
+    repeats,
+    sharding,
+    suffix_tree,
+)
 
 
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,3 +112,19 @@ def cut_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without strings of 50 bytes that earlier ones hold."""
     cut = repeats.remove_repeats(spark.read.parquet(f"{folder}/documents.parquet"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = html_text.extract_text(spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def mine_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words attract each other most."""
+    return phrases.collocations(spark.read.parquet(f"{folder}/documents.parquet"))
+
+
+def search_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return lexical_search.best_documents(spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/benchmark.parquet"))
