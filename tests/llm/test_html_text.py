@@ -53,7 +53,7 @@ def test_hosts_too_many_to_broadcast(spark, monkeypatch):
         ("<ul><li>one<li>two</ul><table><tr><td>3<td>4</table>", "one\ntwo\n3\n4"),
         ("<p><a href='x'>only a link", "only a link"),
         ("<p>" + "x" * 200_000, "x" * 200_000),
-        ("<div>a" * 30_000, "\n".join("a" * 30_000)),
+        ("<div>a" * 30_000 + "b" * 200_000, "a" + "b" * 200_000),
     ],
 )
 def test_odd_markup(source, text):
