@@ -6,10 +6,11 @@ table of distinct chunks with their frequencies stands for the whole corpus,
 and copies are counted without being read again. Neighbouring chunks share
 four words; a phrase belongs to the chunk in which it starts before that overlap.
 
-Words, then pairs, then longer phrases are counted in the distinct chunks. A
-phrase is as rare as its rarest part, so each step leaves out phrases with a
-part that was too rare. Which parts were frequent is kept in bitmaps of a
-fixed size: a false hit in them costs some counting, but no phrase.
+Words, pairs, runs of three and then all phrases are counted in the distinct
+chunks. A phrase is as rare as its rarest part, so each step leaves out phrases
+with a part that was too rare. The first three steps only have to find out
+what is rare: they add up short keys, and keep the frequent ones in bitmaps of a
+fixed size. Keys that fall together cost some counting, but no phrase.
 """
 
 from __future__ import annotations
@@ -22,8 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.topk import top_k_per_group
-from .hashing import mix, row_slices, text_bytes, word_places
-from .storage import save
+from .hashing import from_planes, mix, row_slices, text_bytes, to_planes, word_places
+from .storage import freeing_shuffles, save, save_compressed
 
 LONGEST = 5
 OVERLAP = LONGEST - 1
@@ -31,8 +32,10 @@ LEAST_COUNT = 100
 # Words between triggers, on average.
 CHUNK_WORDS = 24
 BITMAP_BITS = 2**26
-# Bytes of chunks that a task counts at a time.
-COUNTED_BYTES = 12_000_000
+KEY_BITS = 40
+# Bytes of chunks that a task counts at a time, and words whose keys one task adds up.
+COUNTED_BYTES = 24_000_000
+ADDED_WORDS = 4_000_000
 
 _ENDS = np.zeros(256, bool)
 _ENDS[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
@@ -92,7 +95,7 @@ def chunk_dictionary(docs: DataFrame) -> DataFrame:
     """Distinct chunks per language with the number of phrases of a length that may start in each and its frequency."""
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     chunks = texts.mapInArrow(_parse, "lang string, chunk string, starts long")
-    return save(chunks.groupBy("lang", "chunk", "starts").agg(F.count("*").alias("copies")))
+    return save_compressed(chunks.groupBy("lang", "chunk", "starts").agg(F.count("*").alias("copies")), "chunks")
 
 
 class _Words:
@@ -162,32 +165,53 @@ def _bitmap(keys: DataFrame) -> np.ndarray:
 def phrase_counts(dictionary: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
     """All phrases of up to five words that occur ``least`` times or more in a language: ``lang, phrase, words, count``."""
     spark = dictionary.sparkSession
+    parts = 1 + (dictionary.agg(F.sum("starts")).first()[0] or 0) // ADDED_WORDS
+    edges = (np.arange(1, parts, dtype=np.float64) / parts * 2**KEY_BITS).astype(np.uint64)
+
+    def packed(words: _Words, places: np.ndarray, n: int) -> Iterator[dict]:
+        """Short keys of phrases and their copies, packed by the range that the keys are in."""
+        keys, _, copies = _add_up(words.keys(places, n) & np.uint64(2**KEY_BITS - 1), words.copies[words.row[places]])
+        cuts = [0, *np.searchsorted(keys, edges), len(keys)]
+        ranges = [(part, a, b) for part, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if a < b]
+        yield {
+            "part": pa.array([part for part, _, _ in ranges], pa.int32()),
+            "keys": pa.array([to_planes(keys[a:b]) for _, a, b in ranges], pa.binary()),
+            "copies": pa.array([to_planes(copies[a:b]) for _, a, b in ranges], pa.binary()),
+        }
+
+    def add_part(part: pa.Table) -> pa.Table:
+        keys, _, copies = _add_up(from_planes(part["keys"], np.uint64), from_planes(part["copies"], np.int64))
+        return pa.table({"key": pa.array(keys[copies >= least].view(np.int64))})
 
     def frequent(count: Callable[[_Words], Iterator[dict]]):
-        keys = _counted(dictionary, count, "key long, copies long").groupBy("key").agg(F.sum("copies").alias("copies"))
-        return spark.sparkContext.broadcast(_bitmap(keys.where(F.col("copies") >= least)))
+        with freeing_shuffles(spark):
+            counted = _counted(dictionary, count, "part int, keys binary, copies binary")
+            return spark.sparkContext.broadcast(_bitmap(counted.groupBy("part").applyInArrow(add_part, "key long")))
 
-    def sums(words: _Words, places: np.ndarray, n: int) -> dict:
-        keys, _, copies = _add_up(words.keys(places, n), words.copies[words.row[places]])
-        return {"key": pa.array(keys.view(np.int64)), "copies": pa.array(copies)}
-
-    single = frequent(lambda words: iter([sums(words, np.flatnonzero(words.starts), 1)]))
+    single = frequent(lambda words: packed(words, np.flatnonzero(words.starts), 1))
 
     def count_pairs(words: _Words) -> Iterator[dict]:
-        known = words.frequent(1, single.value)
-        places = words.whole(2)
-        yield sums(words, places[words.starts[places] & known[places] & known[places + 1]], 2)
+        known, places = words.frequent(1, single.value), words.whole(2)
+        yield from packed(words, places[words.starts[places] & known[places] & known[places + 1]], 2)
 
     pairs = frequent(count_pairs)
 
+    def count_threes(words: _Words) -> Iterator[dict]:
+        followed, places = words.frequent(2, pairs.value), words.whole(3)
+        yield from packed(words, places[words.starts[places] & followed[places] & followed[places + 1]], 3)
+
+    threes = frequent(count_threes)
+
     def count_phrases(words: _Words) -> Iterator[dict]:
-        known, followed = words.frequent(1, single.value), words.frequent(2, pairs.value)
-        reaches = known & words.starts
+        kept, known = words.starts, words.starts
         for n in range(1, LONGEST + 1):
+            # All runs of up to three words in a phrase have to be frequent.
+            if n <= 3:
+                known = words.frequent(n, (single, pairs, threes)[n - 1].value)
             places = words.whole(n)
-            if n > 1:
-                reaches[places] &= followed[places + n - 2]
-            places = places[reaches[places]]
+            places = places[kept[places] & known[places + max(0, n - 3)]]
+            kept = np.zeros(len(kept), bool)
+            kept[places] = True
             _, chosen, copies = _add_up(words.keys(places, n), words.copies[words.row[places]])
             chosen = places[chosen]
             body = words.data.tobytes()

@@ -2,27 +2,44 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from ..sources.workdir import shared_dir
+from pyspark.sql import DataFrame, SparkSession
+
+from ..sources.workdir import run_dir, shared_dir
 
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def save(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` to the session's shared folder and free the shuffle files that made it.
-
-    The saved copy survives lost executors, so nothing needs those files again.
-    """
-    spark = df.sparkSession
-    shared_dir(spark)
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Queries made and run inside free their shuffle files when they end."""
     before = spark.conf.get(FREE_SHUFFLES, None)
     spark.conf.set(FREE_SHUFFLES, "true")
     try:
-        # A new query, as a query keeps the setting under which it was made.
-        return df.select("*").checkpoint()
+        yield
     finally:
         if before is None:
             spark.conf.unset(FREE_SHUFFLES)
         else:
             spark.conf.set(FREE_SHUFFLES, before)
+
+
+def save(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` to the session's shared folder and free the shuffle files that made it.
+
+    The saved copy survives lost executors, so nothing needs those files again.
+    """
+    shared_dir(df.sparkSession)
+    with freeing_shuffles(df.sparkSession):
+        # A new query, as a query keeps the setting under which it was made.
+        return df.select("*").checkpoint()
+
+
+def save_compressed(df: DataFrame, label: str) -> DataFrame:
+    """Like ``save``, as a compressed table: slower to write, but much smaller where texts are saved."""
+    path = run_dir(df.sparkSession, label)
+    with freeing_shuffles(df.sparkSession):
+        df.select("*").write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
