@@ -60,13 +60,22 @@ def _contexts(tokens: np.ndarray, rows: np.ndarray, level: int) -> tuple[np.ndar
 def _distinct(context: np.ndarray, token: np.ndarray, exact: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """Order by (context, token), and the place of each distinct pair in that order.
 
-    The quicker order that isn't ``exact`` uses the upper 40 bits of contexts
-    and 24 of tokens; a pair may then be listed twice, each with part of its count.
+    The quicker order that isn't ``exact`` goes by the upper 40 bits of contexts
+    and 24 of tokens first. Either way the list of distinct pairs depends on
+    their values only, so a chunk whose rows come in another order gives the same list.
     """
     if exact:
         order = np.lexsort((token, context))
     else:
-        order = np.argsort((context >> _LOW << _LOW) | (token >> np.uint64(40)), kind="stable")
+        short = (context >> _LOW << _LOW) | (token >> np.uint64(40))
+        order = np.argsort(short, kind="stable")
+        # Put the few pairs in order that their upper bits don't tell apart.
+        run = np.cumsum(np.r_[True, short[order[1:]] != short[order[:-1]]][: len(order)])
+        mixed = (run[1:] == run[:-1]) & ((context[order[1:]] != context[order[:-1]]) | (token[order[1:]] != token[order[:-1]]))
+        if mixed.any():
+            places = np.flatnonzero(np.isin(run, run[1:][mixed]))
+            tied = order[places]
+            order[places] = tied[np.lexsort((token[tied], context[tied], run[places]))]
     a, b = context[order], token[order]
     return order, np.flatnonzero(np.r_[True, (a[1:] != a[:-1]) | (b[1:] != b[:-1])][: len(a)])
 
