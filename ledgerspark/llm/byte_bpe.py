@@ -28,7 +28,7 @@ from pyspark.sql.types import BinaryType, StructType
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 WORD_ROWS = 400_000
 TOKEN_ROWS = 500_000
-KNOWN_WORDS = 600_000
+KNOWN_WORDS = 400_000
 
 # Contracting every occurrence of a word's best pair at once gives what contracting
 # them one by one would: a merge never makes a pair of a lower rank. Occurrences
@@ -92,7 +92,10 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 class Codec:
-    """Encodes and decodes texts. A Python worker keeps one, with the words it has met, for all its tasks."""
+    """Encodes and decodes texts inside a ``with`` block, which holds its database.
+
+    A Python worker keeps one, with the words it has met, for all its tasks.
+    """
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT):
         self._split = regex.compile(pattern).findall
@@ -100,12 +103,27 @@ class Codec:
         self._vocabulary_words = len(self._known)
         self._byte_ids = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int32)
         merges = [(ranks[t[:k]], ranks[t[k:]], r) for t, r in ranks.items() for k in range(1, len(t)) if t[:k] in ranks and t[k:] in ranks]
-        self._db = duckdb.connect(config={"threads": 1, "memory_limit": "250MB"})
         heads, tails, merged = np.array(merges, dtype=np.int32).reshape(-1, 3).T
-        self._create("merges", head=heads, tail=tails, merged=merged)
         # Each byte becomes one character above U+0100, as a string can't hold any byte.
         pieces = ["".join(chr(256 + b) for b in token) for token in ranks]
-        self._create("vocabulary", token=np.fromiter(ranks.values(), np.int32, len(ranks)), piece=pieces)
+        self._tables = {
+            "merges": pa.table({"head": heads, "tail": tails, "merged": merged}),
+            "vocabulary": pa.table({"token": np.fromiter(ranks.values(), np.int32, len(ranks)), "piece": pieces}),
+        }
+
+    def __enter__(self) -> Codec:
+        self._db = duckdb.connect(config={"threads": 1, "memory_limit": "250MB"})
+        for name, rows in self._tables.items():
+            self._db.register("given", rows)
+            self._db.execute(f"CREATE TABLE {name} AS SELECT * FROM given")
+            self._db.unregister("given")
+        return self
+
+    def __exit__(self, *_) -> None:
+        """Give the database's memory back; words met stay known."""
+        self._db.close()
+        del self._db
+        pa.default_memory_pool().release_unused()
 
     @staticmethod
     def _is_text(token: bytes) -> bool:
@@ -114,11 +132,6 @@ class Codec:
         except UnicodeDecodeError:
             return False
 
-    def _create(self, table: str, **columns) -> None:
-        self._db.register("given", pa.table(columns))
-        self._db.execute(f"CREATE TABLE {table} AS SELECT * FROM given")
-        self._db.unregister("given")
-
     def _learn(self, words: Sequence[str]) -> None:
         """Contract words not seen before and remember their ids."""
         encoded = [w.encode() for w in words]
@@ -206,14 +219,14 @@ def transcoder(spark: SparkSession, path: str, pattern: str = SPLIT):
     ranks = spark.sparkContext.broadcast(read)
 
     def transcode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        codec = _codec(ranks, pattern, digest)
-        for texts in batches:
-            ids, bodies = [], []
-            for run in _in_slices(texts):
-                encoded = codec.encode(run)
-                ids += encoded
-                bodies += codec.decode(encoded)
-            yield pd.DataFrame({"ids": ids, "body": bodies}, dtype=object)
+        with _codec(ranks, pattern, digest) as codec:
+            for texts in batches:
+                ids, bodies = [], []
+                for run in _in_slices(texts):
+                    encoded = codec.encode(run)
+                    ids += encoded
+                    bodies += codec.decode(encoded)
+                yield pd.DataFrame({"ids": ids, "body": bodies}, dtype=object)
 
     transcode.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.DataFrame]}
     return F.pandas_udf(transcode, StructType().add("ids", BinaryType()).add("body", BinaryType()))
