@@ -29,7 +29,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
+from pyspark.sql.types import ArrayType, LongType, StructType
 
 from .components import connected_components
 from .hashing import shingle_hashes
@@ -156,6 +156,39 @@ def _similar(overlap: Column, size_a: Column, size_b: Column, percent: int) -> C
     return 100 * overlap >= percent * (size_a + size_b - overlap)
 
 
+PAIR = StructType()
+for _name in ("a", "b", "size_a", "size_b", "sure"):
+    PAIR.add(_name, LongType())
+NO_BOUND = 2**31
+
+
+def _candidates(percent: int):
+    """A column function: the pairs between two blocks of a list that may link and aren't in one component yet.
+
+    ``sure`` is how many runs the two share at least, by what both share with the list's centre.
+    """
+
+    def candidates(left: pd.DataFrame, right: pd.DataFrame, centre_size: pd.Series) -> pd.Series:
+        found = []
+        for one, two, centre in zip(left.itertuples(index=False), right.itertuples(index=False), centre_size, strict=True):
+            x = {name: np.asarray(getattr(one, name))[:, None] for name in left.columns}
+            y = {name: np.asarray(getattr(two, name))[None, :] for name in right.columns}
+            shared = np.minimum(x["overlap"], y["overlap"]) + np.minimum(x["outside"], y["outside"])
+            most = np.minimum(np.minimum(x["size"] - x["at"], y["size"] - y["at"]), shared)
+            may_link = (x["component"] != y["component"]) & ((100 + percent) * most >= percent * (x["size"] + y["size"]))
+            pairs = {}
+            for i, j in np.argwhere(may_link).tolist():
+                ends = sorted((int(side["class_id"].flat[k]), int(side["size"].flat[k]), int(side["overlap"].flat[k])) for side, k in ((x, i), (y, j)))
+                (a, size_a, with_a), (b, size_b, with_b) = ends
+                known = max(with_a, with_b) < NO_BOUND
+                pairs[a, b] = {"a": a, "b": b, "size_a": size_a, "size_b": size_b, "sure": max(0, with_a + with_b - int(centre)) if known else 0}
+            found.append(list(pairs.values()))
+        return pd.Series(found, dtype=object)
+
+    candidates.__annotations__ = {"left": pd.DataFrame, "right": pd.DataFrame, "centre_size": pd.Series, "return": pd.Series}
+    return F.pandas_udf(candidates, ArrayType(PAIR))
+
+
 def _part() -> Column:
     """Which part of its list a class is in; parts hold about ``PART`` members, so no task gets a long list whole."""
     return F.pmod(F.xxhash64("class_id"), F.ceil(F.col("members") / PART))
@@ -227,44 +260,34 @@ def _links(classes: DataFrame, percent: int) -> DataFrame:
     bands = [F.coalesce(F.floor(F.col(c) / width), F.lit(-1)) for c, width in (("at", BAND), ("overlap", OVERLAP_BAND), ("outside", OVERLAP_BAND))]
     entries = entries.withColumn("band", F.struct(*bands, _part()))
     # Without a known overlap, no bound applies.
-    bound = lambda name: F.coalesce(F.col(name), F.lit(2**31))
-    blocks = entries.groupBy("run", "band").agg(
-        F.max(F.col("size") - F.col("at")).alias("left"),
-        F.min("size").alias("least"),
-        F.max("size").alias("most"),
-        F.max("overlap").alias("overlap"),
-        F.max("outside").alias("outside"),
+    entries = entries.fillna(NO_BOUND, ["overlap", "outside"])
+    members = ("class_id", "component", "size", "at", "overlap", "outside")
+    # A block holds about PART members at most, packed into one row.
+    blocks = save(
+        entries.groupBy("run", "band").agg(
+            F.max(F.col("size") - F.col("at")).alias("left"),
+            F.min("size").alias("least"),
+            F.max("size").alias("most"),
+            F.max("overlap").alias("overlap"),
+            F.max("outside").alias("outside"),
+            F.min("component").alias("first"),
+            F.max("component").alias("last"),
+            F.first("centre_size").alias("centre_size"),
+            F.collect_list(F.struct(*members)).alias("m"),
+        )
     )
-    one, two = blocks.alias("x"), blocks.alias("y")
+    packed = lambda side: F.struct(*[F.col(f"{side}.m.{c}").alias(c) for c in members])
     needed = lambda a, b: percent * (a + b) / (100 + percent)
-    shared = lambda name: F.least(*[bound(name("overlap", s)) for s in "xy"]) + F.least(*[bound(name("outside", s)) for s in "xy"])
-    kept_blocks = one.join(two, "run").where(
+    shared = F.least("x.overlap", "y.overlap") + F.least("x.outside", "y.outside")
+    kept_blocks = blocks.alias("x").join(blocks.alias("y"), "run").where(
         (F.col("x.band") <= F.col("y.band"))
-        & (F.least("x.left", "y.left", shared("{1}.{0}".format)) >= needed(F.col("x.least"), F.col("y.least")))
+        & ((F.least("x.first", "y.first") != F.greatest("x.last", "y.last")))
+        & (F.least("x.left", "y.left", shared) >= needed(F.col("x.least"), F.col("y.least")))
         & (100 * F.col("x.most") >= percent * F.col("y.least"))
         & (100 * F.col("y.most") >= percent * F.col("x.least"))
     )
-    kept_blocks = kept_blocks.select("run", F.col("x.band").alias("band_x"), F.col("y.band").alias("band_y"))
-    sides = ("band", "at", "size", "class_id", "component", "overlap", "outside")
-    x = entries.select("run", "centre_size", *[F.col(c).alias(f"{c}_x") for c in sides])
-    y = entries.select("run", *[F.col(c).alias(f"{c}_y") for c in sides])
-    least = F.coalesce(F.col("overlap_x") + F.col("overlap_y") - F.col("centre_size"), F.lit(0))
-    need = needed(F.col("size_x"), F.col("size_y"))
-    pairs = save(
-        x.join(kept_blocks, ["run", "band_x"])
-        .join(y, ["run", "band_y"])
-        .where(
-            (F.col("component_x") != F.col("component_y"))
-            & ((F.col("band_x") < F.col("band_y")) | (F.col("class_id_x") < F.col("class_id_y")))
-            & (F.least(F.col("size_x") - F.col("at_x"), F.col("size_y") - F.col("at_y"), shared("{0}_{1}".format)) >= need)
-        )
-        .groupBy(F.least("class_id_x", "class_id_y").alias("a"), F.greatest("class_id_x", "class_id_y").alias("b"))
-        .agg(
-            F.max(F.when(F.col("class_id_x") < F.col("class_id_y"), F.col("size_x")).otherwise(F.col("size_y"))).alias("size_a"),
-            F.max(F.when(F.col("class_id_x") < F.col("class_id_y"), F.col("size_y")).otherwise(F.col("size_x"))).alias("size_b"),
-            F.max(least).alias("sure"),
-        )
-    )
+    found = kept_blocks.select(F.inline(_candidates(percent)(packed("x"), packed("y"), F.col("x.centre_size"))))
+    pairs = save(found.groupBy("a", "b").agg(*[F.max(c).alias(c) for c in ("size_a", "size_b", "sure")]))
     settled = _similar(F.col("sure"), F.col("size_a"), F.col("size_b"), percent)
     late = pairs.where(settled).select("a", "b").union(_compare(pairs.where(~settled), classes).where(linked).select("a", "b"))
     return groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(late)
