@@ -220,3 +220,83 @@ def test_empty_tables(spark):
     assert mixing.mix_sources(none, F.col("doc_id")).count() == 0
     assert personal_data.mark_personal_data(none, F.col("doc_id")).count() == 0
     assert sharding.assign_shards(none, F.col("doc_id")).count() == 0
+
+
+def test_suffix_tree_lists_do_not_depend_on_row_order():
+    # Made-up hashes: few contexts, and words that differ in their lower bits only.
+    rnd = np.random.default_rng(4)
+    context = rnd.integers(0, 5, 4000, dtype=np.uint64) << np.uint64(30)
+    token = (rnd.integers(0, 3, 4000, dtype=np.uint64) << np.uint64(50)) + rnd.integers(0, 40, 4000, dtype=np.uint64)
+    lists = []
+    for _ in range(3):
+        order, first = suffix_tree._distinct(context, token, exact=False)
+        pairs = list(zip(context[order[first]].tolist(), token[order[first]].tolist(), strict=True))
+        assert len(pairs) == len(set(pairs)) == len(set(zip(context.tolist(), token.tolist(), strict=True)))
+        lists.append(pairs)
+        mixed = rnd.permutation(len(context))
+        context, token = context[mixed], token[mixed]
+    assert lists[0] == lists[1] == lists[2]
+
+
+def _plain_scores(texts: list[str], held_out: list[bool]) -> list[float]:
+    """Scores of a suffix tree grown over dictionaries of counts, by the definition of the operator."""
+    rows = [[*text.lower().split(), None] for text in texts]
+    levels: list[dict] = []
+    log_p = [[0.0] * len(row) for row in rows]
+    opened = [[True] * len(row) for row in rows]
+    while True:
+        n = len(levels)
+        counts: dict = {}
+        suffix: dict = {}
+        for r, row in enumerate(rows):
+            for k, word in enumerate(row):
+                if k >= n and opened[r][k] and not held_out[r]:
+                    followers = counts.setdefault(tuple(row[k - n : k]), {})
+                    followers[word] = followers.get(word, 0) + 1
+                    suffix[tuple(row[k - n : k]), word] = float(np.exp(log_p[r][k]))
+        if n:
+            for context, followers in list(counts.items()):
+                total, gain = sum(followers.values()), 0.0
+                for word, c in followers.items():
+                    others, p = len(followers) - (c == 1), suffix[context, word]
+                    gain += c * np.log(((c - 1) + others * p + 1e-12) / ((total - 1 + others) * p + 1e-12)) if total > 1 else -1
+                if gain < suffix_tree.LEAST_GAIN:
+                    del counts[context]
+            if not counts:
+                return [sum(row) / np.log(10) for row in log_p]
+        levels.append(counts)
+        size = sum(counts.get((), {}).values())
+        for r, row in enumerate(rows):
+            for k, word in enumerate(row):
+                followers = counts.get(tuple(row[k - n : k])) if k >= n and opened[r][k] else None
+                if n == 0:
+                    log_p[r][k] = np.log((followers.get(word, 0) + 1) / (size + len(followers) + 1))
+                elif followers:
+                    log_p[r][k] = np.log((followers.get(word, 0) + len(followers) * np.exp(log_p[r][k])) / (sum(followers.values()) + len(followers)))
+        seen = {}
+        for r, row in enumerate(rows):
+            for k, word in enumerate(row):
+                if k >= n and opened[r][k] and not held_out[r]:
+                    seen[tuple(row[k - n : k]), word] = seen.get((tuple(row[k - n : k]), word), 0) + 1
+        for r, row in enumerate(rows):
+            often = [k >= n and opened[r][k] and seen.get((tuple(row[k - n : k]), word), 0) >= suffix_tree.LEAST_COUNT for k, word in enumerate(row)]
+            opened[r] = [False, *often[:-1]]
+
+
+def test_suffix_tree_scores_match_a_plain_tree(spark):
+    rnd = random.Random(8)
+    habits = {w: [rnd.choice("abcdefgh") for _ in range(3)] for w in "abcdefgh"}
+
+    def walk(n):
+        words = [rnd.choice("abcdefgh")]
+        while len(words) < n:
+            words.append(rnd.choice(habits[words[-1]]))
+        return " ".join(words)
+
+    texts = [walk(rnd.randint(1, 40)) for _ in range(120)] + ["a b c d e f g h a b c d"] * 4
+    held_out = [k % 5 == 0 for k in range(len(texts))]
+    docs = spark.createDataFrame(list(zip(range(len(texts)), texts, held_out, strict=True)), "doc_id long, text string, h boolean")
+    wanted = _plain_scores(texts, held_out)
+    for size in (300, 6_000_000):
+        found = {r["doc_id"]: r["score"] for r in suffix_tree.score_texts(docs, F.col("h"), size).collect()}
+        assert [found[k] for k in range(len(texts))] == pytest.approx(wanted, rel=2e-3)
