@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.llm import byte_bpe, mixing, ngram_join, personal_data, quality_classifier
+from ledgerspark.llm.storage import save
 from ledgerspark.sources.workdir import run_dir
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -29,10 +30,17 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document of the smallest id of each group of near copies."""
-    groups = ngram_join.near_copies(docs)
-    copies = groups.where("component_id != doc_id").select("doc_id").distinct()
-    return docs.select(*COLUMNS).join(copies, "doc_id", "left_anti")
+    """Keep one document of each group of near copies.
+
+    Rows are told apart by id and text, so ids may repeat or be NULL. Of rows equal in both, one stays.
+    """
+    rows = docs.select(*COLUMNS).withColumn("_row", F.xxhash64("doc_id", "text"))
+    groups = ngram_join.near_copies(rows.select(F.col("_row").alias("doc_id"), "text"))
+    groups = groups.groupBy(F.col("doc_id").alias("_row")).agg(F.min("component_id").alias("stays"), F.count("*").alias("times"))
+    groups = save(groups.where("stays != _row OR times > 1"))
+    once = rows.join(groups, "_row", "left_anti")
+    repeated = rows.join(groups.where("stays = _row"), "_row", "left_semi").dropDuplicates(["_row"])
+    return once.union(repeated).drop("_row")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
