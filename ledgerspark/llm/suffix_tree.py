@@ -1,10 +1,11 @@
 """Scoring texts with a probabilistic suffix tree over words.
 
 A context of one or more words becomes a state of the tree if it predicts the
-next word better than its own suffix does. Contexts grow word by word until
-none of a length passes. The test compares both
+next word better than its own suffix does. Contexts grow word by word, up to
+``LONGEST`` words or until none of a length passes. The test compares both
 distributions on the training words themselves, each with its own occurrence
-left out, so contexts that only look informative because they are rare fail. A
+left out, so contexts that only look informative because they are rare fail;
+so do those of often copied passages once the next word is all but certain. A
 state's distribution is its counts, smoothed by its suffix's distribution in
 proportion to the number of different words that followed (Witten-Bell); the
 root is add-one over all words, with room for one unknown word. A word's
@@ -30,8 +31,11 @@ from .hashing import from_planes, mix, to_planes, word_hashes
 from .storage import save
 
 CHUNK_BYTES = 6_000_000
+LONGEST = 5
 LEAST_COUNT = 2
+# Nats that a context must gain over its suffix, in all and per occurrence.
 LEAST_GAIN = 2.0
+LEAST_MEAN_GAIN = 0.02
 END = np.uint64(0x5851F42D4C957F2D)
 _LOW = np.uint64(24)
 _STEP = np.uint64(0xD1342543DE82EF95)
@@ -60,15 +64,18 @@ def _contexts(tokens: np.ndarray, rows: np.ndarray, level: int) -> tuple[np.ndar
 def _distinct(context: np.ndarray, token: np.ndarray, exact: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """Order by (context, token), and the place of each distinct pair in that order.
 
-    The quicker order that isn't ``exact`` goes by the upper 40 bits of contexts
-    and 24 of tokens first. Either way the list of distinct pairs depends on
+    The ``exact`` order takes tokens below 2**40. The quicker one goes by the
+    upper 40 bits of contexts and 24 of tokens first. Either way the list of distinct pairs depends on
     their values only, so a chunk whose rows come in another order gives the same list.
     """
     if exact:
-        order = np.lexsort((token, context))
+        by_context = np.argsort(context)
+        rank = np.empty(len(context), np.uint64)
+        rank[by_context] = np.cumsum(np.r_[False, context[by_context[1:]] != context[by_context[:-1]]][: len(context)])
+        order = np.argsort((rank << np.uint64(40)) | token)
     else:
         short = (context >> _LOW << _LOW) | (token >> np.uint64(40))
-        order = np.argsort(short, kind="stable")
+        order = np.argsort(short)
         # Put the few pairs in order that their upper bits don't tell apart.
         run = np.cumsum(np.r_[True, short[order[1:]] != short[order[:-1]]][: len(order)])
         mixed = (run[1:] == run[:-1]) & ((context[order[1:]] != context[order[:-1]]) | (token[order[1:]] != token[order[:-1]]))
@@ -186,7 +193,7 @@ def _answer(asked: DataFrame, level: int) -> DataFrame:
             others = followers[context[seen]] - (c == 1)
             with np.errstate(divide="ignore", invalid="ignore"):
                 gain = np.where(n > 1, c * np.log(((c - 1) + others * p[seen] + 1e-12) / ((n - 1 + others) * p[seen] + 1e-12)), -1)
-            passed = np.bincount(context[seen], weights=gain, minlength=len(start)) >= LEAST_GAIN
+            passed = np.bincount(context[seen], weights=gain, minlength=len(start)) >= np.maximum(LEAST_GAIN, LEAST_MEAN_GAIN * total)
             states = passed.sum()
             total, followers = np.where(passed, total, 0), np.where(passed, followers, 0)
         ends = np.cumsum([len(b.as_buffer()) // 8 for b in part["contexts"]])[:-1]
@@ -209,13 +216,14 @@ def _answer(asked: DataFrame, level: int) -> DataFrame:
     return asked.groupBy("bucket").applyInArrow(answer, ANSWER)
 
 
-def score_texts(docs: DataFrame, held_out: Column, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+def score_texts(docs: DataFrame, held_out: Column, chunk_bytes: int = CHUNK_BYTES, longest: int = LONGEST) -> DataFrame:
     """Log10 probability of every text under a tree learned from the rows that aren't ``held_out``.
 
     Takes ``doc_id`` and ``text``; returns ``doc_id``, ``held_out``,
     ``n_tokens`` (words and one end), ``n_known`` (seen in training),
     ``train_tokens``, ``base_score`` (the root alone) and ``score``. NULL and
-    empty texts consist of an end. A NULL condition counts as not held out.
+    empty texts consist of an end. Contexts have ``longest`` words at most: in lines
+    and passages that repeat within a text, ever longer ones would pass. A NULL condition counts as not held out.
     Repeated rows are scored, and learned from, each. An empty table gives an
     empty result.
     """
@@ -233,6 +241,8 @@ def score_texts(docs: DataFrame, held_out: Column, chunk_bytes: int = CHUNK_BYTE
             break
         answers = found if answers is None else answers.union(found)
         levels += 1
+        if levels > longest:
+            break
 
     def score(chunk: pa.Table, answered: pa.Table) -> pa.Table:
         state = _Chunk(chunk, _by_level(answered, levels), words, total)

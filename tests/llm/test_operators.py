@@ -260,9 +260,9 @@ def _plain_scores(texts: list[str], held_out: list[bool]) -> list[float]:
                 for word, c in followers.items():
                     others, p = len(followers) - (c == 1), suffix[context, word]
                     gain += c * np.log(((c - 1) + others * p + 1e-12) / ((total - 1 + others) * p + 1e-12)) if total > 1 else -1
-                if gain < suffix_tree.LEAST_GAIN:
+                if gain < max(suffix_tree.LEAST_GAIN, suffix_tree.LEAST_MEAN_GAIN * total):
                     del counts[context]
-            if not counts:
+            if not counts or n > suffix_tree.LONGEST:
                 return [sum(row) / np.log(10) for row in log_p]
         levels.append(counts)
         size = sum(counts.get((), {}).values())
