@@ -207,12 +207,14 @@ def _codec(ranks: Broadcast, pattern: str, digest: str) -> Codec:
     return _in_this_worker[digest]
 
 
-def transcoder(spark: SparkSession, path: str, pattern: str = SPLIT):
+def transcoder(spark: SparkSession, path: str, pattern: str = SPLIT, keep_words: bool = True):
     """A column function from text to its token ``ids`` and the ``body`` they decode to.
 
     Both are binary; ids are little-endian unsigned 32-bit integers. ``path``
     is a rank file that the session's own machine can read; the ranks are sent
-    to the tasks. NULL and empty texts give empty values.
+    to the tasks. NULL and empty texts give empty values. Workers keep the words they
+    have met for later tasks, unless ``keep_words`` is False: then they give
+    that memory back to whatever else the session runs after this.
     """
     read = read_ranks(path)
     digest = hashlib.sha256(repr((pattern, sorted(read.items()))).encode()).hexdigest()
@@ -227,6 +229,8 @@ def transcoder(spark: SparkSession, path: str, pattern: str = SPLIT):
                     ids += encoded
                     bodies += codec.decode(encoded)
                 yield pd.DataFrame({"ids": ids, "body": bodies}, dtype=object)
+        if not keep_words:
+            _in_this_worker.clear()
 
     transcode.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.DataFrame]}
     return F.pandas_udf(transcode, StructType().add("ids", BinaryType()).add("body", BinaryType()))

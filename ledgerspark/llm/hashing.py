@@ -80,12 +80,15 @@ def row_slices(offsets: np.ndarray, size: int = SLICE_BYTES) -> Iterator[tuple[i
 
 def word_hashes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every word in order, and the row it belongs to."""
-    hashes, rows, _, _ = word_places(texts)
+    hashes, rows, _, _ = word_places(texts, edges=False)
     return hashes, rows
 
 
-def word_places(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hash and row of every word in order, and where it starts and ends in the bytes of all texts end to end."""
+def word_places(texts: pa.Array | pa.ChunkedArray, edges: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hash and row of every word in order, and where it starts and ends in the bytes of all texts end to end.
+
+    Without ``edges``, starts and ends are left out to save memory.
+    """
     data, offsets = text_bytes(texts)
     hashes = [np.zeros(0, np.uint64)]
     rows, firsts, lasts = ([np.zeros(0, np.int64)] for _ in range(3))
@@ -105,8 +108,9 @@ def word_places(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
         np.cumsum(_CODES[part] * powers, out=sums[1:])
         hashes.append(mix((sums[ends] - sums[starts]) * inverse[starts]))
         rows.append(np.searchsorted(own, starts, "right") - 1 + first)
-        firsts.append(starts + offsets[first])
-        lasts.append(ends + offsets[first])
+        if edges:
+            firsts.append(starts + offsets[first])
+            lasts.append(ends + offsets[first])
     return np.concatenate(hashes), np.concatenate(rows), np.concatenate(firsts), np.concatenate(lasts)
 
 
