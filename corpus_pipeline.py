@@ -60,7 +60,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document, as binary little-endian unsigned 32-bit integers."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    coded = docs.select("doc_id", "source", byte_bpe.transcoder(spark, ranks)("text").alias("coded"))
+    coded = docs.select("doc_id", "source", byte_bpe.transcoder(spark, ranks, keep_words=False)("text").alias("coded"))
     return coded.select("doc_id", "source", byte_bpe.token_count(F.col("coded.ids")).alias("n_tokens"), F.col("coded.ids").alias("ids"))
 
 
