@@ -9,6 +9,8 @@ the few matching rows, and all other rows are shuffled by key. After the
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,14 +25,16 @@ def largest_keys(counts: DataFrame, key: str, size: str, most: int = MOST_HOT_KE
     return [row[0] for row in largest.collect()]
 
 
-def join_hot(rows: DataFrame, per_key: DataFrame, key: str, hot: list, how: str = "inner") -> DataFrame:
+def join_hot(rows: DataFrame, per_key: DataFrame, key: str, hot: list, how: str = "inner", also: Sequence[str] = ()) -> DataFrame:
     """Join ``rows`` to ``per_key`` (each key once) on ``key``; ``how`` is inner or left.
 
     ``hot`` lists the keys whose rows must not meet in one task. Rows with a
-    NULL key match nothing.
+    NULL key match nothing. With ``also``, rows must agree in these columns too,
+    and ``per_key`` may hold a key once for each of their values.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"unknown join {how!r}; joins are inner and left")
     is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
-    spread = rows.where(is_hot).join(F.broadcast(per_key.where(is_hot)), key, how)
-    return spread.unionByName(rows.where(~is_hot).join(per_key.where(~is_hot), key, how))
+    on = [key, *also]
+    spread = rows.where(is_hot).join(F.broadcast(per_key.where(is_hot)), on, how)
+    return spread.unionByName(rows.where(~is_hot).join(per_key.where(~is_hot), on, how))

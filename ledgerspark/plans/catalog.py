@@ -8,6 +8,7 @@ form discovers its year columns, the SQL form lists 2011 to 2021.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 from importlib import resources
@@ -149,11 +150,13 @@ def duckdb_check_sql(name: str) -> str:
     Used as an independent check of the Spark plans; the texts live in
     ``plans/duckdb`` and read the stored tables by their names. Exports return
     the row counts of the reports they write, so theirs is put together from
-    the reports' texts.
+    the reports' texts. A text may use another query's rows as a table by
+    writing its name in double braces.
     """
     if name in ("report_export_csv", "report_export_parquet"):
         return _row_counts_sql("task", {f"{rep.group}.{rep.task}": duckdb_check_sql(rep.name("df")) for rep in REPORTS})
     if name == "sql_folder_export":
         in_folders = [rep for rep in REPORTS if rep.group <= 4]
         return _row_counts_sql("file", {rep.sql_file.rpartition("/")[2]: duckdb_check_sql(rep.name("sql")) for rep in in_folders})
-    return resources.files("ledgerspark.plans").joinpath("duckdb", f"{name}.sql").read_text(encoding="utf-8")
+    text = resources.files("ledgerspark.plans").joinpath("duckdb", f"{name}.sql").read_text(encoding="utf-8")
+    return re.sub(r"\{\{(\w+)\}\}", lambda used: f"(\n{duckdb_check_sql(used[1])}\n)", text)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.plans import behaviour, cleaning, estimates, export, insights, landing, lapse_risk, quality, reconciliation, reports, restatement
+from ledgerspark.plans import behaviour, cleaning, estimates, export, insights, landing, lapse_risk, overdrafts, quality, reconciliation, reports, restatement, stored_balances
 from ledgerspark.sources import landed, schemas
 from ledgerspark.sources.tables import STORED_SCHEMAS, conform, load_ledger, read_table
 from ledgerspark.sources.workdir import run_dir
@@ -294,6 +294,11 @@ def landing_delay_profile(spark: SparkSession, source: str) -> DataFrame:
     return landing.landing_delay_profile(_landed_lines(spark, source))
 
 
+def overdraft_check(spark: SparkSession, source: str) -> DataFrame:
+    """Every imported transaction with its account's balance before that day, and whether it overdraws it."""
+    return overdrafts.overdraft_check(csv_import_transactions(spark, source), _ledger(spark, source).transactions)
+
+
 # --- Reconciliation ----------------------------------------------------------
 
 
@@ -447,6 +452,11 @@ def restated_ledger(spark: SparkSession, source: str) -> DataFrame:
     return restatement.restated_ledger(*_feed_and_extract(spark, source), run_dir(spark, "restated"))
 
 
+def refreshed_balances(spark: SparkSession, source: str) -> DataFrame:
+    """Store all balances, bring them up to date with the redelivered 2021 and return them with what changed."""
+    return stored_balances.refreshed_balances(*_feed_and_extract(spark, source), run_dir(spark, "balances"))
+
+
 def restatement_impact(spark: SparkSession, source: str) -> DataFrame:
     """Rows of each numbered report before and after 2021 is restated, and how many differ."""
     _, extract = _feed_and_extract(spark, source)
