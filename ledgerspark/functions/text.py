@@ -28,3 +28,17 @@ def name_key(name: Column | str) -> Column:
     row of a large table.
     """
     return _name_key(F.col(name) if isinstance(name, str) else name)
+
+
+@pandas_udf(StringType())
+def _caseless(texts: pd.Series) -> pd.Series:
+    return texts.str.strip(" ").str.normalize("NFD").str.casefold().str.normalize("NFC")
+
+
+def caseless(text: Column | str) -> Column:
+    """A text without surrounding spaces, case and Unicode form, for telling whether two mean the same.
+
+    Unlike ``name_key``, which is meant to be shown, this also joins letters whose upper case is
+    written with others ("ß" and "SS").
+    """
+    return _caseless(F.col(text) if isinstance(text, str) else text)

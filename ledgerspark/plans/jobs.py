@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.plans import behaviour, cleaning, estimates, export, insights, landing, lapse_risk, overdrafts, quality, reconciliation, reports, restatement, stored_balances
+from ledgerspark.plans import behaviour, cleaning, clients, estimates, export, insights, landing, lapse_risk, overdrafts, quality, reconciliation, reports, restatement, stored_balances
 from ledgerspark.sources import landed, schemas
 from ledgerspark.sources.tables import STORED_SCHEMAS, conform, load_ledger, read_table
 from ledgerspark.sources.workdir import run_dir
@@ -438,6 +438,18 @@ def account_cohort_retention(spark: SparkSession, source: str) -> DataFrame:
     return behaviour.account_cohort_retention(_ledger(spark, source).transactions)
 
 
+def client_view(spark: SparkSession, source: str) -> DataFrame:
+    """Each account with the client who holds it, however the name is written, and the client's total balance."""
+    ledger = _ledger(spark, source)
+    return clients.client_view(ledger.transactions, ledger.accounts)
+
+
+def account_value_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Scores from 1 to 5 for how recently, how often and with how much money each holder transacts."""
+    ledger = _ledger(spark, source)
+    return clients.account_value_scores(ledger.transactions, ledger.accounts)
+
+
 # --- Clean and restated ledgers --------------------------------------------------
 
 
