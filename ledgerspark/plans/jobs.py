@@ -7,10 +7,13 @@ they wrap take DataFrames and can be composed freely.
 
 from __future__ import annotations
 
+import os
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.plans import behaviour, cleaning, clients, estimates, export, insights, landing, lapse_risk, overdrafts, quality, reconciliation, reports, restatement, stored_balances
+from ledgerspark.plans import behaviour, cleaning, clients, estimates, export, insights, landing, lapse_risk, nightly, overdrafts, privacy, quality, reconciliation, reports, restatement, stored_balances
 from ledgerspark.sources import landed, schemas
 from ledgerspark.sources.tables import STORED_SCHEMAS, conform, load_ledger, read_table
 from ledgerspark.sources.workdir import run_dir
@@ -450,6 +453,34 @@ def account_value_scores(spark: SparkSession, source: str) -> DataFrame:
     return clients.account_value_scores(ledger.transactions, ledger.accounts)
 
 
+# --- Nightly run, retention and sharing -----------------------------------------
+
+
+def nightly_report_run(spark: SparkSession, source: str) -> DataFrame:
+    """Turn all landed lines into a ledger, publish every report and return the account overview as published."""
+    ledger, store = _ledger(spark, source), run_dir(spark, "nightly")
+    nightly.nightly_report_run(_landed_lines(spark, source), ledger.accounts, ledger.countries, store)
+    return nightly.published_overview(spark, store)
+
+
+def retention_purge(spark: SparkSession, source: str) -> DataFrame:
+    """Write the tables anew without transactions before 2017 and holders without newer ones; rows removed per table."""
+    feed, extract = _feed_and_extract(spark, source)
+    tables = {"account_txns": feed, "txn_redelivery": extract, "txn_csv_lines": _landed_lines(spark, source), "accounts": _ledger(spark, source).accounts}
+    return privacy.retention_purge(tables, run_dir(spark, "purged"))
+
+
+def shareable_ledger(spark: SparkSession, source: str) -> DataFrame:
+    """The transactions with tokens for accounts and without holders who stand out.
+
+    The secret behind the tokens is taken from the environment variable
+    ``LEDGER_TOKEN_SECRET``. Without it, a random one is used for this result only.
+    """
+    ledger = _ledger(spark, source)
+    secret = os.environ.get("LEDGER_TOKEN_SECRET", "").encode() or secrets.token_bytes(32)
+    return privacy.shareable_ledger(ledger.raw_transactions, ledger.accounts, secret)
+
+
 # --- Clean and restated ledgers --------------------------------------------------
 
 
