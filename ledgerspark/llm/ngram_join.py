@@ -33,6 +33,7 @@ from pyspark.sql.types import ArrayType, LongType, StructType
 
 from .components import connected_components
 from .hashing import shingle_hashes
+from .memory import tidy
 from .storage import save
 
 CHUNK_BYTES = 6_000_000
@@ -53,6 +54,7 @@ def _buckets_of(keys: np.ndarray, buckets: int) -> np.ndarray:
 def _questions(chunks: DataFrame, buckets: int, words: int) -> DataFrame:
     """The distinct runs of each chunk, packed by bucket."""
 
+    @tidy
     def ask(chunk: pa.Table) -> pa.Table:
         keys = np.unique(shingle_hashes(chunk["text"], words)[0])
         bounds = _buckets_of(keys, buckets)
@@ -73,6 +75,7 @@ def _questions(chunks: DataFrame, buckets: int, words: int) -> DataFrame:
 def _answers(questions: DataFrame) -> DataFrame:
     """For every packed key, the number of chunks that asked for it (255: that many or more)."""
 
+    @tidy
     def answer(asked: pa.Table) -> pa.Table:
         packed = [np.frombuffer(k.as_buffer(), np.uint8).reshape(-1, KEY_BYTES) for k in asked["keys"]]
         keys = np.zeros((sum(map(len, packed)), 8), np.uint8)
@@ -91,6 +94,7 @@ def _sets(chunks: DataFrame, answers: DataFrame, words: int, percent: int) -> Da
     ``held`` counts its runs that other documents hold too, ``spread`` is the mean number of chunks that hold one.
     """
 
+    @tidy
     def settle(chunk: pa.Table, answered: pa.Table) -> pa.Table:
         rows = chunk.num_rows
         hashes, row = shingle_hashes(chunk["text"], words)
