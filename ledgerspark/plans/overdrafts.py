@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.operators.hot_keys import join_hot, largest_keys
+from ledgerspark.sources.workdir import shared_dir
 
 # An account's days are broadcast only for so many accounts, the busiest ones.
 MOST_BUSY_ACCOUNTS = 20
@@ -38,8 +39,11 @@ def overdraft_check(landed: DataFrame, books: DataFrame) -> DataFrame:
     true for a payment (negative amount) that takes the balance below 0. Other
     landed rows and bookings of the same day or later have no influence.
     """
+    shared_dir(landed.sparkSession)
+    # Saved, so that the books are read once for busy accounts and all others.
+    balances = balances_before(landed, books).checkpoint()
     busiest = largest_keys(landed.groupBy("id").agg(F.count("*").alias("rows")), "id", "rows", MOST_BUSY_ACCOUNTS)
-    rows = join_hot(landed, balances_before(landed, books), "id", busiest, "left", also=["transaction_date"])
+    rows = join_hot(landed, balances, "id", busiest, "left", also=["transaction_date"])
     overdrawn = (F.col("amount") < 0) & (F.col("amount") + F.col("balance") < 0)
     return rows.select(
         "file_name",
