@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .columns import make_room
+
 WORD = r"[^\x20\x09-\x0D]+"
 SLICES = 1024
 MAX_EPOCHS = 3
@@ -71,8 +73,10 @@ def mix_sources(
 
     ``keys`` decide the random order and should identify a row; rows equal in
     all of them follow each other. Rows of size 0 give 0. A NULL source is a
-    source of its own. An empty table gives an empty result.
+    source of its own. An empty table gives an empty result. The three columns
+    replace any of their names; names that start with two underscores are left out.
     """
+    df = make_room(df, "source_size", "target", "taken")
     random_key = F.xxhash64(F.lit(seed), *keys)
     df = (
         df.withColumn("__source", F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit("")))

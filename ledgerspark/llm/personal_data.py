@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructType
 
+from .columns import make_room
 from .storage import save
 
 KINDS = ("email", "ip", "card", "phone", "term")
@@ -175,8 +176,10 @@ def mark_personal_data(df: DataFrame, *keys: Column, text: str = "text") -> Data
     """Add ``spans``: every span to protect as ``(start, kind, end)``, ordered, in code points.
 
     ``keys`` should identify a row; rows equal in them and in their text get
-    the same spans. NULL and empty texts have none.
+    the same spans. NULL and empty texts have none. ``spans`` replaces a column of
+    its name; names that start with two underscores are left out.
     """
+    df = make_room(df, "spans")
     row = F.xxhash64(*keys, F.col(text))
     disclosing = save(disclosing_terms(df, text))
     if (disclosing.agg(F.sum(F.octet_length("term"))).first()[0] or 0) <= BROADCAST_BYTES:

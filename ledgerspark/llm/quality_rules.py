@@ -12,6 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .columns import make_room
+
 WORD = r"[^\x20\x09-\x0D]+"
 WINDOW = 5
 
@@ -47,8 +49,10 @@ def with_measures(df: DataFrame, text: str = "text") -> DataFrame:
 
     ``n_repeat_words`` counts the words lying in any run of five words that
     occurs twice or more in the text, the first occurrence included; runs are
-    compared by a 64-bit hash.
+    compared by a 64-bit hash. Columns of the measures' names are replaced; names
+    that start with two underscores are left out.
     """
+    df = make_room(df)
     body = F.coalesce(F.col(text), F.lit(""))
     df = df.withColumns(
         {

@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .columns import make_room
+
 BUCKETS = 4096
 ROUNDS = 6
 
@@ -50,26 +52,26 @@ def permute(numbers: np.ndarray, rows: int, seed: int) -> np.ndarray:
     return out.astype(np.int64)
 
 
-def number_rows(df: DataFrame, *keys: Column, buckets: int = BUCKETS) -> DataFrame:
-    """Add ``row_number`` (0-based, gapless) and ``row_count``.
+def number_rows(df: DataFrame, *keys: Column, buckets: int = BUCKETS, number: str = "row_number", count: str = "row_count") -> DataFrame:
+    """Add each row's ``number`` (0-based, gapless) and the ``count`` of all rows, replacing columns of these names.
 
     The numbering depends only on the values of ``keys``. Rows equal in all of
     them are interchangeable and get neighbouring numbers in any order.
     """
-    df = df.withColumn("__bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)))
+    df = make_room(df, number, count).withColumn("__bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)))
     # One row per bucket, so this window sees at most `buckets` rows.
     sizes = df.groupBy("__bucket").count()
     up_to = Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     offsets = sizes.select(
         F.col("__bucket"),
         (F.sum("count").over(up_to) - F.col("count")).alias("__offset"),
-        F.sum("count").over(Window.partitionBy(F.lit(0))).alias("row_count"),
+        F.sum("count").over(Window.partitionBy(F.lit(0))).alias(count),
     )
     inside = F.row_number().over(Window.partitionBy("__bucket").orderBy(*keys)).cast("long") - 1
     return (
         df.withColumn("__inside", inside)
         .join(F.broadcast(offsets), "__bucket")
-        .withColumn("row_number", F.col("__offset") + F.col("__inside"))
+        .withColumn(number, F.col("__offset") + F.col("__inside"))
         .drop("__bucket", "__inside", "__offset")
     )
 
@@ -81,6 +83,7 @@ def assign_shards(df: DataFrame, *keys: Column, shards: int = 16, seed: int = 7)
     is the same on every run over the same rows, whatever their order or
     partitioning. Rows with NULL keys and repeated rows are placed like any
     other; an empty table gives an empty result. ``keys`` should identify a row.
+    Both columns replace any of their names; names that start with two underscores are left out.
     """
 
     @F.pandas_udf("long")
@@ -88,9 +91,9 @@ def assign_shards(df: DataFrame, *keys: Column, shards: int = 16, seed: int = 7)
         return pd.Series(permute(number.to_numpy(), int(rows.iloc[0]) if len(rows) else 1, seed))
 
     return (
-        number_rows(df, *keys)
-        .withColumn("__place", shuffled("row_number", "row_count"))
+        number_rows(df, *keys, number="__number", count="__count")
+        .withColumn("__place", shuffled("__number", "__count"))
         .withColumn("shard", F.pmod(F.col("__place"), F.lit(shards)).cast("int"))
         .withColumn("slot", F.floor(F.col("__place") / shards).cast("long"))
-        .drop("__place", "row_number", "row_count")
+        .drop("__place", "__number", "__count")
     )
