@@ -25,6 +25,8 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructType
 
+from .memory import give_back_memory
+
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 WORD_ROWS = 400_000
 TOKEN_ROWS = 500_000
@@ -112,6 +114,7 @@ class Codec:
         }
 
     def __enter__(self) -> Codec:
+        give_back_memory()
         self._db = duckdb.connect(config={"threads": 1, "memory_limit": "250MB"})
         for name, rows in self._tables.items():
             self._db.register("given", rows)
@@ -123,7 +126,7 @@ class Codec:
         """Give the database's memory back; words met stay known."""
         self._db.close()
         del self._db
-        pa.default_memory_pool().release_unused()
+        give_back_memory()
 
     @staticmethod
     def _is_text(token: bytes) -> bool:
@@ -221,12 +224,9 @@ def transcoder(spark: SparkSession, path: str, pattern: str = SPLIT):
     def transcode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         with _codec(ranks, pattern, digest) as codec:
             for texts in batches:
-                ids, bodies = [], []
                 for run in _in_slices(texts):
-                    encoded = codec.encode(run)
-                    ids += encoded
-                    bodies += codec.decode(encoded)
-                yield pd.DataFrame({"ids": ids, "body": bodies}, dtype=object)
+                    ids = codec.encode(run)
+                    yield pd.DataFrame({"ids": ids, "body": codec.decode(ids)}, dtype=object)
 
     transcode.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.DataFrame]}
     return F.pandas_udf(transcode, StructType().add("ids", BinaryType()).add("body", BinaryType()))
