@@ -37,7 +37,7 @@ LEAST_COUNT = 2
 LEAST_GAIN = 2.0
 LEAST_MEAN_GAIN = 0.02
 END = np.uint64(0x5851F42D4C957F2D)
-_LOW = np.uint64(24)
+_LOW = np.uint64(36)
 _STEP = np.uint64(0xD1342543DE82EF95)
 ANSWER = "chunk int, level int, bucket int, word_count binary, context_count binary, followers binary, new_words long, new_total long, passed long"
 
@@ -61,28 +61,48 @@ def _contexts(tokens: np.ndarray, rows: np.ndarray, level: int) -> tuple[np.ndar
     return mix(context), inside
 
 
+def _order(key: np.ndarray, *values: np.ndarray) -> np.ndarray:
+    """Order by the upper bits of ``key``, then by ``values``, the last one first.
+
+    The rows' numbers take the place of the lower bits, as sorting numbers is far
+    quicker than sorting their places. Few rows should differ in ``values`` alone.
+    """
+    size = np.uint64(len(key).bit_length())
+    packed = np.sort((key >> size << size) | np.arange(len(key), dtype=np.uint64))
+    order = (packed & ((np.uint64(1) << size) - np.uint64(1))).astype(np.int64)
+    packed >>= size
+    new = np.r_[True, packed[1:] != packed[:-1]][: len(key)]
+    differ = np.zeros(len(key), bool)
+    for value in values:
+        value = value[order]
+        differ[1:] |= value[1:] != value[:-1]
+    mixed = np.flatnonzero(differ & ~new)
+    if len(mixed):
+        starts = np.flatnonzero(new)
+        runs = np.unique(np.searchsorted(starts, mixed, "right") - 1)
+        lengths = np.diff(np.r_[starts, len(key)])[runs]
+        run = np.repeat(np.arange(len(runs)), lengths)
+        places = np.arange(len(run)) + (starts[runs] - np.cumsum(lengths) + lengths)[run]
+        tied = order[places]
+        order[places] = tied[np.lexsort((*(v[tied] for v in values), run))]
+    return order
+
+
 def _distinct(context: np.ndarray, token: np.ndarray, exact: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """Order by (context, token), and the place of each distinct pair in that order.
 
     The ``exact`` order takes tokens below 2**40. The quicker one goes by the
-    upper 40 bits of contexts and 24 of tokens first. Either way the list of distinct pairs depends on
+    upper 28 bits of contexts and some of tokens first. Either way the list of distinct pairs depends on
     their values only, so a chunk whose rows come in another order gives the same list.
     """
     if exact:
-        by_context = np.argsort(context)
+        by_context = _order(context, context)
         rank = np.empty(len(context), np.uint64)
         rank[by_context] = np.cumsum(np.r_[False, context[by_context[1:]] != context[by_context[:-1]]][: len(context)])
-        order = np.argsort((rank << np.uint64(40)) | token)
+        size = np.uint64(len(context).bit_length())
+        order = _order((rank << (np.uint64(64) - size)) | (token << np.uint64(24) >> size), token, rank)
     else:
-        short = (context >> _LOW << _LOW) | (token >> np.uint64(40))
-        order = np.argsort(short)
-        # Put the few pairs in order that their upper bits don't tell apart.
-        run = np.cumsum(np.r_[True, short[order[1:]] != short[order[:-1]]][: len(order)])
-        mixed = (run[1:] == run[:-1]) & ((context[order[1:]] != context[order[:-1]]) | (token[order[1:]] != token[order[:-1]]))
-        if mixed.any():
-            places = np.flatnonzero(np.isin(run, run[1:][mixed]))
-            tied = order[places]
-            order[places] = tied[np.lexsort((token[tied], context[tied], run[places]))]
+        order = _order((context >> _LOW << _LOW) | (token >> (np.uint64(64) - _LOW)), token, context)
     a, b = context[order], token[order]
     return order, np.flatnonzero(np.r_[True, (a[1:] != a[:-1]) | (b[1:] != b[:-1])][: len(a)])
 
