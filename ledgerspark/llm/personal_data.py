@@ -189,6 +189,12 @@ def mark_personal_data(df: DataFrame, *keys: Column, text: str = "text") -> Data
     return df.withColumn("__row", row).join(terms, "__row", "left").withColumn("spans", protected_spans(text, "__terms")).drop("__row", "__terms")
 
 
+def count_spans(spans: Column, kind: str) -> Column:
+    """How many spans are of ``kind``, one of ``KINDS``."""
+    number = KINDS.index(kind)
+    return F.size(F.filter(spans, lambda s: s["kind"] == number)).cast("long")
+
+
 def describe(spans: Column) -> Column:
     """Spans as text: ``kind:start:end`` joined by commas."""
     kinds = F.array(*[F.lit(k) for k in KINDS])

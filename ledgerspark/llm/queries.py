@@ -66,10 +66,9 @@ def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     marked = personal_data.mark_personal_data(docs, F.col("doc_id")).select("doc_id", "spans")
     base = F.filter("spans", lambda s: s["kind"] < 4)
-    counts = {f"n_{kind}": F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long") for k, kind in enumerate(personal_data.KINDS[:4])}
     return marked.select(
         "doc_id",
-        *[c.alias(name) for name, c in counts.items()],
+        *[personal_data.count_spans(F.col("spans"), kind).alias(f"n_{kind}") for kind in personal_data.KINDS[:4]],
         F.sha2(personal_data.describe(base), 256).alias("base_sha256"),
         personal_data.describe(F.col("spans")).alias("spans"),
     )

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerspark.llm import byte_bpe, mixing, ngram_join, personal_data, pivot_index, quality_classifier, quality_rules, repeats, sharding, suffix_tree
+from ledgerspark.llm import byte_bpe, mixing, ngram_join, personal_data, pivot_index, quality_classifier, quality_rules, queries, repeats, sharding, suffix_tree
 
 SCHEMA = "doc_id long, text string, source string, size long"
 
@@ -191,6 +191,14 @@ def test_personal_data_and_terms_that_give_it_away(spark):
         assert [(a, b) for a, k, b in personal_data.find_patterns(text) if k == 0] == [m.span() for m in address.finditer(text)]
 
 
+def test_personal_data_is_counted_by_kind(spark, tmp_path):
+    # Addresses and numbers are made up for the test.
+    rows = [(1, "4111 1111 1111 1111, 10.0.0.1 and 10.0.0.2"), (2, "x@mail.example.com y@mail.example.com +49 30 1234567"), (3, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.find_personal_data(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [(r["n_email"], r["n_ip"], r["n_card"], r["n_phone"]) for r in found] == [(0, 2, 1, 0), (2, 0, 0, 1), (0, 0, 0, 0)]
+
+
 def _masked(spark, texts: list[str]) -> list[str]:
     marked = personal_data.mark_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), F.col("doc_id"))
     return [r["masked"] for r in marked.orderBy("doc_id").select(personal_data.mask("text", "spans").alias("masked")).collect()]
