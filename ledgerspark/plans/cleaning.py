@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.functions.dates import booking_date
 from ledgerspark.functions.money import MONEY_TYPE
+from ledgerspark.operators.grouping import group_shuffled
 from ledgerspark.operators.hot_keys import join_hot, largest_keys
 from ledgerspark.plans.quality import KNOWN_ACCOUNT_TYPES
 from ledgerspark.sources.schemas import TRANSACTION_COLUMNS
@@ -49,9 +50,9 @@ def cleaned_ledger(raw_tx: DataFrame, accounts: DataFrame, folder: str) -> DataF
     """
     rows = repaired_transactions(raw_tx, accounts)
     usable = F.col("reason").isNull()
-    clean = rows.where(usable).groupBy(
+    clean = rows.where(usable).select(
         "id", F.col("clean_type").alias("account_type"), F.col("clean_amount").alias("amount"), "country", F.col("clean_date").alias("transaction_date")
     )
-    clean.agg(F.count("*").alias("copies")).write.mode("overwrite").parquet(f"{folder}/clean")
+    group_shuffled(clean, TRANSACTION_COLUMNS).agg(F.count("*").alias("copies")).write.mode("overwrite").parquet(f"{folder}/clean")
     rows.where(~usable).select(*TRANSACTION_COLUMNS, "reason").write.mode("overwrite").parquet(f"{folder}/quarantine")
     return raw_tx.sparkSession.read.parquet(f"{folder}/clean")
