@@ -25,7 +25,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructType
 
-from .memory import give_back_memory
+from .memory import give_back_memory, kept_in_worker
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 WORD_ROWS = 400_000
@@ -200,7 +200,7 @@ def _in_slices(values: pd.Series, characters: int = 3_000_000) -> Iterator[list]
         yield run
 
 
-_in_this_worker: dict[str, Codec] = {}
+_in_this_worker: dict[str, Codec] = kept_in_worker()
 
 
 def _codec(ranks: Broadcast, pattern: str, digest: str) -> Codec:

@@ -18,11 +18,26 @@ def give_back_memory() -> None:
         trim(0)
 
 
+_kept: list[dict] = []
+
+
+def kept_in_worker() -> dict:
+    """A dict for what a worker's later tasks can use again; it is emptied before the worker handles a large group."""
+    _kept.append({})
+    return _kept[-1]
+
+
+def forget_kept() -> None:
+    for kept in _kept:
+        kept.clear()
+
+
 def tidy(function: Callable) -> Callable:
     """Run ``function``, which handles a large group at once, without what earlier work left behind, and leave nothing either."""
 
     @functools.wraps(function)
     def run(*args):
+        forget_kept()
         give_back_memory()
         try:
             return function(*args)

@@ -23,6 +23,7 @@ Only steps 2 and 3 handle sets, and only those of documents left by step 1.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -32,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructType
 
 from .components import connected_components
-from .hashing import shingle_hashes
+from .hashing import row_slices, shingle_hashes, text_bytes
 from .memory import tidy
 from .storage import save
 
@@ -51,12 +52,19 @@ def _buckets_of(keys: np.ndarray, buckets: int) -> np.ndarray:
     return np.r_[0, np.searchsorted(keys, edges), len(keys)]
 
 
+def _hashed_slices(texts: pa.ChunkedArray, words: int) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+    """``shingle_hashes`` of a few rows at a time, and their number: hashing takes many times the memory of its texts."""
+    for first, last in row_slices(text_bytes(texts)[1]):
+        hashes, row = shingle_hashes(texts[first:last], words)
+        yield hashes, row.astype(np.int32), last - first
+
+
 def _questions(chunks: DataFrame, buckets: int, words: int) -> DataFrame:
     """The distinct runs of each chunk, packed by bucket."""
 
     @tidy
     def ask(chunk: pa.Table) -> pa.Table:
-        keys = np.unique(shingle_hashes(chunk["text"], words)[0])
+        keys, _ = _distinct(np.concatenate([hashes for hashes, _, _ in _hashed_slices(chunk["text"], words)]))
         bounds = _buckets_of(keys, buckets)
         packed = (keys >> np.uint64(64 - 8 * KEY_BYTES)).view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES]
         full = np.flatnonzero(np.diff(bounds))
@@ -72,18 +80,31 @@ def _questions(chunks: DataFrame, buckets: int, words: int) -> DataFrame:
     return chunks.groupBy("chunk").applyInArrow(ask, "bucket int, chunk int, keys binary")
 
 
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order, and how often each occurs (255: that often or more). Sorts ``keys`` in place to save memory."""
+    keys.sort()
+    new = np.ones(len(keys), bool)
+    new[1:] = keys[1:] != keys[:-1]
+    starts = np.flatnonzero(new)
+    return keys[starts], np.minimum(np.diff(starts, append=len(keys)), 255).astype(np.uint8)
+
+
+def _unpacked(packed: list[np.ndarray]) -> np.ndarray:
+    """Packed keys as numbers, in the same order."""
+    keys = np.zeros((sum(map(len, packed)), 8), np.uint8)
+    np.concatenate(packed, out=keys[:, :KEY_BYTES])
+    return keys.view(np.uint64).ravel()
+
+
 def _answers(questions: DataFrame) -> DataFrame:
     """For every packed key, the number of chunks that asked for it (255: that many or more)."""
 
     @tidy
     def answer(asked: pa.Table) -> pa.Table:
         packed = [np.frombuffer(k.as_buffer(), np.uint8).reshape(-1, KEY_BYTES) for k in asked["keys"]]
-        keys = np.zeros((sum(map(len, packed)), 8), np.uint8)
-        np.concatenate(packed, out=keys[:, :KEY_BYTES])
-        _, place, count = np.unique(keys.view(np.uint64).ravel(), return_inverse=True, return_counts=True)
-        seen = np.minimum(count, 255).astype(np.uint8)[place]
-        parts = np.split(seen, np.cumsum([len(p) for p in packed])[:-1])
-        return pa.table({"bucket": asked["bucket"], "chunk": asked["chunk"], "seen": pa.array([p.tobytes() for p in parts], pa.binary())})
+        keys, seen = _distinct(_unpacked(packed))
+        parts = [seen[np.searchsorted(keys, _unpacked([p]))].tobytes() for p in packed]
+        return pa.table({"bucket": asked["bucket"], "chunk": asked["chunk"], "seen": pa.array(parts, pa.binary())})
 
     return questions.groupBy("bucket").applyInArrow(answer, "bucket int, chunk int, seen binary")
 
@@ -96,36 +117,46 @@ def _sets(chunks: DataFrame, answers: DataFrame, words: int, percent: int) -> Da
 
     @tidy
     def settle(chunk: pa.Table, answered: pa.Table) -> pa.Table:
-        rows = chunk.num_rows
-        hashes, row = shingle_hashes(chunk["text"], words)
-        keys, place, here = np.unique(hashes, return_inverse=True, return_counts=True)
+        slices = list(_hashed_slices(chunk["text"], words))
+        keys, here = _distinct(np.concatenate([hashes for hashes, _, _ in slices]))
         parts = answered.sort_by("bucket")["seen"].to_pylist() if answered.num_rows else []
-        seen = np.frombuffer(b"".join(parts), np.uint8)[place]
-        shared = (seen > 1) | (here[place] > 1)
-        size = np.bincount(row, minlength=rows)
-        held = np.bincount(row, weights=shared, minlength=rows)
-        spread = np.bincount(row, weights=seen, minlength=rows) / np.maximum(size, 1)
-        may_link = (100 * held >= percent * size) & (size > 0)
-        keep = may_link[row]
-        hashes, row, seen, shared = hashes[keep], row[keep], seen[keep], shared[keep]
-        order = np.lexsort((hashes, seen, row))
-        hashes, row, shared = hashes[order], row[order], shared[order]
-        bounds = np.searchsorted(row, np.arange(rows + 1))
-        runs: list[bytes | None] = [None] * rows
-        prefix: list[np.ndarray | None] = [None] * rows
-        places: list[np.ndarray | None] = [None] * rows
-        for k in np.flatnonzero(may_link):
-            own = hashes[bounds[k] : bounds[k + 1]]
-            runs[k] = own.tobytes()
-            first = len(own) - -(-percent * len(own) // 100) + 1
-            at = np.flatnonzero(shared[bounds[k] : bounds[k] + first])
-            prefix[k], places[k] = own[at].view(np.int64), at.astype(np.int32)
+        chunks_with = np.frombuffer(b"".join(parts), np.uint8)
+        held_twice = (chunks_with > 1) | (here > 1)
+        sizes, helds, spreads = [], [], []
+        runs: list[bytes | None] = []
+        prefix: list[np.ndarray | None] = []
+        places: list[np.ndarray | None] = []
+        for hashes, row, rows in slices:
+            place = np.searchsorted(keys, hashes)
+            seen, shared = chunks_with[place], held_twice[place]
+            size = np.bincount(row, minlength=rows)
+            held = np.bincount(row, weights=shared, minlength=rows)
+            sizes.append(size)
+            helds.append(held)
+            spreads.append(np.bincount(row, weights=seen, minlength=rows) / np.maximum(size, 1))
+            may_link = (100 * held >= percent * size) & (size > 0)
+            keep = may_link[row]
+            hashes, row, seen, shared = hashes[keep], row[keep], seen[keep], shared[keep]
+            order = np.lexsort((hashes, seen, row))
+            hashes, row, shared = hashes[order], row[order], shared[order]
+            bounds = np.searchsorted(row, np.arange(rows + 1))
+            for k, linked in enumerate(may_link):
+                if not linked:
+                    for column in (runs, prefix, places):
+                        column.append(None)
+                    continue
+                own = hashes[bounds[k] : bounds[k + 1]]
+                runs.append(own.tobytes())
+                first = len(own) - -(-percent * len(own) // 100) + 1
+                at = np.flatnonzero(shared[bounds[k] : bounds[k] + first])
+                prefix.append(own[at].view(np.int64))
+                places.append(at.astype(np.int32))
         return pa.table(
             {
                 "doc_id": chunk["doc_id"],
-                "size": pa.array(size, pa.int64()),
-                "held": pa.array(held.astype(np.int64)),
-                "spread": pa.array(spread),
+                "size": pa.array(np.concatenate(sizes), pa.int64()),
+                "held": pa.array(np.concatenate(helds).astype(np.int64)),
+                "spread": pa.array(np.concatenate(spreads)),
                 "runs": pa.array(runs, pa.binary()),
                 "prefix": pa.array(prefix, pa.list_(pa.int64())),
                 "places": pa.array(places, pa.list_(pa.int32())),

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import inspect
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from ledgerspark.llm.memory import tidy
+from ledgerspark.llm import ngram_join
+from ledgerspark.llm.memory import kept_in_worker, tidy
 
 
 def test_signature_result_and_errors_stay():
@@ -18,3 +21,19 @@ def test_signature_result_and_errors_stay():
     assert tidied(3, 2) == 1.5
     with pytest.raises(ZeroDivisionError):
         tidied(1, 0)
+
+
+def test_what_a_worker_keeps_goes_before_a_large_group():
+    kept = kept_in_worker()
+    kept["words"] = ["a"]
+    assert tidy(lambda: dict(kept))() == {}
+
+
+def test_chunks_are_hashed_a_few_rows_at_a_time():
+    texts = pa.chunked_array([[None, "", *(f"w{k} " * 9 + "a b c d e f" * (k % 3) for k in range(40_000))]])
+    slices = list(ngram_join._hashed_slices(texts, 5))
+    assert len(slices) > 4 and sum(rows for _, _, rows in slices) == len(texts)
+    hashes, row = ngram_join.shingle_hashes(texts)
+    first = np.cumsum([0, *(rows for _, _, rows in slices)])
+    apart = {pair for start, (h, r, _) in zip(first, slices, strict=False) for pair in zip(h.tolist(), (r + start).tolist(), strict=True)}
+    assert apart == set(zip(hashes.tolist(), row.tolist(), strict=True))
