@@ -28,8 +28,8 @@ from pyspark.sql.types import BinaryType, StructType
 from .memory import give_back_memory, kept_in_worker
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-WORD_ROWS = 400_000
-TOKEN_ROWS = 500_000
+WORD_ROWS = 200_000
+TOKEN_ROWS = 100_000
 KNOWN_WORDS = 600_000
 
 # Contracting every occurrence of a word's best pair at once gives what contracting
@@ -187,7 +187,7 @@ class Codec:
         return out
 
 
-def _in_slices(values: pd.Series, characters: int = 3_000_000) -> Iterator[list]:
+def _in_slices(values: pd.Series, characters: int = 1_000_000) -> Iterator[list]:
     """Values of a batch in runs of a bounded total length, so that memory stays bounded."""
     run, size = [], 0
     for value in values:
@@ -227,6 +227,8 @@ def transcoder(spark: SparkSession, path: str, pattern: str = SPLIT):
                 for run in _in_slices(texts):
                     ids = codec.encode(run)
                     yield pd.DataFrame({"ids": ids, "body": codec.decode(ids)}, dtype=object)
+                    del ids
+                    give_back_memory()
 
     transcode.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.DataFrame]}
     return F.pandas_udf(transcode, StructType().add("ids", BinaryType()).add("body", BinaryType()))

@@ -5,10 +5,11 @@ from __future__ import annotations
 import inspect
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 
-from ledgerspark.llm import ngram_join
+from ledgerspark.llm import byte_bpe, ngram_join
 from ledgerspark.llm.memory import kept_in_worker, tidy
 
 
@@ -37,3 +38,10 @@ def test_chunks_are_hashed_a_few_rows_at_a_time():
     first = np.cumsum([0, *(rows for _, _, rows in slices)])
     apart = {pair for start, (h, r, _) in zip(first, slices, strict=False) for pair in zip(h.tolist(), (r + start).tolist(), strict=True)}
     assert apart == set(zip(hashes.tolist(), row.tolist(), strict=True))
+
+
+def test_texts_are_coded_a_few_at_a_time():
+    texts = pd.Series(["a" * 400_000, None] * 10)
+    slices = list(byte_bpe._in_slices(texts))
+    assert [t for run in slices for t in run] == texts.tolist()
+    assert max(sum(len(t or "") for t in run) for run in slices) < 1_500_000
