@@ -13,11 +13,10 @@ from __future__ import annotations
 
 import base64
 import hashlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import duckdb
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import regex
 from pyspark import Broadcast
@@ -115,7 +114,8 @@ class Codec:
 
     def __enter__(self) -> Codec:
         give_back_memory()
-        self._db = duckdb.connect(config={"threads": 1, "memory_limit": "250MB"})
+        flush = {"allocator_flush_threshold": "1MB", "allocator_bulk_deallocation_flush_threshold": "1MB"}
+        self._db = duckdb.connect(config={"threads": 1, "memory_limit": "250MB", **flush})
         for name, rows in self._tables.items():
             self._db.register("given", rows)
             self._db.execute(f"CREATE TABLE {name} AS SELECT * FROM given")
@@ -187,8 +187,8 @@ class Codec:
         return out
 
 
-def _in_slices(values: pd.Series, characters: int = 1_000_000) -> Iterator[list]:
-    """Values of a batch in runs of a bounded total length, so that memory stays bounded."""
+def _in_slices(values: Iterable[str | None], characters: int = 1_000_000) -> Iterator[list]:
+    """Texts of a batch in runs of a bounded total length, so that memory stays bounded."""
     run, size = [], 0
     for value in values:
         run.append(value)
@@ -221,17 +221,17 @@ def transcoder(spark: SparkSession, path: str, pattern: str = SPLIT):
     digest = hashlib.sha256(repr((pattern, sorted(read.items()))).encode()).hexdigest()
     ranks = spark.sparkContext.broadcast(read)
 
-    def transcode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def transcode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         with _codec(ranks, pattern, digest) as codec:
             for texts in batches:
-                for run in _in_slices(texts):
+                for run in _in_slices(text.as_py() for text in texts):
                     ids = codec.encode(run)
-                    yield pd.DataFrame({"ids": ids, "body": codec.decode(ids)}, dtype=object)
+                    yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(codec.decode(ids), pa.binary())], ["ids", "body"])
                     del ids
                     give_back_memory()
 
-    transcode.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.DataFrame]}
-    return F.pandas_udf(transcode, StructType().add("ids", BinaryType()).add("body", BinaryType()))
+    transcode.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
+    return F.arrow_udf(transcode, StructType().add("ids", BinaryType()).add("body", BinaryType()))
 
 
 def token_count(ids: Column) -> Column:

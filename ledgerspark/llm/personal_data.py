@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructType
 
 from .columns import make_room
+from .memory import tidy
 from .storage import save
 
 KINDS = ("email", "ip", "card", "phone", "term")
@@ -120,6 +121,7 @@ def find_terms(text: str, terms: Iterable[str], spans: list[tuple[int, int, int]
 
 
 @F.pandas_udf(SPANS)
+@tidy
 def protected_spans(texts: pd.Series, terms: pd.Series) -> pd.Series:
     out = []
     for text, given in zip(texts, terms, strict=True):
@@ -131,6 +133,7 @@ def protected_spans(texts: pd.Series, terms: pd.Series) -> pd.Series:
 
 
 @F.pandas_udf(PARTS)
+@tidy
 def value_parts(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame([find_parts(t) or (None, None, None) for t in texts], columns=PARTS.names).astype({"passage": "Int64"})
 
@@ -202,6 +205,7 @@ def describe(spans: Column) -> Column:
 
 
 @F.pandas_udf(StringType())
+@tidy
 def mask(texts: pd.Series, spans: pd.Series) -> pd.Series:
     """Texts with every span generalised to its kind, such as ``<email>``. Spans that overlap become one."""
     out = []

@@ -19,6 +19,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .memory import forget_kept, give_back_memory
+
 SAMPLE_ROWS = 3000
 DICTIONARY_BYTES = 112_640
 LEVEL = 3
@@ -120,8 +122,11 @@ def score_column(model: CompressionModel, text: Column) -> Column:
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        forget_kept()
         meter = SizeMeter(model.good, model.bad)
         for texts in batches:
             yield pd.Series(model.score([(t or "").encode() for t in texts], meter))
+            del texts
+            give_back_memory()
 
     return score(text)

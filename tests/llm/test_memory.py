@@ -9,7 +9,7 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
-from ledgerspark.llm import byte_bpe, ngram_join
+from ledgerspark.llm import byte_bpe, ngram_join, personal_data
 from ledgerspark.llm.memory import kept_in_worker, tidy
 
 
@@ -30,6 +30,16 @@ def test_what_a_worker_keeps_goes_before_a_large_group():
     assert tidy(lambda: dict(kept))() == {}
 
 
+def test_finding_personal_data_leaves_nothing_kept():
+    kept = kept_in_worker()
+    text = pd.Series(["write to a@b.org"])  # made up for this test
+    spans = pd.Series([[{"start": 9, "kind": 0, "end": 16}]])
+    for function, given in ((personal_data.protected_spans, (text, pd.Series([None]))), (personal_data.value_parts, (text,)), (personal_data.mask, (text, spans))):
+        kept["words"] = ["a"]
+        assert len(function.func(*given)) == 1
+        assert kept == {}
+
+
 def test_chunks_are_hashed_a_few_rows_at_a_time():
     texts = pa.chunked_array([[None, "", *(f"w{k} " * 9 + "a b c d e f" * (k % 3) for k in range(40_000))]])
     slices = list(ngram_join._hashed_slices(texts, 5))
