@@ -107,7 +107,7 @@ def word_places(texts: pa.Array | pa.ChunkedArray, edges: bool = True) -> tuple[
         sums = np.zeros(len(part) + 1, np.uint64)
         np.cumsum(_CODES[part] * powers, out=sums[1:])
         hashes.append(mix((sums[ends] - sums[starts]) * inverse[starts]))
-        rows.append(np.searchsorted(own, starts, "right") - 1 + first)
+        rows.append(np.repeat(np.arange(first, last), np.diff(np.searchsorted(starts, own))))
         if edges:
             firsts.append(starts + offsets[first])
             lasts.append(ends + offsets[first])

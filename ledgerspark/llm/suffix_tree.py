@@ -50,22 +50,24 @@ def _tokens(texts) -> tuple[np.ndarray, np.ndarray]:
     return tokens, np.repeat(np.arange(len(texts)), np.bincount(row, minlength=len(texts)) + 1)
 
 
-def _contexts(tokens: np.ndarray, rows: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of the ``level`` tokens before each token, and whether the row has that many."""
+def _contexts(tokens: np.ndarray, rows: np.ndarray, at: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
+    """Those places ``at`` whose row has ``level`` tokens before them, and the hash of these tokens."""
     if level == 0:
-        return mix(tokens), np.ones(len(tokens), bool)  # the root's counts are spread by word
-    context, inside = np.zeros(len(tokens), np.uint64), np.zeros(len(tokens), bool)
-    if len(tokens) > level:
-        context[level:] = sum((tokens[level - k : len(tokens) - k] * _STEP ** np.uint64(2 * k - 1) for k in range(1, level + 1)), np.uint64(level))
-        inside[level:] = rows[level:] == rows[:-level]
-    return mix(context), inside
+        return at, mix(tokens[at])  # the root's counts are spread by word
+    at = at[np.searchsorted(at, level) :]
+    at = at[rows[at] == rows[at - level]]
+    context = np.full(len(at), level, np.uint64)
+    for k in range(1, level + 1):
+        context += tokens[at - k] * _STEP ** np.uint64(2 * k - 1)
+    return at, mix(context)
 
 
-def _order(key: np.ndarray, *values: np.ndarray) -> np.ndarray:
-    """Order by the upper bits of ``key``, then by ``values``, the last one first.
+def _order(key: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Order by the upper bits of ``key``, then by ``values``, the last one first; and where ``values`` change in it.
 
     The rows' numbers take the place of the lower bits, as sorting numbers is far
     quicker than sorting their places. Few rows should differ in ``values`` alone.
+    Rows with equal ``values`` have equal keys.
     """
     size = np.uint64(len(key).bit_length())
     packed = np.sort((key >> size << size) | np.arange(len(key), dtype=np.uint64))
@@ -85,7 +87,9 @@ def _order(key: np.ndarray, *values: np.ndarray) -> np.ndarray:
         places = np.arange(len(run)) + (starts[runs] - np.cumsum(lengths) + lengths)[run]
         tied = order[places]
         order[places] = tied[np.lexsort((*(v[tied] for v in values), run))]
-    return order
+        inner = places[~new[places]]
+        differ[inner] = np.any([v[order[inner]] != v[order[inner - 1]] for v in values], axis=0)
+    return order, new | differ
 
 
 def _distinct(context: np.ndarray, token: np.ndarray, exact: bool = True) -> tuple[np.ndarray, np.ndarray]:
@@ -96,15 +100,22 @@ def _distinct(context: np.ndarray, token: np.ndarray, exact: bool = True) -> tup
     their values only, so a chunk whose rows come in another order gives the same list.
     """
     if exact:
-        by_context = _order(context, context)
+        by_context, new = _order(context, context)
         rank = np.empty(len(context), np.uint64)
-        rank[by_context] = np.cumsum(np.r_[False, context[by_context[1:]] != context[by_context[:-1]]][: len(context)])
+        rank[by_context] = np.cumsum(new)
         size = np.uint64(len(context).bit_length())
-        order = _order((rank << (np.uint64(64) - size)) | (token << np.uint64(24) >> size), token, rank)
+        order, new = _order((rank << (np.uint64(64) - size)) | (token << np.uint64(24) >> size), token, rank)
     else:
-        order = _order((context >> _LOW << _LOW) | (token >> (np.uint64(64) - _LOW)), token, context)
-    a, b = context[order], token[order]
-    return order, np.flatnonzero(np.r_[True, (a[1:] != a[:-1]) | (b[1:] != b[:-1])][: len(a)])
+        order, new = _order((context >> _LOW << _LOW) | (token >> (np.uint64(64) - _LOW)), token, context)
+    return order, np.flatnonzero(new)
+
+
+def _pack(values: np.ndarray) -> bytes:
+    return zstandard.compress(to_planes(values), 1)
+
+
+def _unpack(packed: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
+    return [from_planes([pa.scalar(zstandard.decompress(p.as_buffer()), pa.binary())], kind) for p in packed]
 
 
 class _Chunk:
@@ -113,37 +124,32 @@ class _Chunk:
     def __init__(self, chunk: pa.Table, answers: dict[int, list[dict]], words: int, total: int):
         self.tokens, self.rows = _tokens(chunk["text"])
         self.known = np.zeros(len(self.tokens), bool)
-        self.root = self.log_p = np.zeros(len(self.tokens))
+        self.root, self.log_p = np.zeros(len(self.tokens)), np.zeros(len(self.tokens))
         self.open = np.ones(len(self.tokens), bool)
         for level in range(len(answers)):
             order, first, at, _ = self.pairs(level)
             parts = sorted(answers[level], key=lambda a: a["bucket"])
             read = lambda name, kind, parts=parts: np.frombuffer(b"".join(zstandard.decompress(p[name]) for p in parts), kind)
-            each = np.repeat(np.arange(len(first)), np.diff(np.r_[first, len(order)]))
-            place = np.empty(len(order), np.int64)
-            place[order] = each
-            count = read("word_count", np.int64)[place]
+            # Occurrences of a pair share its figures, so these are worked out once for each pair.
+            times, places = np.diff(np.r_[first, len(order)]), at[order]
+            count = read("word_count", np.int64)
             if level == 0:
-                self.known = count > 0
-                self.root = self.log_p = np.log((count + 1) / (total + words + 1))
-                following = count
+                self.known[places] = np.repeat(count > 0, times)
+                self.root[places] = np.repeat(np.log((count + 1) / (total + words + 1)), times)
+                self.log_p = self.root.copy()
             else:
-                context, followers = read("context_count", np.int64)[place], read("followers", np.int64)[place]
-                state = context > 0
-                p = np.exp(self.log_p[at[state]])
-                better = np.log((count[state] + followers[state] * p) / (context[state] + followers[state]))
-                self.log_p = self.log_p.copy()
-                self.log_p[at[state]] = better
-                following = np.zeros(len(self.tokens), np.int64)
-                following[at] = count
+                context, followers = read("context_count", np.int64), read("followers", np.int64)
+                log_p, state = self.log_p[places[first]], context > 0
+                log_p[state] = np.log((count[state] + followers[state] * np.exp(log_p[state])) / (context[state] + followers[state]))
+                self.log_p[places] = np.repeat(log_p, times)
             # A longer context is worth asking about only if its own words were seen often enough.
-            self.open = np.zeros(len(self.tokens), bool)
-            self.open[1:] = following[:-1] >= LEAST_COUNT
+            often = np.zeros(len(self.tokens) + 1, bool)
+            often[places + 1] = np.repeat(count >= LEAST_COUNT, times)
+            self.open = often[:-1]
 
     def pairs(self, level: int):
-        context, inside = _contexts(self.tokens, self.rows, level)
-        at = np.flatnonzero(inside & self.open)
-        order, first = _distinct(context[at], self.tokens[at], exact=False)
+        at, context = _contexts(self.tokens, self.rows, np.flatnonzero(self.open), level)
+        order, first = _distinct(context, self.tokens[at], exact=False)
         return order, first, at, context
 
 
@@ -163,26 +169,32 @@ def _ask(chunks: DataFrame, answers: DataFrame | None, level: int, buckets: int,
         training = ~chunk["held_out"].to_numpy(zero_copy_only=False)[state.rows[at]][order]
         counts = np.add.reduceat(training.astype(np.uint32), first, dtype=np.uint32) if len(first) else np.zeros(0, np.uint32)
         kept = at[order[first]]
-        keys, tokens, log_p = context[kept], state.tokens[kept], state.log_p[kept].astype(np.float16)
+        keys, tokens, log_p = context[order[first]], state.tokens[kept], state.log_p[kept].astype(np.float16)
         edges = np.array([(k << 64) // buckets for k in range(1, buckets)], dtype=np.uint64) >> _LOW
         bounds = np.r_[0, np.searchsorted(keys >> _LOW, edges), len(keys)]
         full = np.flatnonzero(np.diff(bounds))
         # Five bytes tell the words after one context apart.
         short = np.ascontiguousarray((tokens >> np.uint64(24)).view(np.uint8).reshape(-1, 8)[:, :5]).view("V5").ravel()
-        cut = lambda values: pa.array([to_planes(values[bounds[k] : bounds[k + 1]]) for k in full], pa.binary())
+        cut = lambda values, bounds=bounds: pa.array([_pack(values[bounds[k] : bounds[k + 1]]) for k in full], pa.binary())
+        # A context is sent once for all words that follow it, with their number.
+        new = np.r_[True, keys[1:] != keys[:-1]][: len(keys)]
+        new[bounds[:-1][full]] = True
+        starts = np.flatnonzero(new)
+        runs = np.searchsorted(starts, bounds)
         number = chunk["chunk"][0].as_py() if chunk.num_rows else 0
         return pa.table(
             {
                 "bucket": pa.array(full, pa.int32()),
                 "chunk": pa.array([number] * len(full), pa.int32()),
-                "contexts": cut(keys),
+                "contexts": cut(keys[starts], runs),
+                "followed": cut(np.diff(np.r_[starts, len(keys)]).astype(np.uint32), runs),
                 "words": cut(short),
                 "counts": cut(counts),
                 "log_p": cut(log_p),
             }
         )
 
-    schema = "bucket int, chunk int, contexts binary, words binary, counts binary, log_p binary"
+    schema = "bucket int, chunk int, contexts binary, followed binary, words binary, counts binary, log_p binary"
     if answers is None:
         return chunks.groupBy("chunk").applyInArrow(lambda chunk: ask(chunk), schema)
     return chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(lambda chunk, answered: ask(chunk, answered), schema)
@@ -192,9 +204,12 @@ def _answer(asked: DataFrame, level: int) -> DataFrame:
     """Total counts for every pair asked; contexts that fail the test count as never seen."""
 
     def answer(part: pa.Table) -> pa.Table:
-        contexts, counts = from_planes(part["contexts"], np.uint64), from_planes(part["counts"], np.uint32).astype(np.int64)
+        unpack = lambda name, kind: np.concatenate(_unpack(part[name], kind))
+        contexts, counts = np.repeat(unpack("contexts", np.uint64), unpack("followed", np.uint32)), _unpack(part["counts"], np.uint32)
+        ends = np.cumsum([len(c) for c in counts])[:-1]
+        counts = np.concatenate(counts).astype(np.int64)
         short = np.zeros((len(contexts), 8), np.uint8)
-        short[:, :5] = from_planes(part["words"], "V5").view(np.uint8).reshape(-1, 5)
+        short[:, :5] = unpack("words", "V5").view(np.uint8).reshape(-1, 5)
         order, first = _distinct(contexts, short.view(np.uint64).ravel())
         pair = np.empty(len(order), np.int64)
         pair[order] = np.repeat(np.arange(len(first)), np.diff(np.r_[first, len(order)]))
@@ -207,7 +222,7 @@ def _answer(asked: DataFrame, level: int) -> DataFrame:
         states = 0
         if level:
             # Gain over the suffix in predicting every training word from the others.
-            p = np.exp(from_planes(part["log_p"], np.float16)[order[first]].astype(float))
+            p = np.exp(unpack("log_p", np.float16)[order[first]].astype(float))
             seen = count > 0
             n, c = total[context[seen]], count[seen]
             others = followers[context[seen]] - (c == 1)
@@ -216,7 +231,6 @@ def _answer(asked: DataFrame, level: int) -> DataFrame:
             passed = np.bincount(context[seen], weights=gain, minlength=len(start)) >= np.maximum(LEAST_GAIN, LEAST_MEAN_GAIN * total)
             states = passed.sum()
             total, followers = np.where(passed, total, 0), np.where(passed, followers, 0)
-        ends = np.cumsum([len(b.as_buffer()) // 8 for b in part["contexts"]])[:-1]
         cut = lambda values: pa.array([zstandard.compress(v.tobytes(), 1) for v in np.split(values[pair], ends)], pa.binary())
         once = lambda value: pa.array([int(value)] + [0] * (part.num_rows - 1), pa.int64())
         return pa.table(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -230,6 +231,17 @@ def test_empty_tables(spark):
     assert sharding.assign_shards(none, F.col("doc_id")).count() == 0
 
 
+def test_suffix_tree_sends_few_bytes_for_each_pair(spark):
+    rnd = np.random.default_rng(3)
+    texts = [" ".join(f"w{k}" for k in rnd.integers(0, 300, 400)) for _ in range(100)]
+    pairs = {(a, b) for text in texts for a, b in pairwise([*text.split(), "end"])}
+    chunks = spark.createDataFrame([(k, t, False, 0) for k, t in enumerate(texts)], "doc_id long, text string, held_out boolean, chunk int")
+    answers = suffix_tree._answer(suffix_tree._ask(chunks, None, 0, 2, 0, 0), 0)
+    asked = suffix_tree._ask(chunks, answers, 1, 2, 301, 40_100)
+    sent = [c for c, kind in asked.dtypes if kind == "binary"]
+    assert asked.agg(F.sum(sum(F.octet_length(c) for c in sent))).first()[0] < 10 * len(pairs)
+
+
 def test_suffix_tree_lists_do_not_depend_on_row_order():
     # Made-up hashes: few contexts, and words that differ in their lower bits only.
     rnd = np.random.default_rng(4)
