@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .hashing import from_planes, mix, to_planes, word_hashes
-from .storage import save
+from .storage import save, save_grouped
 
 CHUNK_BYTES = 6_000_000
 LONGEST = 5
@@ -266,6 +266,7 @@ def score_texts(docs: DataFrame, held_out: Column, chunk_bytes: int = CHUNK_BYTE
     count = math.ceil(size / chunk_bytes) or 1
     buckets = max(1, count // 2)
     chunks = docs.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int"))
+    chunks = save_grouped(chunks, "chunk", buckets, "chunks")  # every level reads all texts
     answers, words, total, levels = None, 0, 0, 0
     while True:
         found = save(_answer(_ask(chunks, answers, levels, buckets, words, total), levels))
