report_export_parquet: merge transactions once for the reports that need only totals

Symptom: an export of all reports read the transactions thirteen times, and seven of these reports grouped the same rows by account again.
Evidence: over 8 million transactions, 108.28 million rows were read, 480 MB shuffled and 275 s of task CPU used.
Fix: balances, expenses, earnings and account types are worked out from transactions merged once by account and type, kept on the executors' disks during the export and dealt out by account, so that their totals need no shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1455 -> 1095 s, shuffle 5.07 -> 3.42 GB, spill 0.00 -> 0.00 GB, read 7.00 -> 5.69 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 403 -> 503 MB; at 6 GB of input CPU 7301 -> 5164 s, shuffle 35.81 -> 22.31 GB, spill 0.00 -> 0.00 GB, read 42.06 -> 34.55 GB, longest task 9 -> 14 s, peak JVM execution memory of a task 470 -> 570 MB; with hot keys, at 1 GB of input CPU 1341 -> 1054 s, shuffle 4.49 -> 3.03 GB, spill 0.00 -> 0.00 GB, read 6.64 -> 5.39 GB, longest task 9 -> 14 s, peak JVM execution memory of a task 403 -> 470 MB.

@@ -39,6 +39,8 @@ class Report:
     df_name: str
     sql_name: str
     build: Callable[[Ledger], DataFrame]
+    # Whether ``reports.merged_transactions`` give the same result.
+    merges: bool = False
 
     @property
     def task_id(self) -> str:
@@ -60,21 +62,21 @@ def _same(name: str, build: Callable[[Ledger], DataFrame]) -> tuple[str, str, Ca
 
 
 REPORTS: tuple[Report, ...] = (
-    Report(1, 1, *_same("account_type_counts", lambda l: r.account_type_counts(l.transactions))),
-    Report(1, 2, *_same("account_balances", lambda l: r.account_balances(l.transactions))),
+    Report(1, 1, *_same("account_type_counts", lambda l: r.account_type_counts(l.transactions)), merges=True),
+    Report(1, 2, *_same("account_balances", lambda l: r.account_balances(l.transactions)), merges=True),
     Report(2, 1, *_same("accounts_in_age_range", lambda l: r.accounts_in_age_range(l.accounts))),
     Report(2, 2, *_same("transaction_counts_excluding_type", lambda l: r.transaction_counts_excluding_type(l.transactions, l.accounts))),
     Report(2, 3, *_same("top_first_names", lambda l: r.top_first_names(l.accounts))),
-    Report(2, 4, *_same("expenses_and_earnings", lambda l: r.expenses_and_earnings(l.transactions, l.accounts))),
+    Report(2, 4, *_same("expenses_and_earnings", lambda l: r.expenses_and_earnings(l.transactions, l.accounts)), merges=True),
     Report(2, 5, "earnings_pivot_dynamic", "earnings_pivot_fixed", lambda l: r.earnings_pivot_dynamic(l.transactions, r.booking_years_of_feed(l.raw_transactions))),
     Report(3, 1, *_same("distinct_full_names", lambda l: r.distinct_full_names(l.accounts))),
     Report(3, 2, *_same("avg_amount_in_year", lambda l: r.avg_amount_in_year(l.transactions))),
-    Report(3, 3, *_same("account_type_counts", lambda l: r.account_type_counts(l.transactions))),
-    Report(3, 4, *_same("top_earners", lambda l: r.top_earners(l.transactions))),
+    Report(3, 3, *_same("account_type_counts", lambda l: r.account_type_counts(l.transactions)), merges=True),
+    Report(3, 4, *_same("top_earners", lambda l: r.top_earners(l.transactions)), merges=True),
     Report(3, 5, *_same("distinct_clients_sorted", lambda l: r.distinct_clients_sorted(l.accounts))),
-    Report(4, 1, *_same("richest_per_country", lambda l: r.richest_per_country(l.transactions, l.accounts, l.country_lookup))),
+    Report(4, 1, *_same("richest_per_country", lambda l: r.richest_per_country(l.transactions, l.accounts, l.country_lookup)), merges=True),
     Report(4, 2, *_same("invalid_account_transactions", lambda l: r.invalid_account_transactions(l.transactions, l.accounts))),
-    Report(4, 3, *_same("account_overview", lambda l: r.account_overview(l.transactions, l.accounts, l.country_lookup))),
+    Report(4, 3, *_same("account_overview", lambda l: r.account_overview(l.transactions, l.accounts, l.country_lookup)), merges=True),
     Report(5, 1, *_same("transaction_type_counts", lambda l: r.transaction_type_counts(l.transactions))),
 )
 

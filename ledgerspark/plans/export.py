@@ -13,14 +13,17 @@ Spark's driver from the row counts observed while each folder was written.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from copy import copy
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ledgerspark.plans.catalog import FORMS, build_report, run_sql, select_reports, sql_folder
-from ledgerspark.plans.reports import distinct_clients_sorted
+from ledgerspark.plans.reports import distinct_clients_sorted, merged_transactions
 from ledgerspark.sources import schemas
 from ledgerspark.sources.files import CSV_SEPARATOR, FORMATS, MODES, read_csv, write_table
 from ledgerspark.sources.tables import Ledger, read_table
@@ -40,6 +43,19 @@ def _check_mode(mode: str) -> None:
         raise ValueError(f"unknown write mode {mode!r}; modes are {MODES}")
 
 
+@contextmanager
+def _merged_once(ledger: Ledger) -> Iterator[DataFrame]:
+    """The ledger's merged transactions, kept on the executors' disks from their first use until the end.
+
+    They are dealt out by account, of which each has a few merged rows at most, so that totals of accounts need no shuffle.
+    """
+    merged = merged_transactions(ledger.transactions).repartition("id").persist(StorageLevel.DISK_ONLY)
+    try:
+        yield merged
+    finally:
+        merged.unpersist()
+
+
 def report_folder(target: str, form: str, group: int, folder_name: str) -> str:
     return f"{target.rstrip('/')}/{form}/task{group}/{folder_name}"
 
@@ -69,6 +85,9 @@ def report_export(
     report with the number of data rows written. An unknown form, format,
     mode, group or task, or a task without a group, raises ``ValueError``
     before anything is written.
+
+    Reports that need only totals of the transactions share them merged by
+    account and type, in their DataFrame form.
     """
     if form not in FORMS:
         raise ValueError(f"unknown form {form!r}; forms are {FORMS}")
@@ -76,13 +95,16 @@ def report_export(
         raise ValueError(f"unknown output format {fmt!r}; formats are {FORMATS}")
     _check_mode(mode)
     chosen = select_reports(group, task)
-    spark = ledger.spark
+    shared = form == "df" and sum(report.merges for report in chosen) > 1
     written = []
-    for report in chosen:
-        path = report_folder(target, form, report.group, report.folder_name(form))
-        result = build_report(ledger, report, form)
-        written.append((report.task_id, write_table(_in_files(result, files) if files else result, path, fmt=fmt, mode=mode)))
-    return _summary(spark, "task", written)
+    with _merged_once(ledger) as transactions:
+        totals = copy(ledger)
+        totals.transactions = transactions
+        for report in chosen:
+            path = report_folder(target, form, report.group, report.folder_name(form))
+            result = build_report(totals if shared and report.merges else ledger, report, form)
+            written.append((report.task_id, write_table(_in_files(result, files) if files else result, path, fmt=fmt, mode=mode)))
+    return _summary(ledger.spark, "task", written)
 
 
 def export_sql(ledger: Ledger, text: str, path: str, fmt: str = "csv", args: dict | None = None, mode: str = "overwrite") -> int:

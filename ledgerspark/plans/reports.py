@@ -31,6 +31,19 @@ from ledgerspark.operators.topk import top_k
 DEFAULT_YEARS = tuple(range(2011, 2022))
 
 
+def merged_transactions(tx: DataFrame) -> DataFrame:
+    """The transactions with those of one account and type merged, earnings apart from the rest.
+
+    A merged row has the sum of the amounts and the latest booking date. Balances,
+    expenses, earnings, latest dates and distinct accounts stay the same; numbers of
+    transactions and figures of a year do not. A NULL amount stays apart too.
+    """
+    merged = tx.groupBy("id", "account_type", (F.col("amount") > 0).alias("_earned")).agg(
+        F.sum("amount").alias("amount"), F.max("transaction_date").alias("transaction_date")
+    )
+    return merged.drop("_earned")
+
+
 def account_type_counts(tx: DataFrame) -> DataFrame:
     """Distinct accounts with at least one transaction of each type (1.1, also 3.3).
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from copy import copy
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -12,9 +13,10 @@ from pyspark.sql import functions as F
 from ledgerspark.operators.diff import TablesDifferError
 from ledgerspark.plans import export, reconciliation
 from ledgerspark.plans.catalog import REPORTS, build_report, report_by_name, select_reports
+from ledgerspark.plans.reports import merged_transactions
 from ledgerspark.sources import schemas
 from ledgerspark.sources.files import read_csv, write_csv
-from ledgerspark.sources.tables import load_ledger
+from ledgerspark.sources.tables import ledger_from_frames, load_ledger
 from tests.compare import same_rows, spark_rows
 
 
@@ -55,6 +57,34 @@ def test_report_export_writes_every_report(spark, ledger, fmt):
             same_rows(back, spark_rows(expected))
 
 
+def odd_ledger(spark):
+    """A small ledger of made-up rows with NULLs, zeros, repeated rows and ids without an account."""
+    types, amounts, dates = ["Professional", "Personal", None], [5.25, -3.1, 0.0, None, 5.25, 1e15], ["2020-01-31", "2021-12-01", "2021-02-30", None]
+    rows = [(k % 7 or None, types[k % 3], amounts[k * k % 6], "VD", dates[k % 4]) for k in range(80)]
+    accounts = [(k, 18 + 4 * k, ["VD", "GE", None][k % 3], ["Ana", None][k % 2], "Ek") for k in range(1, 6)]
+    tables = (accounts, schemas.ACCOUNTS), (rows + rows[:20] + [(9, None, None, None, None)], schemas.RAW_TRANSACTIONS), ([("VD", "Vaud"), ("GE", "Geneva")], schemas.COUNTRY_ABBREVIATION)
+    return ledger_from_frames(*(spark.createDataFrame(*table) for table in tables))
+
+
+@pytest.mark.parametrize("form", ["df", "sql"])
+def test_merged_transactions_give_the_same_totals(spark, form):
+    ledger = odd_ledger(spark)
+    merged = copy(ledger)
+    merged.transactions = merged_transactions(ledger.transactions)
+    assert merged.transactions.count() < ledger.transactions.count()
+    for report in (r for r in REPORTS if r.merges):
+        same_rows(build_report(merged, report, form), spark_rows(build_report(ledger, report, form)))
+
+
+def test_report_export_shares_merged_transactions(spark, monkeypatch):
+    ledger, seen = odd_ledger(spark), []
+    write = export.write_table
+    monkeypatch.setattr(export, "write_table", lambda df, *args, **named: seen.append(df._jdf.queryExecution().executedPlan().toString()) or write(df, *args, **named))
+    export.report_export(ledger, fresh(), fmt="parquet")
+    assert [r.task_id for r, plan in zip(REPORTS, seen, strict=True) if "InMemoryTableScan" in plan] == [r.task_id for r in REPORTS if r.merges]
+    assert not merged_transactions(ledger.transactions).storageLevel.useDisk
+
+
 def test_report_export_reads_back_csv_rows(spark, ledger):
     target = fresh()
     export.report_export(ledger, target, group=4, task=3)
