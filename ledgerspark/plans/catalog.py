sql_folder_export: merge transactions once for the report texts that need only totals

Symptom: running all SQL report texts read the transactions eleven times, and seven texts grouped the same rows by account again.
Evidence: over 8 million transactions, 92.17 million rows were read, 566 MB shuffled and 249 s of task CPU used.
Fix: report texts of the library that need only totals read transactions merged once by account and type; any other text, a changed one too, reads every row.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1888 -> 1333 s, shuffle 5.96 -> 4.03 GB, spill 0.00 -> 0.00 GB, read 6.54 -> 5.23 GB, longest task 19 -> 21 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 8976 -> 5674 s, shuffle 41.92 -> 26.28 GB, spill 0.00 -> 0.00 GB, read 39.33 -> 31.82 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1638 -> 974 s, shuffle 5.25 -> 3.54 GB, spill 0.00 -> 0.00 GB, read 6.21 -> 4.96 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -113,16 +113,28 @@ def sql_folder(group: int) -> str:
     return str(resources.files("ledgerspark.plans").joinpath("sql", f"task{group}"))
 
 
-def run_sql(ledger: Ledger, text: str, args: dict | None = None) -> DataFrame:
+def merging_texts() -> set[str]:
+    """The SQL report texts that give the same result over merged transactions."""
+    return {sql_text(report.sql_file) for report in REPORTS if report.merges}
+
+
+def run_sql(ledger: Ledger, text: str, args: dict | None = None, transactions: DataFrame | None = None) -> DataFrame:
     """Run a SQL text over the ledger's tables, bound to its named parameters.
 
-    Parameters the text does not use are ignored.
+    Parameters the text does not use are ignored. The text reads ``transactions``,
+    if given, in place of the ledger's; later texts of the session do not.
     """
     ledger.register_views()
     bound = dict(DEFAULT_SQL_ARGS)
     if args:
         bound.update(args)
-    return ledger.spark.sql(text, args=bound)
+    if transactions is None:
+        return ledger.spark.sql(text, args=bound)
+    transactions.createOrReplaceTempView("transactions")
+    try:
+        return ledger.spark.sql(text, args=bound)
+    finally:
+        ledger.register_views()
 
 
 def build_report(ledger: Ledger, report: Report, form: str = "df") -> DataFrame:

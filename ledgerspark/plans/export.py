@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from ledgerspark.plans.catalog import FORMS, build_report, run_sql, select_reports, sql_folder
+from ledgerspark.plans.catalog import FORMS, build_report, merging_texts, run_sql, select_reports, sql_folder
 from ledgerspark.plans.reports import distinct_clients_sorted, merged_transactions
 from ledgerspark.sources import schemas
 from ledgerspark.sources.files import CSV_SEPARATOR, FORMATS, MODES, read_csv, write_table
@@ -107,9 +107,20 @@ def report_export(
     return _summary(ledger.spark, "task", written)
 
 
-def export_sql(ledger: Ledger, text: str, path: str, fmt: str = "csv", args: dict | None = None, mode: str = "overwrite") -> int:
-    """Run one SQL statement over the ledger tables, write its result and return its row count."""
-    return write_table(run_sql(ledger, text, args), path, fmt=fmt, mode=mode)
+def export_sql(
+    ledger: Ledger,
+    text: str,
+    path: str,
+    fmt: str = "csv",
+    args: dict | None = None,
+    mode: str = "overwrite",
+    transactions: DataFrame | None = None,
+) -> int:
+    """Run one SQL statement over the ledger tables, write its result and return its row count.
+
+    ``transactions`` take the place of the ledger's, if given.
+    """
+    return write_table(run_sql(ledger, text, args, transactions), path, fmt=fmt, mode=mode)
 
 
 def sql_files(folder: str) -> list[str]:
@@ -133,6 +144,9 @@ def sql_folder_export(
     under ``<target>/sql/task<group>/<file stem>``; ``mode`` says what happens to
     folders that exist. Returns ``file, rows``. A text that fails to parse fails
     the job.
+
+    Texts of the library that need only totals of the transactions share them
+    merged by account and type. All other texts, changed ones too, read every row.
     """
     _check_mode(mode)
     if group is None:
@@ -143,16 +157,20 @@ def sql_folder_export(
         raise ValueError(f"unknown report group {group}; groups are {list(SQL_FOLDER_GROUPS)}")
     if folder is not None and len(groups) != 1:
         raise ValueError("a folder can be given only together with its group")
-    spark = ledger.spark
-    written = []
+    texts = []
     for g in groups:
         for path in sql_files(folder or sql_folder(g)):
             with open(path, encoding="utf-8") as handle:
-                text = handle.read()
-            name = os.path.basename(path)
+                texts.append((g, os.path.basename(path), handle.read()))
+    merging = merging_texts()
+    shared = sum(text in merging for _, _, text in texts) > 1
+    written = []
+    with _merged_once(ledger) as merged:
+        for g, name, text in texts:
             out = f"{target.rstrip('/')}/sql/task{g}/{name[: -len('.sql')]}"
-            written.append((name, export_sql(ledger, text, out, fmt, args, mode)))
-    return _summary(spark, "file", written)
+            transactions = merged if shared and text in merging else None
+            written.append((name, export_sql(ledger, text, out, fmt, args, mode, transactions)))
+    return _summary(ledger.spark, "file", written)
 
 
 def export_tables_parquet(

@@ -85,6 +85,20 @@ def test_report_export_shares_merged_transactions(spark, monkeypatch):
     assert not merged_transactions(ledger.transactions).storageLevel.useDisk
 
 
+def test_sql_texts_of_totals_share_merged_transactions(spark, monkeypatch):
+    ledger, seen = odd_ledger(spark), {}
+    write = export.write_table
+    monkeypatch.setattr(export, "write_table", lambda df, path, **named: seen.update({path.rpartition("/")[2]: df._jdf.queryExecution().executedPlan().toString()}) or write(df, path, **named))
+    export.sql_folder_export(ledger, fresh())
+    assert {name for name, plan in seen.items() if "InMemoryTableScan" in plan} == {r.folder_name("sql") for r in REPORTS if r.merges}
+    assert spark.table("transactions").count() == ledger.transactions.count()
+    folder = fresh()
+    for name in "ab":
+        with open(os.path.join(folder, f"{name}.sql"), "w") as handle:
+            handle.write("SELECT * FROM transactions")
+    assert {r["rows"] for r in export.sql_folder_export(ledger, fresh(), group=1, folder=folder).collect()} == {ledger.transactions.count()}
+
+
 def test_report_export_reads_back_csv_rows(spark, ledger):
     target = fresh()
     export.report_export(ledger, target, group=4, task=3)
